@@ -31,16 +31,17 @@ def decode_dead_letter_messages(messages: DataFrame) -> DataFrame:
         "record_ts",
         F.explode(F.array(strict_from_json(F.col("value"), DEAD_LETTER_MESSAGE_SCHEMA))).alias("_dl"),
     )
+    is_object = dl.isNotNull() & dl[CORRUPT_FIELD].isNull()
     ts = parse_payload_time(dl["timestamp"])
-    loaded = dl.isNotNull() & dl[CORRUPT_FIELD].isNull() & ts.isNotNull()
     return rows.select(
         "src_partition",
         "src_offset",
         "record_ts",
-        F.coalesce(loaded, F.lit(False)).alias("loaded"),
-        F.coalesce(dl["error_message"], F.lit("")).alias("error_message"),
-        F.coalesce(dl["raw_data"], F.lit("")).alias("raw_data"),
-        ts.alias("timestamp"),
+        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        F.coalesce(is_object & ts.isNotNull(), F.lit(False)).alias("loaded"),
+        F.when(is_object, F.coalesce(dl["error_message"], F.lit(""))).alias("error_message"),
+        F.when(is_object, F.coalesce(dl["raw_data"], F.lit(""))).alias("raw_data"),
+        F.when(is_object, ts).alias("timestamp"),
     )
 
 

@@ -20,3 +20,42 @@ def read_events_table(spark: SparkSession, path: str) -> DataFrame:
 def read_dau_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Stored partial daily-active-user rows, several per day and country."""
     return spark.read.schema(DAU).parquet(path)
+
+
+def write_day_sorted(events: DataFrame, path: str, time_col: str = "timestamp", sort_keys: tuple[str, ...] = ("country", "user_id")) -> None:
+    """Write events split by UTC day, each file sorted by time, country and user.
+
+    Range partitioning on the full sort key gives every task a contiguous slice of time (a busy
+    day or a very active user is spread over several tasks, since the key is fine-grained), and
+    the sort inside each task orders each day's file, so Parquet min/max statistics on time let
+    a range scan skip row groups; the day folders let it skip whole days.
+    """
+    from pyspark.sql import functions as F
+
+    keys = (time_col, *sort_keys)
+    dated = events.withColumn("event_date", F.to_date(F.col(time_col)))
+    laid_out = dated.repartitionByRange(*keys).sortWithinPartitions("event_date", *keys)
+    laid_out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
+def write_lookup_copy(
+    events: DataFrame,
+    path: str,
+    sort_keys: tuple[str, ...] = ("event_type", "page_url"),
+    bloom_column: str = "page_url",
+    tie_breakers: tuple[str, ...] = ("timestamp", "user_id"),
+) -> None:
+    """Write a copy of events laid out for point lookups on ``sort_keys``.
+
+    Sorting by event_type first makes its min/max statistics selective; ``bloom_column`` gets a
+    Bloom filter (its dictionary is switched off, since Parquet writes no Bloom filter for a fully
+    dictionary-encoded column chunk). The tie-breakers spread a hot key over several tasks.
+    """
+    laid_out = events.repartitionByRange(*sort_keys, *tie_breakers).sortWithinPartitions(*sort_keys, *tie_breakers)
+    (
+        laid_out.write.mode("overwrite")
+        .option(f"parquet.bloom.filter.enabled#{bloom_column}", "true")
+        .option(f"parquet.bloom.filter.expected.ndv#{bloom_column}", "100000")
+        .option(f"parquet.enable.dictionary#{bloom_column}", "false")
+        .parquet(path)
+    )

@@ -21,11 +21,13 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of topic dump files as a stream; new files are picked up as they land."""
+    """A folder of topic dump files (or one file) as a stream; new files are picked up as they land."""
+    from clickpulse.sources.files import stream_source_path
+
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def read_kafka_topic(
