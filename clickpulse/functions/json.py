@@ -36,3 +36,12 @@ def parse_truncated_long(text: Column) -> Column:
     ``decimal(38,18)`` keeps all 19 digits of a long exact, unlike a double.
     """
     return text.try_cast("decimal(38,18)").try_cast("bigint")
+
+
+def ends_as_object(value: Column) -> Column:
+    """The text ends with ``}`` (trailing whitespace allowed).
+
+    Spark's parser stops after the first JSON value, so ``{"a": 1} junk`` would parse; one JSON
+    object always ends with its closing brace, which this guard checks.
+    """
+    return value.rlike(r"\}[ \t\r\n]*$")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse.config import EVENT_FIELDS, UNKNOWN_KEY
-from clickpulse.functions.json import CORRUPT_FIELD, parse_truncated_long, strict_from_json
+from clickpulse.functions.json import CORRUPT_FIELD, ends_as_object, parse_truncated_long, strict_from_json
 from clickpulse.functions.timestamps import parse_payload_time
 
 # Every event field is read as text first; user_id is typed afterwards, leniently.
@@ -33,10 +33,12 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ENVELOPE_COLUMNS)
     it and copy the JSON parse into every predicate: each payload is parsed exactly once.
     """
     parsed = strict_from_json(F.col("value"), EVENT_TEXT_SCHEMA)
-    rows = messages.select(*keep, F.explode(F.array(parsed)).alias("_event"))
+    rows = messages.select(
+        *keep, ends_as_object(F.col("value")).alias("_closed"), F.explode(F.array(parsed)).alias("_event")
+    )
     event = F.col("_event")
     user_id = parse_truncated_long(event["user_id"])
-    not_object = event.isNull() | event[CORRUPT_FIELD].isNotNull()
+    not_object = event.isNull() | event[CORRUPT_FIELD].isNotNull() | ~F.coalesce(F.col("_closed"), F.lit(False))
     bad_user_id = event["user_id"].isNotNull() & user_id.isNull()
     decode_error = F.when(not_object, F.lit("not_object")).when(bad_user_id, F.lit("bad_user_id"))
     rows = rows.select(*keep, "_event", decode_error.alias("decode_error"))

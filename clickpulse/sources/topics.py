@@ -61,12 +61,15 @@ def read_kafka_topic(
 def distinct_messages(df: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per message ``(src_partition, src_offset)``, keeping the given columns.
 
-    A message delivered twice appears as two identical rows. Project first so the shuffle carries
-    only what the caller needs; the aggregate's map-side pass already collapses copies that sit in
-    the same task, so a message copied many times does not make a hot key.
+    A message delivered twice appears as identical rows, and every column derived from a row is
+    then identical too, so grouping on the message key plus the projected columns drops the copies.
+    Grouping (rather than keeping the first of each column) keeps the aggregation hash-based with
+    no string buffers; project first so the shuffle carries only what the caller needs. The
+    map-side pass collapses copies inside each task, so a message copied many times never forms a
+    hot key.
     """
     cols = [c for c in columns if not (isinstance(c, str) and c in MESSAGE_KEY)]
-    return df.select(*MESSAGE_KEY, *cols).dropDuplicates(MESSAGE_KEY)
+    return df.select(*MESSAGE_KEY, *cols).distinct()
 
 
 def write_topic_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -35,7 +35,8 @@ def route_messages(messages: DataFrame) -> DataFrame:
     """Decode, validate and time each message; copies collapse to one row per message.
 
     The payload is carried on only for rejects (it becomes their ``raw_data``), so the
-    de-duplicating shuffle does not move the payload of valid messages twice.
+    de-duplicating shuffle does not move the payload of valid messages. Copies are identical
+    rows, so a plain ``distinct`` over the projection drops them with a hash aggregation.
     """
     timed = normalize_timestamps(validate_events(decode_events(messages)))
     keep_payload = F.when(~F.col("is_valid"), F.col("value")).alias("value")
@@ -56,7 +57,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
         "device_type",
         keep_payload,
     )
-    return narrow.dropDuplicates(MESSAGE_KEY)
+    return narrow.distinct()
 
 
 def _write(df: DataFrame, path: str, batch_id: int | None) -> None:

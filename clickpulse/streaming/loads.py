@@ -62,7 +62,7 @@ LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def load_batch(typed: DataFrame, table_path: str, batch_id: int, counts_path: str | None = None) -> tuple[int, int]:
     """Append the loaded rows of one batch; return (loaded, skipped) messages."""
-    typed = typed.dropDuplicates(MESSAGE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation("load")
         observed = typed.observe(
