@@ -19,8 +19,11 @@ from clickpulse.schemas import ENVELOPE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_dump, read_topic_stream
 from clickpulse.streaming.sinks import run_stream, write_batch_partition
 
-# How long a message key is remembered to drop a second delivery of the same message.
-DEDUP_DELAY = "1 hour"
+# How far (in broker time) a message may trail the newest one seen and still be taken in. Its key
+# is remembered that long to drop a second delivery. A message trailing further is treated as
+# already seen and dropped (Spark reports it as dropped by the watermark), so set this above the
+# largest lag between topic partitions the consumer can build up.
+DEDUP_DELAY = "6 hours"
 
 
 @dataclass
@@ -116,14 +119,16 @@ def start_ingest_stream(
     """The continuously running processor.
 
     ``source`` is a folder of raw dump files or a streaming DataFrame with the envelope schema
-    (e.g. ``read_kafka_topic``). A second delivery of a message within ``dedup_delay`` of broker
-    time is dropped by a stateful de-duplication whose state is only the message keys; each
+    (e.g. ``read_kafka_topic``). A second delivery of a message is dropped by a stateful
+    de-duplication whose state is only message keys and broker times within ``dedup_delay``; each
     micro-batch then writes its own partition of both tables, so a retried batch or a restart
     leaves no lost or repeated rows. Per-batch counts go to ``counts_path`` when given.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
-    deduped = stream.select(*ENVELOPE.fieldNames()).withWatermark("record_ts", dedup_delay).dropDuplicatesWithinWatermark(
-        MESSAGE_KEY
+    deduped = (
+        stream.select(*ENVELOPE.fieldNames())
+        .withWatermark("record_ts", dedup_delay)
+        .dropDuplicates([*MESSAGE_KEY, "record_ts"])
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -97,8 +97,10 @@ def start_topic_load(
     """
     typer = LOADERS[kind]
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
-    deduped = stream.select(*ENVELOPE.fieldNames()).withWatermark("record_ts", dedup_delay).dropDuplicatesWithinWatermark(
-        MESSAGE_KEY
+    deduped = (
+        stream.select(*ENVELOPE.fieldNames())
+        .withWatermark("record_ts", dedup_delay)
+        .dropDuplicates([*MESSAGE_KEY, "record_ts"])
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
