@@ -25,8 +25,7 @@ def country_rolling_mean_shared_axis(series: DataFrame, periods: int = 7, min_pe
     no pairing of rows), then averaged per (country, position): no per-country partition and no
     grid of all times by all countries is built.
     """
-    axis = series.select("window_start").distinct()
-    axis = axis.withColumn("pos", F.row_number().over(Window.orderBy("window_start")))
+    axis = axis_positions(series.select("window_start").distinct(), "window_start")
     points = series.join(axis, "window_start")
     spread = points.select(
         "country",
@@ -40,6 +39,22 @@ def country_rolling_mean_shared_axis(series: DataFrame, periods: int = 7, min_pe
     return out.select("window_start", "country", "rolling_mean")
 
 
+def axis_positions(times: DataFrame, time_col: str) -> DataFrame:
+    """Number distinct times 1, 2, ... in time order without sorting them all in one task.
+
+    Times are numbered inside each UTC day (one window partition per day), and each day is
+    offset by the count of times on earlier days; only the per-day counts (one row per day of
+    the span) pass through a single task.
+    """
+    day = F.to_date(F.col(time_col))
+    dated = times.withColumn("_day", day)
+    local = dated.withColumn("_local", F.row_number().over(Window.partitionBy("_day").orderBy(time_col)))
+    per_day = dated.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return local.join(offsets, "_day").select(time_col, (F.col("_offset") + F.col("_local")).alias("pos"))
+
+
 def top_pages(page_counts: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most visited pages, ties to the smaller page_url (code-point order), ranked 1..k.
 

@@ -186,3 +186,12 @@ def test_dau_counts_user_once_but_blocks_overcount(spark):
     blocks = dau_per_block(events)
     summed = dau_over_time(blocks.select("event_date", "country", "dau")).collect()
     assert [r.dau for r in summed] == [3]
+
+
+def test_axis_positions_match_a_global_numbering(spark):
+    from clickpulse.operators.reports import axis_positions
+
+    times = sorted({T0 + dt.timedelta(hours=7 * i, minutes=i % 5) for i in range(60)})
+    df = spark.createDataFrame([(t,) for t in times], "window_start timestamp")
+    got = sorted((r.window_start, r.pos) for r in axis_positions(df, "window_start").collect())
+    assert got == [(t, i + 1) for i, t in enumerate(times)]
