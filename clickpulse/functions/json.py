@@ -39,9 +39,10 @@ def parse_truncated_long(text: Column) -> Column:
 
 
 def ends_as_object(value: Column) -> Column:
-    """The text ends with ``}`` (trailing whitespace allowed).
+    """The text ends with ``}`` (trailing JSON whitespace allowed).
 
     Spark's parser stops after the first JSON value, so ``{"a": 1} junk`` would parse; one JSON
-    object always ends with its closing brace, which this guard checks.
+    object always ends with its closing brace. Trimming and testing the last character looks at
+    the end of the text only, unlike a regular expression, which scans it all.
     """
-    return value.rlike(r"\}[ \t\r\n]*$")
+    return F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))

@@ -145,3 +145,40 @@ def device_type_adoption(events: DataFrame, time_col: str = "timestamp") -> Data
         F.count(F.lit(1)).alias("events"), F.count("device_type").alias("with_device_type")
     )
     return out.withColumn("share", F.col("with_device_type") / F.col("events"))
+
+
+def normalized_page(page_url: Column) -> Column:
+    """A page URL without case, surrounding spaces, query string or trailing slash ('/' stays '/')."""
+    bare = F.lower(F.trim(F.regexp_replace(page_url, r"\?.*$", "")))
+    return F.when(bare.rlike(r"^/+$"), F.lit("/")).otherwise(F.regexp_replace(bare, r"/+$", ""))
+
+
+def page_variants(events: DataFrame) -> DataFrame:
+    """Normalized pages whose visits are split over two or more spellings of the URL.
+
+    Output: ``page``, ``variants`` (distinct spellings), ``visits`` (all rows) and
+    ``top_variant_visits`` (rows of the most visited spelling).
+    """
+    per_spelling = events.groupBy(normalized_page(F.col("page_url")).alias("page"), "page_url").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    out = per_spelling.groupBy("page").agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("n").alias("visits"),
+        F.max("n").alias("top_variant_visits"),
+    )
+    return out.where(F.col("variants") >= 2)
+
+
+def heavy_users(events: DataFrame, min_share: float = 0.01, time_col: str = "timestamp") -> DataFrame:
+    """Per UTC day, users who sent at least ``min_share`` of that day's events.
+
+    Both sides are aggregates before they meet: user-day counts (partial counts collapse a very
+    active user inside each task) and one total per day.
+    """
+    day = utc_date(time_col).alias("event_date")
+    per_user = events.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("events"))
+    per_day = events.groupBy(utc_date(time_col).alias("event_date")).agg(F.count(F.lit(1)).alias("day_events"))
+    joined = per_user.join(per_day, "event_date")
+    share = F.col("events") / F.col("day_events")
+    return joined.where(share >= F.lit(min_share)).select("event_date", "user_id", "events", share.alias("share"))

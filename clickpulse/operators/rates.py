@@ -74,3 +74,30 @@ def country_rate_series(rates: DataFrame, grain: str = "minute") -> DataFrame:
     return rates.groupBy(
         F.date_trunc(grain, F.col("window_start")).alias("window_start"), "country"
     ).agg(F.avg("average_events").alias("avg_events"))
+
+
+def rate_update_lag(rate_log: DataFrame) -> DataFrame:
+    """Per (country, window): how many updates it got and how long after it closed the last came.
+
+    Input: loaded rate messages with the broker time ``record_ts``. ``seconds_after_close`` is
+    the last update's broker time minus the window end, in whole seconds; a large value means the
+    window's rate kept changing long after the window ended.
+    """
+    out = rate_log.groupBy(*RATE_KEY).agg(
+        F.max("window_end").alias("window_end"),
+        F.count(F.lit(1)).alias("updates"),
+        F.min("record_ts").alias("first_update"),
+        F.max("record_ts").alias("last_update"),
+        F.max("average_events").alias("final_average_events"),
+    )
+    lag = F.unix_seconds(F.col("last_update")) - F.unix_seconds(F.col("window_end"))
+    return out.select(
+        "country",
+        "window_start",
+        "window_end",
+        "updates",
+        "first_update",
+        "last_update",
+        lag.alias("seconds_after_close"),
+        "final_average_events",
+    )

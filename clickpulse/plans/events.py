@@ -133,3 +133,39 @@ def dau_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 DAU_OVER_TIME_SQL = """
 SELECT event_date, country, sum(dau)::BIGINT AS dau FROM dau_blocks GROUP BY 1, 2
 """
+
+
+def page_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose visits are split across spellings (case, spaces, query strings, trailing slash)."""
+    return metrics.page_variants(stored_events(spark, data_dir))
+
+
+PAGE_VARIANT_REPORT_SQL = """
+WITH n AS (
+  SELECT page_url, lower(trim(regexp_replace(page_url, '\\?.*$', ''))) AS bare FROM web_events
+),
+p AS (
+  SELECT CASE WHEN regexp_full_match(bare, '/+') THEN '/' ELSE regexp_replace(bare, '/+$', '') END AS page, page_url
+  FROM n
+),
+s AS (SELECT page, page_url, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT page, count(*) AS variants, sum(n)::BIGINT AS visits, max(n) AS top_variant_visits
+FROM s GROUP BY page HAVING count(*) >= 2
+"""
+
+# Share of a day's events above which a user is reported as heavy.
+HEAVY_USER_SHARE = 0.01
+
+
+def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who sent at least 1% of a day's stored events, such as automated clients."""
+    return metrics.heavy_users(stored_events(spark, data_dir), HEAVY_USER_SHARE)
+
+
+HEAVY_USER_REPORT_SQL = """
+WITH e AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, user_id FROM web_events),
+u AS (SELECT event_date, user_id, count(*) AS events FROM e GROUP BY 1, 2),
+d AS (SELECT event_date, count(*) AS day_events FROM e GROUP BY 1)
+SELECT u.event_date, user_id, events, events / day_events AS share
+FROM u JOIN d USING (event_date) WHERE events / day_events >= 0.01
+"""

@@ -25,6 +25,16 @@ def rate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_messages(spark, data_dir).where(F.col("loaded")).drop("loaded")
 
 
+def rate_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and window: updates received and how long after the window closed the last one came."""
+    prepare_session(spark)
+    decoded = rates.decode_rate_messages(read_topic_dump(spark, table_path(data_dir, RATE_TOPIC)))
+    loaded = distinct_messages(
+        decoded.where(F.col("loaded")), "record_ts", "country", "window_start", "window_end", "average_events"
+    )
+    return rates.rate_update_lag(loaded)
+
+
 def latest_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final rate per country and window."""
     return rates.latest_country_rates(rate_log(spark, data_dir))
@@ -48,14 +58,16 @@ def country_rolling_mean_shared_axis(spark: SparkSession, data_dir: str) -> Data
 # DuckDB reference for loading the rate topic: one row per loaded message (CTE ``rl``).
 RATE_LOG_SQL = """
 WITH msgs AS (
-  SELECT src_partition, src_offset, any_value(value) AS value FROM rate_messages GROUP BY 1, 2
+  SELECT src_partition, src_offset, any_value(value) AS value,
+         any_value(timezone('UTC', record_ts)) AS record_ts
+  FROM rate_messages GROUP BY 1, 2
 ),
 j AS (
   SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
   FROM msgs
 ),
 p AS (
-  SELECT src_partition, src_offset,
+  SELECT src_partition, src_offset, record_ts,
     coalesce(json_extract_string(obj, '$.country'), '') AS country,
     json_extract_string(obj, '$.window_start') AS ws_text,
     json_extract_string(obj, '$.window_end') AS we_text,
@@ -87,6 +99,18 @@ se AS (
 
 LOAD_RATES_TABLE_SQL = RATE_LOG_SQL + "SELECT * FROM rl"
 
+RATE_UPDATE_LAG_SQL = RATE_LOG_SQL + """
+, g AS (
+  SELECT m.country, m.window_start, max(m.window_end) AS window_end, count(*) AS updates,
+         min(t.record_ts) AS first_update, max(t.record_ts) AS last_update, max(m.average_events) AS final_average_events
+  FROM rl m JOIN t USING (src_partition, src_offset) GROUP BY 1, 2
+)
+SELECT country, window_start, window_end, updates, first_update, last_update,
+       CAST(floor(epoch(last_update)) AS BIGINT) - CAST(epoch(window_end) AS BIGINT) AS seconds_after_close,
+       final_average_events
+FROM g
+"""
+
 LATEST_COUNTRY_RATES_SQL = RATE_LOG_SQL + "SELECT * FROM lr"
 
 MERGE_RATE_UPDATES_SQL = LATEST_COUNTRY_RATES_SQL

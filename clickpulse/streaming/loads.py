@@ -60,8 +60,23 @@ LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def load_batch(typed: DataFrame, table_path: str, batch_id: int, counts_path: str | None = None) -> tuple[int, int]:
-    """Append the loaded rows of one batch; return (loaded, skipped) messages."""
+class TooManyBrokenMessages(ValueError):
+    """A batch held more messages that cannot be parsed or typed than the load tolerates."""
+
+
+def load_batch(
+    typed: DataFrame,
+    table_path: str,
+    batch_id: int,
+    counts_path: str | None = None,
+    max_broken: int | None = None,
+) -> tuple[int, int]:
+    """Append the loaded rows of one batch; return (loaded, skipped) messages.
+
+    With ``max_broken`` set, a batch that skips more messages fails after its rows are written
+    but before the stream commits it, so the batch is retried (or the stream stops) instead of
+    silently losing a burst of unreadable messages.
+    """
     typed = typed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation("load")
@@ -75,6 +90,8 @@ def load_batch(typed: DataFrame, table_path: str, batch_id: int, counts_path: st
         if counts_path:
             frame = typed.sparkSession.createDataFrame([(loaded, skipped)], "loaded long, skipped long")
             write_batch_partition(frame.coalesce(1), counts_path, batch_id)
+        if max_broken is not None and skipped > max_broken:
+            raise TooManyBrokenMessages(f"batch {batch_id}: {skipped} broken messages, more than {max_broken}")
         return loaded, skipped
     finally:
         typed.unpersist()
@@ -89,6 +106,7 @@ def start_topic_load(
     counts_path: str | None = None,
     trigger: dict | None = None,
     dedup_delay: str = DEDUP_DELAY,
+    max_broken: int | None = None,
 ):
     """Load a topic (``kind`` is events, rates or dead_letters) into its table, batch by batch.
 
@@ -104,6 +122,6 @@ def start_topic_load(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(typer(batch), table_path, batch_id, counts_path)
+        load_batch(typer(batch), table_path, batch_id, counts_path, max_broken)
 
     return run_stream(deduped.writeStream.foreachBatch(process), checkpoint, trigger)

@@ -16,6 +16,9 @@ CASES = [
     (events.device_type_adoption, events.DEVICE_TYPE_ADOPTION_SQL),
     (events.country_event_rates_by_event_time, events.COUNTRY_EVENT_RATES_BY_EVENT_TIME_SQL),
     (events.dau_over_time, events.DAU_OVER_TIME_SQL),
+    (events.page_variant_report, events.PAGE_VARIANT_REPORT_SQL),
+    (events.heavy_user_report, events.HEAVY_USER_REPORT_SQL),
+    (rates.rate_update_lag, rates.RATE_UPDATE_LAG_SQL),
     (rates.latest_country_rates, rates.LATEST_COUNTRY_RATES_SQL),
     (rates.country_rate_series, rates.COUNTRY_RATE_SERIES_SQL),
     (rates.country_rolling_mean, rates.COUNTRY_ROLLING_MEAN_SQL),
@@ -51,3 +54,14 @@ def test_approx_dau_within_ten_percent(spark, data_root, scale):
     assert exact_g.keys() == approx_g.keys()
     for key, n in exact_g.items():
         assert abs(approx_g[key] - n) <= 0.1 * n, (key, n, approx_g[key])
+
+
+def test_page_normalization(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators.metrics import normalized_page
+
+    urls = ["/Page/1", "/page/1/", " /page/1", "/page/1?utm=x", "/", "//", "", "/search?q=a b"]
+    df = spark.createDataFrame([(u,) for u in urls], "page_url string")
+    got = [r.p for r in df.select(normalized_page(F.col("page_url")).alias("p")).collect()]
+    assert got == ["/page/1", "/page/1", "/page/1", "/page/1", "/", "/", "", "/search"]

@@ -152,3 +152,26 @@ def test_closed_days_emit_once(spark, tmp_path):
     # Day one closed once the watermark passed it; user 9 arrived after that and does not count.
     # Spark filters late rows with the watermark of the batch before, hence the on-time spacer.
     assert out == [(dt.date(2024, 1, 1), "US", 2)]
+
+
+def test_load_counts_and_tolerance(spark, tmp_path):
+    import pytest
+
+    from clickpulse.streaming.loads import TooManyBrokenMessages, event_load_rows, load_batch
+
+    # Made-up payloads: two that load, one truncated and one with an unreadable time.
+    rows = [
+        (None, '{"user_id": 3, "country": "XX", "timestamp": 1704067200}', T0, 0, 0),
+        (None, '{"event_type": "scroll"}', T0, 0, 1),
+        (None, '{"user_id": 3,', T0, 0, 2),
+        (None, '{"user_id": 3, "timestamp": "yesterday"}', T0, 0, 3),
+    ]
+    typed = event_load_rows(spark.createDataFrame(rows, ENVELOPE))
+    assert load_batch(typed, str(tmp_path / "t"), 0, str(tmp_path / "c")) == (2, 2)
+    loaded = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "t")).drop("batch_id").collect())
+    assert loaded == [
+        (0, 0, "", 3, "", "", dt.datetime(2024, 1, 1), "XX", None),
+        (0, 1, "scroll", 0, "", "", dt.datetime(1970, 1, 1), "", None),
+    ]
+    with pytest.raises(TooManyBrokenMessages):
+        load_batch(typed, str(tmp_path / "t2"), 0, max_broken=1)
