@@ -319,30 +319,38 @@ _WAREHOUSE_CONF = "clickpulse.warehouse"
 def register_datasets(spark: SparkSession, data_dir: str, database: str = SQL_DATABASE) -> DataFrame:
     """Create the four analytic tables if absent and expose them to SQL by name.
 
-    ``events`` and ``daily_active_users_final`` copy the stored tables; ``country_event_averages_raw``
-    and ``dlq_table`` are the loaded rate and dead-letter topics. A table that already exists is
-    left as it is, so a second run changes nothing. Returns each dataset with its SQL row count.
+    ``events`` and ``daily_active_users_final`` are registered over the stored files as external
+    tables with declared schemas, so nothing is copied; ``country_event_averages_raw`` and
+    ``dlq_table`` are the rate and dead-letter topics loaded into managed tables. A table that
+    already exists is left as it is, so a second run changes nothing. Returns each dataset with
+    the row count a SQL query over it gives.
     """
+    from clickpulse.schemas import DAU
+
     prepare_session(spark)
     warehouse = spark.conf.get(_WAREHOUSE_CONF, None)
     if not warehouse:
         warehouse = new_run_dir(spark, "warehouse")
         spark.conf.set(_WAREHOUSE_CONF, warehouse)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/{database}.db'")
-    sources = {
-        "events": lambda: stored_events(spark, data_dir),
+    external = {
+        "events": (table_path(data_dir, EVENTS_TABLE), EVENTS_SCHEMA),
+        "daily_active_users_final": (table_path(data_dir, DAU_TABLE), DAU),
+    }
+    loaded = {
         "country_event_averages_raw": lambda: rate_log(spark, data_dir).select(
             "country", "window_start", "window_end", "average_events"
         ),
         "dlq_table": lambda: dead_letter_table(spark, data_dir).select("error_message", "raw_data", "timestamp"),
-        "daily_active_users_final": lambda: read_dau_blocks(spark, table_path(data_dir, DAU_TABLE)),
     }
-    for name, build in sources.items():
+    for name, (path, schema) in external.items():
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schema)
+    for name, build in loaded.items():
         if not spark.catalog.tableExists(f"{database}.{name}"):
             build().write.format("parquet").saveAsTable(f"{database}.{name}")
-    counts = [
-        spark.sql(f"SELECT '{name}' AS dataset, count(*) AS row_count FROM {database}.{name}") for name in sources
-    ]
+    names = ["events", "country_event_averages_raw", "dlq_table", "daily_active_users_final"]
+    counts = [spark.sql(f"SELECT '{n}' AS dataset, count(*) AS row_count FROM {database}.{n}") for n in names]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

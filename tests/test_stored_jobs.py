@@ -65,3 +65,18 @@ def test_page_normalization(spark):
     df = spark.createDataFrame([(u,) for u in urls], "page_url string")
     got = [r.p for r in df.select(normalized_page(F.col("page_url")).alias("p")).collect()]
     assert got == ["/page/1", "/page/1", "/page/1", "/page/1", "/", "/", "", "/search"]
+
+
+def test_sql_datasets_are_created_once(spark, data_root):
+    from clickpulse.plans.tables import register_datasets
+
+    sf_dir = f"{data_root}/sf0.001"
+    con = duck(sf_dir)
+    first = {r.dataset: r.row_count for r in register_datasets(spark, sf_dir).collect()}
+    second = {r.dataset: r.row_count for r in register_datasets(spark, sf_dir).collect()}
+    assert first == second
+    assert first["events"] == con.sql("SELECT count(*) FROM web_events").fetchall()[0][0]
+    assert first["daily_active_users_final"] == con.sql("SELECT count(*) FROM dau_blocks").fetchall()[0][0]
+    assert first["country_event_averages_raw"] == len(con.sql(rates.LOAD_RATES_TABLE_SQL).fetchall())
+    assert first["dlq_table"] == len(con.sql(dead_letters.LOAD_DEAD_LETTER_TABLE_SQL).fetchall())
+    assert spark.sql("SELECT count(*) FROM clickstream.events WHERE country = 'US'").collect()[0][0] > 0
