@@ -8,22 +8,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from clickpulse.config import MESSAGE_TIME_PATTERN, SERVED_COUNTRIES, WINDOW_MINUTES
+from clickpulse.config import MESSAGE_TIME_PATTERN, SERVED_COUNTRIES
 from clickpulse.operators import dead_letters as dl
 from clickpulse.operators import metrics, rates, reports
 from clickpulse.operators.quality import dead_letter_key, replayable_events
 from clickpulse.plans.dead_letters import DEAD_LETTER_TOPIC, dead_letter_table
 from clickpulse.plans.events import DAU_TABLE, EVENTS_TABLE, stored_events
-from clickpulse.plans.messages import RAW_TOPIC, raw_messages, validated_messages, with_messages
+from clickpulse.plans.messages import RAW_TOPIC, validated_messages, with_messages
+from clickpulse.plans.raw import country_event_rates
 from clickpulse.plans.rates import RATE_TOPIC, rate_log
+from clickpulse.schemas import DAU
 from clickpulse.schemas import EVENTS_TABLE as EVENTS_SCHEMA
 from clickpulse.session import new_run_dir, prepare_session
 from clickpulse.sources.files import current_version, version_path
 from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path, write_day_sorted, write_lookup_copy
 from clickpulse.sources.topics import distinct_messages, read_topic_dump
 from clickpulse.streaming.ingest import ingest_topic_dump
-from clickpulse.streaming.loads import start_topic_load
+from clickpulse.streaming.loads import LOADED_SCHEMAS, start_topic_load
 from clickpulse.streaming.sinks import read_batch_table
 
 _EVENT_COLUMNS = EVENTS_SCHEMA.fieldNames()
@@ -49,29 +52,12 @@ FROM mv WHERE is_valid AND NOT ts_broken
 
 
 def _load(spark: SparkSession, data_dir: str, topic: str, kind: str) -> DataFrame:
-    from clickpulse.schemas import COUNTRY_RATE
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
     prepare_session(spark)
     run = new_run_dir(spark, f"load-{kind}")
     start_topic_load(
         spark, table_path(data_dir, topic), kind, f"{run}/table", f"{run}/checkpoint", counts_path=f"{run}/counts"
     )
-    key = [StructField("src_partition", IntegerType()), StructField("src_offset", LongType())]
-    if kind == "events":
-        schema = StructType(key + list(EVENTS_SCHEMA.fields))
-    elif kind == "rates":
-        schema = StructType(key + list(COUNTRY_RATE.fields))
-    else:
-        schema = StructType(
-            key
-            + [
-                StructField("error_message", StringType()),
-                StructField("raw_data", StringType()),
-                StructField("timestamp", TimestampType()),
-            ]
-        )
-    return read_batch_table(spark, f"{run}/table", schema)
+    return read_batch_table(spark, f"{run}/table", LOADED_SCHEMAS[kind])
 
 
 def load_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +97,13 @@ def publish_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     v = validated_messages(spark, data_dir).where(F.col("is_valid"))
     fields = ("event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type")
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    messages = distinct_messages(v.select("src_partition", "src_offset", F.col("country").alias("record_key"), value.alias("value")), "record_key", "value")
+    keyed = v.select("src_partition", "src_offset", F.col("country").alias("record_key"), value.alias("value"))
+    messages = distinct_messages(keyed, "record_key", "value")
     return _publish(spark, messages, "publish-events")
 
 
 def publish_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final five-minute rates as JSON messages keyed ``COUNTRY@window_start``."""
-    from clickpulse.plans.raw import country_event_rates
-
     r = country_event_rates(spark, data_dir)
     start = F.date_format("window_start", MESSAGE_TIME_PATTERN)
     end = F.date_format("window_end", MESSAGE_TIME_PATTERN)
@@ -146,7 +131,8 @@ def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("error_message"), F.coalesce(F.col("value"), F.lit("")).alias("raw_data"), now.alias("timestamp")
         )
     )
-    return _publish(spark, rejected.select("src_partition", "src_offset", "record_key", value.alias("value")), "publish-dead-letters")
+    messages = rejected.select("src_partition", "src_offset", "record_key", value.alias("value"))
+    return _publish(spark, messages, "publish-dead-letters")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,8 +212,6 @@ def compact_table(spark: SparkSession, source_path: str, table_root: str) -> str
 
 def read_compacted(spark: SparkSession, table_root: str) -> DataFrame:
     """The current version of a compacted events table (seven columns plus ``event_date``)."""
-    from pyspark.sql.types import DateType, StructField, StructType
-
     path = current_version(spark, table_root)
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
@@ -325,8 +309,6 @@ def register_datasets(spark: SparkSession, data_dir: str, database: str = SQL_DA
     already exists is left as it is, so a second run changes nothing. Returns each dataset with
     the row count a SQL query over it gives.
     """
-    from clickpulse.schemas import DAU
-
     prepare_session(spark)
     warehouse = spark.conf.get(_WAREHOUSE_CONF, None)
     if not warehouse:

@@ -12,11 +12,12 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickpulse.operators.dead_letters import decode_dead_letter_messages
 from clickpulse.operators.decode import decode_events, normalize_timestamps
 from clickpulse.operators.rates import decode_rate_messages
-from clickpulse.schemas import ENVELOPE
+from clickpulse.schemas import COUNTRY_RATE, DEAD_LETTER, ENVELOPE, EVENTS_TABLE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_stream
 from clickpulse.streaming.ingest import DEDUP_DELAY
 from clickpulse.streaming.sinks import run_stream, write_batch_partition
@@ -59,6 +60,15 @@ LOADERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dead_letters": dead_letter_load_rows,
 }
 
+_MESSAGE_FIELDS = [ENVELOPE["src_partition"], ENVELOPE["src_offset"]]
+
+# Columns of each loaded table: the message key, then the typed fields.
+LOADED_SCHEMAS: dict[str, StructType] = {
+    "events": StructType(_MESSAGE_FIELDS + list(EVENTS_TABLE.fields)),
+    "rates": StructType(_MESSAGE_FIELDS + list(COUNTRY_RATE.fields)),
+    "dead_letters": StructType(_MESSAGE_FIELDS + list(DEAD_LETTER.fields)),
+}
+
 
 class TooManyBrokenMessages(ValueError):
     """A batch held more messages that cannot be parsed or typed than the load tolerates."""
