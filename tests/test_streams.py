@@ -175,3 +175,16 @@ def test_load_counts_and_tolerance(spark, tmp_path):
     ]
     with pytest.raises(TooManyBrokenMessages):
         load_batch(typed, str(tmp_path / "t2"), 0, max_broken=1)
+
+
+def test_dau_users_are_stored_once_per_day(spark, tmp_path):
+    ev = lambda uid, t: ("page_view", uid, "/", "b", t, "US", None)
+    day = dt.datetime(2024, 1, 1, 9)
+    batches = [[ev(1, day), ev(2, day)], [ev(1, day), ev(3, day)], [ev(2, day), ev(1, day)]]
+    src = str(tmp_path / "events")
+    write_files(spark, src, batches, EVENTS_TABLE)
+    stream = rollups.read_events_stream(spark, src, max_files_per_trigger=1)
+    dau.start_dau_table(spark, stream, str(tmp_path / "users"), str(tmp_path / "dau"), str(tmp_path / "ck"))
+    users = spark.read.parquet(str(tmp_path / "users"))
+    assert users.count() == 3
+    assert rows_of(dau.read_dau_table(spark, str(tmp_path / "dau"))) == [(dt.date(2024, 1, 1), "US", 3)]
