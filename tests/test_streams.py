@@ -188,3 +188,20 @@ def test_dau_users_are_stored_once_per_day(spark, tmp_path):
     users = spark.read.parquet(str(tmp_path / "users"))
     assert users.count() == 3
     assert rows_of(dau.read_dau_table(spark, str(tmp_path / "dau"))) == [(dt.date(2024, 1, 1), "US", 3)]
+
+
+def test_compacted_rollup_reads_base_plus_newer_batches(spark, tmp_path):
+    schema = EVENTS_TABLE.__class__([EVENTS_TABLE["page_url"]])
+    df = spark.createDataFrame([("/a", 2), ("/b", 1)], "page_url string, event_count long")
+    partials, base = str(tmp_path / "partials"), str(tmp_path / "base")
+    write_batch_partition(df, partials, 0)
+    write_batch_partition(df, partials, 1)
+    first = rollups.compact_partials(spark, partials, base, schema)
+    assert first.endswith("000000000001")
+    write_batch_partition(spark.createDataFrame([("/c", 5)], "page_url string, event_count long"), partials, 2)
+    assert rows_of(rollups.summed_counts(spark, partials, schema, base)) == [("/a", 4), ("/b", 2), ("/c", 5)]
+    second = rollups.compact_partials(spark, partials, base, schema)
+    assert second.endswith("000000000002")
+    assert rollups.compact_partials(spark, partials, base, schema) == second
+    assert rows_of(spark.read.parquet(second)) == [("/a", 4), ("/b", 2), ("/c", 5)]
+    assert rows_of(rollups.summed_counts(spark, partials, schema, base)) == rows_of(rollups.summed_counts(spark, partials, schema))
