@@ -16,20 +16,27 @@ def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
 
 
-def window_count_reconciliation(valid: DataFrame, window_counts: DataFrame) -> DataFrame:
+def window_count_reconciliation(valid: DataFrame, minutes: int = WINDOW_MINUTES, time_col: str = "record_ts") -> DataFrame:
     """Per country: valid messages, the sum of its window counts, and how many windows it has.
 
-    Both sides are per-country aggregates (a handful of rows), so the join is cheap.
+    Input: one row per valid message with ``country`` and ``time_col``. A single rollup over
+    (country, window) yields both the per-window counts and the per-country total, so the topic is
+    read, decoded and shuffled once while the total is still counted apart from the windows.
     """
-    totals = valid.groupBy("country").agg(F.count(_one()).alias("valid_events"))
-    windows = window_counts.groupBy("country").agg(
-        F.sum("event_count").alias("window_count_sum"), F.count(_one()).alias("windows")
+    window_start = F.window(F.col(time_col), f"{int(minutes)} minutes").start
+    rolled = valid.select("country", window_start.alias("window_start")).rollup("country", "window_start").agg(
+        F.count(_one()).alias("n"), F.grouping_id().alias("level")
     )
-    return totals.join(windows, "country", "left").select(
+    per_country = rolled.where(F.col("level") < 3).groupBy("country").agg(
+        F.sum(F.when(F.col("level") == 1, F.col("n"))).alias("valid_events"),
+        F.sum(F.when(F.col("level") == 0, F.col("n"))).alias("window_count_sum"),
+        F.count(F.when(F.col("level") == 0, _one())).alias("windows"),
+    )
+    return per_country.select(
         "country",
-        "valid_events",
+        F.col("valid_events").cast("bigint").alias("valid_events"),
         F.coalesce(F.col("window_count_sum"), F.lit(0)).cast("bigint").alias("window_count_sum"),
-        F.coalesce(F.col("windows"), F.lit(0)).cast("bigint").alias("windows"),
+        F.col("windows").cast("bigint").alias("windows"),
     )
 
 

@@ -185,8 +185,7 @@ FROM mv WHERE is_valid GROUP BY 1, 2, 3
 
 def window_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: valid messages against the sum of its five-minute window counts."""
-    valid = _valid_messages(spark, data_dir, "record_ts", "country")
-    return audits.window_count_reconciliation(valid, metrics.country_window_counts(valid))
+    return audits.window_count_reconciliation(_valid_messages(spark, data_dir, "record_ts", "country"))
 
 
 WINDOW_COUNT_RECONCILIATION_SQL = with_messages("""
