@@ -92,23 +92,21 @@ def dead_letter_key() -> Column:
     return F.when(~F.col("malformed") & F.col("country").isNotNull(), F.col("country")).otherwise(F.lit(UNKNOWN_KEY))
 
 
-def replayable_events(dead_letters: DataFrame, countries: Iterable[str]) -> DataFrame:
+def replayable_events(dead_letters: DataFrame, countries: Iterable[str], keep_payload: bool = False) -> DataFrame:
     """Events inside stored dead letters that pass validation against ``countries``.
 
     ``dead_letters`` holds ``src_partition, src_offset, raw_data``; only raw_data that is itself one
-    JSON object can be replayed (the older field listing cannot).
+    JSON object can be replayed (the older field listing cannot). With ``keep_payload`` the
+    payload is kept as ``value``, ready to go back onto the raw topic.
     """
-    as_messages = dead_letters.select(
-        "src_partition", "src_offset", F.col("raw_data").alias("value")
-    )
-    decoded = decode_events(as_messages, keep=("src_partition", "src_offset"))
+    as_messages = dead_letters.select("src_partition", "src_offset", F.col("raw_data").alias("value"))
+    decoded = decode_events(as_messages, keep=("src_partition", "src_offset", "value"))
     countries = list(countries)
     passing = decoded.where(
         ~F.col("malformed") & (F.col("user_id") > 0) & F.col("country").isin(countries)
     )
-    return passing.select(
-        "src_partition", "src_offset", "user_id", "country", "event_type", "page_url", "timestamp"
-    )
+    columns = ["src_partition", "src_offset", "user_id", "country", "event_type", "page_url", "timestamp"]
+    return passing.select(*columns, *(["value"] if keep_payload else []))
 
 
 def event_table_rows(valid: DataFrame) -> DataFrame:

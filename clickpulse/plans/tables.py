@@ -145,19 +145,18 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     stored = dl.decode_dead_letter_messages(read_topic_dump(spark, table_path(data_dir, DEAD_LETTER_TOPIC)))
     candidates = distinct_messages(stored.where(F.col("is_object")), "raw_data")
-    passing = replayable_events(candidates, REPLAY_COUNTRIES)
+    passing = replayable_events(candidates, REPLAY_COUNTRIES, keep_payload=True)
     run = new_run_dir(spark, "replay")
-    envelope = passing.join(candidates, ["src_partition", "src_offset"]).select(
+    envelope = passing.select(
         F.lit(None).cast("string").alias("record_key"),
-        F.col("raw_data").alias("value"),
+        "value",
         F.current_timestamp().alias("record_ts"),
         "src_partition",
         "src_offset",
     )
     envelope.write.mode("overwrite").parquet(f"{run}/raw_replay")
-    return spark.read.parquet(f"{run}/raw_replay").select("src_partition", "src_offset", "value").transform(
-        lambda df: replayable_events(df.withColumnRenamed("value", "raw_data"), REPLAY_COUNTRIES)
-    )
+    written = read_topic_dump(spark, f"{run}/raw_replay").select("src_partition", "src_offset", F.col("value").alias("raw_data"))
+    return replayable_events(written, REPLAY_COUNTRIES)
 
 
 # The served countries plus GB, which producers send for the United Kingdom.

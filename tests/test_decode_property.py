@@ -80,3 +80,48 @@ def test_codes_match_brute_force(spark, batch):
     got = {r.src_offset: r.error_code for r in out.select("src_offset", "error_code").collect()}
     for i, text in enumerate(batch):
         assert got[i] == expected_code(text), text
+
+
+def expected_time(text):
+    """Brute force: the UTC time a payload time stands for, 'missing', or None when broken."""
+    if text is None:
+        return dt.datetime(1970, 1, 1)
+    if text.isascii() and text.isdigit() and 9 <= len(text) <= 10:
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(text))
+    for pattern, sep in (("%Y-%m-%dT%H:%M:%S", "T"), ("%Y-%m-%d %H:%M:%S", " ")):
+        if len(text) == 19 and text[10] == sep and text.isascii():
+            digits = text[:4] + text[5:7] + text[8:10] + text[11:13] + text[14:16] + text[17:19]
+            if digits.isdigit() and text[4] == "-" and text[7] == "-" and text[13] == ":" and text[16] == ":":
+                try:
+                    return dt.datetime.strptime(text, pattern)
+                except ValueError:
+                    return None
+    return None
+
+
+time_texts = st.one_of(
+    st.none(),
+    st.integers(min_value=0, max_value=10**13).map(str),
+    st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)).map(
+        lambda d: d.strftime("%Y-%m-%dT%H:%M:%S")
+    ),
+    st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2100, 1, 1)).map(
+        lambda d: d.strftime("%Y-%m-%d %H:%M:%S")
+    ),
+    st.sampled_from(["2025-02-30T10:00:00", "2025-13-01 00:00:00", "2025-03-03T24:00:00", "2025", "yesterday",
+                     "2025-03-03T10:00:00.000Z", "2025-03-03T10:00:00Z", " 1741000000", "1741000000.5", ""]),
+    st.text(max_size=12),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(time_texts, min_size=20, max_size=60))
+def test_payload_times_match_brute_force(spark, batch):
+    from pyspark.sql import functions as F
+
+    from clickpulse.functions.timestamps import parse_payload_time
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
+    got = {r.i: r.ts for r in df.select("i", parse_payload_time(F.col("t")).alias("ts")).collect()}
+    for i, text in enumerate(batch):
+        assert got[i] == expected_time(text), text

@@ -205,3 +205,14 @@ def test_compacted_rollup_reads_base_plus_newer_batches(spark, tmp_path):
     assert rollups.compact_partials(spark, partials, base, schema) == second
     assert rows_of(spark.read.parquet(second)) == [("/a", 4), ("/b", 2), ("/c", 5)]
     assert rows_of(rollups.summed_counts(spark, partials, schema, base)) == rows_of(rollups.summed_counts(spark, partials, schema))
+
+
+def test_legacy_key_stream_matches_batch(spark, data_root, tmp_path):
+    from clickpulse.plans import raw
+
+    src = str(tmp_path / "raw")
+    write_files(spark, src, raw_batches(spark, data_root, parts=2), ENVELOPE)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    rates.start_rate_stream(spark, stream, str(tmp_path / "log"), str(tmp_path / "ck"), legacy_key=True)
+    got = rates.final_rates(rates.read_rate_log(spark, str(tmp_path / "log")))
+    assert rows_of(got) == rows_of(raw.legacy_key_country_rates(spark, f"{data_root}/sf0.001"))
