@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -101,3 +101,29 @@ def rate_update_lag(rate_log: DataFrame) -> DataFrame:
         lag.alias("seconds_after_close"),
         "final_average_events",
     )
+
+
+def rate_update_anomalies(rate_log: DataFrame) -> DataFrame:
+    """Per (country, window): updates that repeat or fall below an earlier value, in arrival order.
+
+    A window's running count only grows, so an update equal to the best value seen before it is a
+    redelivery or a no-op, and a lower one arrived out of order. Arrival order is broker time, then
+    partition and offset. The window function partitions by (country, window), which holds only
+    that window's few updates. Only windows with at least one such update are returned.
+    """
+    order = Window.partitionBy(*RATE_KEY).orderBy("record_ts", "src_partition", "src_offset")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    best_before = F.max("average_events").over(before)
+    flagged = rate_log.select(
+        *RATE_KEY,
+        "average_events",
+        (F.col("average_events") == best_before).alias("repeat"),
+        (F.col("average_events") < best_before).alias("regression"),
+    )
+    out = flagged.groupBy(*RATE_KEY).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count(F.when(F.col("repeat"), 1)).alias("repeats"),
+        F.count(F.when(F.col("regression"), 1)).alias("regressions"),
+        F.max("average_events").alias("final_average_events"),
+    )
+    return out.where((F.col("repeats") > 0) | (F.col("regressions") > 0))

@@ -35,6 +35,14 @@ def rate_update_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_update_lag(loaded)
 
 
+def rate_update_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate windows whose updates repeat or fall below an earlier value in arrival order."""
+    prepare_session(spark)
+    decoded = rates.decode_rate_messages(read_topic_dump(spark, table_path(data_dir, RATE_TOPIC)))
+    loaded = distinct_messages(decoded.where(F.col("loaded")), "record_ts", "country", "window_start", "average_events")
+    return rates.rate_update_anomalies(loaded)
+
+
 def latest_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final rate per country and window."""
     return rates.latest_country_rates(rate_log(spark, data_dir))
@@ -136,3 +144,20 @@ COUNTRY_ROLLING_MEAN_SHARED_AXIS_SQL = RATE_LOG_SQL + """
              FROM grid)
 SELECT window_start, country, rolling_mean FROM rolled WHERE n >= 1
 """
+
+RATE_UPDATE_ANOMALIES_SQL = RATE_LOG_SQL + """
+, o AS (
+  SELECT m.country, m.window_start, m.average_events,
+         max(m.average_events) OVER (PARTITION BY m.country, m.window_start ORDER BY t.record_ts, m.src_partition, m.src_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+  FROM rl m JOIN t USING (src_partition, src_offset)
+),
+g AS (
+  SELECT country, window_start, count(*) AS updates,
+         count(*) FILTER (WHERE average_events = best_before) AS repeats,
+         count(*) FILTER (WHERE average_events < best_before) AS regressions,
+         max(average_events) AS final_average_events
+  FROM o GROUP BY 1, 2
+)
+SELECT * FROM g WHERE repeats > 0 OR regressions > 0
+"""

@@ -19,6 +19,7 @@ CASES = [
     (events.page_variant_report, events.PAGE_VARIANT_REPORT_SQL),
     (events.heavy_user_report, events.HEAVY_USER_REPORT_SQL),
     (rates.rate_update_lag, rates.RATE_UPDATE_LAG_SQL),
+    (rates.rate_update_anomalies, rates.RATE_UPDATE_ANOMALIES_SQL),
     (rates.latest_country_rates, rates.LATEST_COUNTRY_RATES_SQL),
     (rates.country_rate_series, rates.COUNTRY_RATE_SERIES_SQL),
     (rates.country_rolling_mean, rates.COUNTRY_ROLLING_MEAN_SQL),
