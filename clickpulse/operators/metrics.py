@@ -174,11 +174,12 @@ def heavy_users(events: DataFrame, min_share: float = 0.01, time_col: str = "tim
     """Per UTC day, users who sent at least ``min_share`` of that day's events.
 
     Both sides are aggregates before they meet: user-day counts (partial counts collapse a very
-    active user inside each task) and one total per day.
+    active user inside each task) and one total per day. The day totals hold one row per day of
+    the span, so they are broadcast: a busy day cannot skew a shuffle join.
     """
     day = utc_date(time_col).alias("event_date")
     per_user = events.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("events"))
     per_day = events.groupBy(utc_date(time_col).alias("event_date")).agg(F.count(F.lit(1)).alias("day_events"))
-    joined = per_user.join(per_day, "event_date")
+    joined = per_user.join(F.broadcast(per_day), "event_date")
     share = F.col("events") / F.col("day_events")
     return joined.where(share >= F.lit(min_share)).select("event_date", "user_id", "events", share.alias("share"))

@@ -42,9 +42,10 @@ def country_rolling_mean_shared_axis(series: DataFrame, periods: int = 7, min_pe
 def axis_positions(times: DataFrame, time_col: str) -> DataFrame:
     """Number distinct times 1, 2, ... in time order without sorting them all in one task.
 
-    Times are numbered inside each UTC day (one window partition per day), and each day is
-    offset by the count of times on earlier days; only the per-day counts (one row per day of
-    the span) pass through a single task.
+    Times are numbered inside each UTC day (one window partition per day, at most one row per
+    distinct time of that day), and each day is offset by the count of times on earlier days; only
+    the per-day counts (one row per day of the span) pass through a single task, and they are
+    broadcast back.
     """
     day = F.to_date(F.col(time_col))
     dated = times.withColumn("_day", day)
@@ -52,7 +53,7 @@ def axis_positions(times: DataFrame, time_col: str) -> DataFrame:
     per_day = dated.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select("_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(offsets, "_day").select(time_col, (F.col("_offset") + F.col("_local")).alias("pos"))
+    return local.join(F.broadcast(offsets), "_day").select(time_col, (F.col("_offset") + F.col("_local")).alias("pos"))
 
 
 def top_pages(page_counts: DataFrame, k: int = 5) -> DataFrame:

@@ -23,15 +23,22 @@ def read_dau_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAU).parquet(path)
 
 
-def write_day_sorted(events: DataFrame, path: str, time_col: str = "timestamp", sort_keys: tuple[str, ...] = ("country", "user_id")) -> None:
+def write_day_sorted(
+    events: DataFrame,
+    path: str,
+    time_col: str = "timestamp",
+    sort_keys: tuple[str, ...] = ("country", "user_id"),
+    tie_breakers: tuple[str, ...] = ("button_id",),
+) -> None:
     """Write events split by UTC day, each file sorted by time, country and user.
 
     Range partitioning on the full sort key gives every task a contiguous slice of time (a busy
-    day or a very active user is spread over several tasks, since the key is fine-grained), and
-    the sort inside each task orders each day's file, so Parquet min/max statistics on time let
-    a range scan skip row groups; the day folders let it skip whole days.
+    day or a very active user is spread over several tasks, since the key is fine-grained, and the
+    tie-breakers split even rows that share time, country and user), and the sort inside each task
+    orders each day's file, so Parquet min/max statistics on time let a range scan skip row groups;
+    the day folders let it skip whole days.
     """
-    keys = (time_col, *sort_keys)
+    keys = (time_col, *sort_keys, *tie_breakers)
     dated = events.withColumn("event_date", F.to_date(F.col(time_col)))
     laid_out = dated.repartitionByRange(*keys).sortWithinPartitions("event_date", *keys)
     laid_out.write.mode("overwrite").partitionBy("event_date").parquet(path)
