@@ -34,9 +34,12 @@ class IngestCounts:
     set_aside: int
 
 
-def route_messages(messages: DataFrame) -> DataFrame:
+def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode, validate and time each message; copies collapse to one row per message.
 
+    ``dedupe=False`` skips the collapse for input that already holds one row per message (a
+    stream de-duplicated upstream).
+
     The payload is carried on only for rejects (it becomes their ``raw_data``), so the
     de-duplicating shuffle does not move the payload of valid messages. Copies are identical
     rows, so a plain ``distinct`` over the projection drops them with a hash aggregation.
@@ -60,7 +63,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
         "device_type",
         keep_payload,
     )
-    return narrow.distinct()
+    return narrow.distinct() if dedupe else narrow
 
 
 def _write(df: DataFrame, path: str, batch_id: int | None) -> None:
@@ -76,13 +79,14 @@ def ingest_messages(
     dead_letters_path: str,
     batch_id: int | None = None,
     clock: Column | None = None,
+    dedupe: bool = True,
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
 
     Without ``batch_id`` both tables are overwritten, so a rerun on the same input gives the same
     tables; with it, only that batch's partition is replaced (the streaming sink).
     """
-    routed = route_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_messages(messages, dedupe).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation("ingest")
         observed = routed.observe(
@@ -132,7 +136,7 @@ def start_ingest_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = ingest_messages(batch, events_path, dead_letters_path, batch_id=batch_id)
+        counts = ingest_messages(batch, events_path, dead_letters_path, batch_id=batch_id, dedupe=False)
         if counts_path:
             row = [(counts.messages, counts.loaded, counts.rejected, counts.set_aside)]
             frame = batch.sparkSession.createDataFrame(row, "messages long, loaded long, rejected long, set_aside long")

@@ -80,14 +80,16 @@ def load_batch(
     batch_id: int,
     counts_path: str | None = None,
     max_broken: int | None = None,
+    dedupe: bool = True,
 ) -> tuple[int, int]:
     """Append the loaded rows of one batch; return (loaded, skipped) messages.
 
     With ``max_broken`` set, a batch that skips more messages fails after its rows are written
     but before the stream commits it, so the batch is retried (or the stream stops) instead of
-    silently losing a burst of unreadable messages.
+    silently losing a burst of unreadable messages. ``dedupe=False`` skips collapsing copies for
+    input that holds one row per message already (a stream de-duplicated upstream).
     """
-    typed = typed.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    typed = (typed.distinct() if dedupe else typed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation("load")
         observed = typed.observe(
@@ -132,6 +134,6 @@ def start_topic_load(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(typer(batch), table_path, batch_id, counts_path, max_broken)
+        load_batch(typer(batch), table_path, batch_id, counts_path, max_broken, dedupe=False)
 
     return run_stream(deduped.writeStream.foreachBatch(process), checkpoint, trigger)
