@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from clickpulse.config import MESSAGE_TIME_PATTERN, SERVED_COUNTRIES
+from clickpulse.config import SERVED_COUNTRIES
 from clickpulse.operators import dead_letters as dl
 from clickpulse.operators import metrics, rates, reports
-from clickpulse.operators.quality import dead_letter_key, replayable_events
+from clickpulse.operators.messages import dead_letter_messages, rate_messages, valid_event_messages
+from clickpulse.operators.quality import replayable_events
 from clickpulse.plans.dead_letters import DEAD_LETTER_TOPIC, dead_letter_table
 from clickpulse.plans.events import DAU_TABLE, EVENTS_TABLE, stored_events
 from clickpulse.plans.messages import RAW_TOPIC, validated_messages, with_messages
@@ -95,44 +96,19 @@ def _publish(spark: SparkSession, messages: DataFrame, label: str) -> DataFrame:
 def publish_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events as JSON messages keyed by country, with all seven fields (nulls included)."""
     v = validated_messages(spark, data_dir).where(F.col("is_valid"))
-    fields = ("event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type")
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    keyed = v.select("src_partition", "src_offset", F.col("country").alias("record_key"), value.alias("value"))
-    messages = distinct_messages(keyed, "record_key", "value")
-    return _publish(spark, messages, "publish-events")
+    return _publish(spark, distinct_messages(valid_event_messages(v), "record_key", "value"), "publish-events")
 
 
 def publish_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final five-minute rates as JSON messages keyed ``COUNTRY@window_start``."""
-    r = country_event_rates(spark, data_dir)
-    start = F.date_format("window_start", MESSAGE_TIME_PATTERN)
-    end = F.date_format("window_end", MESSAGE_TIME_PATTERN)
-    value = F.to_json(
-        F.struct(
-            F.col("country"), start.alias("window_start"), end.alias("window_end"), F.col("average_events")
-        )
-    )
-    messages = r.select(F.concat_ws("@", F.col("country"), start).alias("record_key"), value.alias("value"))
-    return _publish(spark, messages, "publish-rates")
+    return _publish(spark, rate_messages(country_event_rates(spark, data_dir)), "publish-rates")
 
 
 def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages as dead-letter JSON: reason, original payload and processing time."""
     v = validated_messages(spark, data_dir).where(~F.col("is_valid"))
-    rejected = distinct_messages(
-        v.select("src_partition", "src_offset", dead_letter_key().alias("record_key"), "error_message", "value"),
-        "record_key",
-        "error_message",
-        "value",
-    )
-    now = F.date_format(F.date_trunc("second", F.current_timestamp()), MESSAGE_TIME_PATTERN)
-    value = F.to_json(
-        F.struct(
-            F.col("error_message"), F.coalesce(F.col("value"), F.lit("")).alias("raw_data"), now.alias("timestamp")
-        )
-    )
-    messages = rejected.select("src_partition", "src_offset", "record_key", value.alias("value"))
-    return _publish(spark, messages, "publish-dead-letters")
+    rejected = distinct_messages(v, "malformed", "country", "error_message", "value")
+    return _publish(spark, dead_letter_messages(rejected), "publish-dead-letters")
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.decode import decode_events, normalize_timestamps
+from clickpulse.operators.messages import dead_letter_messages, valid_event_messages
 from clickpulse.operators.quality import dead_letter_records, event_table_rows, validate_events
 from clickpulse.schemas import ENVELOPE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_dump, read_topic_stream
@@ -55,6 +56,7 @@ def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         "error_message",
         "ts_broken",
         "event_ts",
+        "timestamp",
         "event_type",
         "user_id",
         "page_url",
@@ -80,11 +82,14 @@ def ingest_messages(
     batch_id: int | None = None,
     clock: Column | None = None,
     dedupe: bool = True,
+    valid_topic_path: str | None = None,
+    dead_letter_topic_path: str | None = None,
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
 
     Without ``batch_id`` both tables are overwritten, so a rerun on the same input gives the same
-    tables; with it, only that batch's partition is replaced (the streaming sink).
+    tables; with it, only that batch's partition is replaced (the streaming sink). The topic paths,
+    when given, also receive the valid events and the dead letters as messages.
     """
     routed = route_messages(messages, dedupe).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -99,6 +104,10 @@ def ingest_messages(
         _write(event_table_rows(observed.where(F.col("is_valid"))), events_path, batch_id)
         dead = dead_letter_records(routed.where(~F.col("is_valid")), clock=clock)
         _write(dead, dead_letters_path, batch_id)
+        if valid_topic_path:
+            _write(valid_event_messages(routed.where(F.col("is_valid"))), valid_topic_path, batch_id)
+        if dead_letter_topic_path:
+            _write(dead_letter_messages(routed.where(~F.col("is_valid")), clock), dead_letter_topic_path, batch_id)
         m = obs.get
         return IngestCounts(int(m["messages"]), int(m["loaded"]), int(m["rejected"]), int(m["set_aside"]))
     finally:
@@ -119,6 +128,8 @@ def start_ingest_stream(
     counts_path: str | None = None,
     trigger: dict | None = None,
     dedup_delay: str = DEDUP_DELAY,
+    valid_topic_path: str | None = None,
+    dead_letter_topic_path: str | None = None,
 ):
     """The continuously running processor.
 
@@ -126,7 +137,8 @@ def start_ingest_stream(
     (e.g. ``read_kafka_topic``). A second delivery of a message is dropped by a stateful
     de-duplication whose state is only message keys and broker times within ``dedup_delay``; each
     micro-batch then writes its own partition of both tables, so a retried batch or a restart
-    leaves no lost or repeated rows. Per-batch counts go to ``counts_path`` when given.
+    leaves no lost or repeated rows. Per-batch counts go to ``counts_path`` when given, and the
+    valid-event and dead-letter topics (as message folders) to the topic paths.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
     deduped = (
@@ -136,7 +148,15 @@ def start_ingest_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = ingest_messages(batch, events_path, dead_letters_path, batch_id=batch_id, dedupe=False)
+        counts = ingest_messages(
+            batch,
+            events_path,
+            dead_letters_path,
+            batch_id=batch_id,
+            dedupe=False,
+            valid_topic_path=valid_topic_path,
+            dead_letter_topic_path=dead_letter_topic_path,
+        )
         if counts_path:
             row = [(counts.messages, counts.loaded, counts.rejected, counts.set_aside)]
             frame = batch.sparkSession.createDataFrame(row, "messages long, loaded long, rejected long, set_aside long")

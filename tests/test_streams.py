@@ -216,3 +216,26 @@ def test_legacy_key_stream_matches_batch(spark, data_root, tmp_path):
     rates.start_rate_stream(spark, stream, str(tmp_path / "log"), str(tmp_path / "ck"), legacy_key=True)
     got = rates.final_rates(rates.read_rate_log(spark, str(tmp_path / "log")))
     assert rows_of(got) == rows_of(raw.legacy_key_country_rates(spark, f"{data_root}/sf0.001"))
+
+
+def test_stream_publishes_topics(spark, data_root, tmp_path):
+    import json
+
+    src = str(tmp_path / "raw")
+    write_files(spark, src, raw_batches(spark, data_root, parts=2), ENVELOPE)
+    out = str(tmp_path / "out")
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    start_ingest_stream(
+        spark, stream, f"{out}/events", f"{out}/dlq", f"{out}/ck",
+        valid_topic_path=f"{out}/valid_topic", dead_letter_topic_path=f"{out}/dlq_topic",
+    )
+    events = read_batch_table(spark, f"{out}/events", _INGESTED)
+    valid_msgs = spark.read.parquet(f"{out}/valid_topic")
+    dead = spark.read.parquet(f"{out}/dlq")
+    dlq_msgs = spark.read.parquet(f"{out}/dlq_topic")
+    assert dlq_msgs.count() == dead.count()
+    assert valid_msgs.count() >= events.count()
+    sample = valid_msgs.first()
+    assert set(json.loads(sample.value)) == {"event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type"}
+    rates.start_rate_stream(spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{out}/log", f"{out}/ck2", topic_path=f"{out}/rate_topic")
+    assert spark.read.parquet(f"{out}/rate_topic").count() == rates.read_rate_log(spark, f"{out}/log").count()
