@@ -195,3 +195,23 @@ def test_axis_positions_match_a_global_numbering(spark):
     df = spark.createDataFrame([(t,) for t in times], "window_start timestamp")
     got = sorted((r.window_start, r.pos) for r in axis_positions(df, "window_start").collect())
     assert got == [(t, i + 1) for i, t in enumerate(times)]
+
+
+def test_old_and_new_event_files_read_together(spark, tmp_path):
+    from clickpulse.sources.tables import read_events_table
+
+    folder = str(tmp_path / "events")
+    old = spark.createDataFrame(
+        [("page_view", 1, "/a", "b1", T0, "US")],
+        "event_type string, user_id long, page_url string, button_id string, timestamp timestamp, country string",
+    )
+    new = spark.createDataFrame(
+        [("page_view", 2, "/b", "b2", T0, "DE", "mobile", "s-1")],
+        "event_type string, user_id long, page_url string, button_id string, timestamp timestamp, country string, "
+        "device_type string, session_id string",
+    )
+    old.write.parquet(folder)
+    new.write.mode("append").parquet(folder)
+    rows = sorted(tuple(r) for r in read_events_table(spark, folder).collect())
+    # The older producer's file has no device_type: it reads as null; the unknown field is dropped.
+    assert rows == [("page_view", 1, "/a", "b1", T0, "US", None), ("page_view", 2, "/b", "b2", T0, "DE", "mobile")]
