@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.operators.decode import ENVELOPE_COLUMNS, decode_events, normalize_timestamps
 from clickpulse.operators.quality import validate_events
@@ -95,3 +96,49 @@ mv AS (
 def with_messages(body: str) -> str:
     """Prefix a DuckDB query with the shared message CTEs (the query reads ``mv``)."""
     return "WITH " + DECODED_MESSAGES_SQL.strip() + "\n" + body.strip() + "\n"
+
+
+# Columns of the decoded message table: one row per message with everything the reports use.
+MESSAGE_TABLE_COLUMNS = (
+    "src_partition",
+    "src_offset",
+    "record_key",
+    "record_ts",
+    "decode_error",
+    "malformed",
+    "event_type",
+    "user_id",
+    "page_url",
+    "button_id",
+    "timestamp",
+    "country",
+    "device_type",
+    "error_code",
+    "error_message",
+    "is_valid",
+    "event_ts",
+    "ts_broken",
+)
+
+
+def write_message_table(spark: SparkSession, raw_path: str, out_path: str) -> None:
+    """Decode, validate and time the raw topic once, and store one row per message by broker day.
+
+    Each raw-topic report otherwise parses the payloads and shuffles the topic to drop copies on
+    its own; reading this table instead, the reports skip both and read only the columns they use,
+    pruning days they do not need. Payloads are kept only for rejects (for their dead letters).
+    """
+    prepare_session(spark)
+    timed = normalize_timestamps(validate_events(decode_events(read_topic_dump(spark, raw_path))))
+    rows = timed.select(
+        *MESSAGE_TABLE_COLUMNS,
+        F.when(~F.col("is_valid"), F.col("value")).alias("value"),
+        F.to_date("record_ts").alias("record_date"),
+    ).distinct()
+    rows.write.mode("overwrite").partitionBy("record_date").parquet(out_path)
+
+
+def read_message_table(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded message table written by ``write_message_table``."""
+    prepare_session(spark)
+    return spark.read.parquet(path)

@@ -39,3 +39,22 @@ def test_matches_reference(spark, data_root, scale, job, sql, ignore):
 def test_dead_letter_time_is_whole_seconds(spark, data_root):
     out = raw.dead_letter_records(spark, f"{data_root}/sf0.001")
     assert out.where("timestamp IS NULL OR timestamp <> date_trunc('second', timestamp)").count() == 0
+
+
+def test_reports_from_the_message_table(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clickpulse.operators import audits, metrics
+    from clickpulse.plans.messages import read_message_table, write_message_table
+
+    sf_dir = f"{data_root}/odd"
+    write_message_table(spark, f"{sf_dir}/raw_messages.parquet", str(tmp_path / "messages"))
+    table = read_message_table(spark, str(tmp_path / "messages"))
+    con = duck(sf_dir)
+    valid = table.where("is_valid")
+    assert_matches(metrics.country_event_rates(valid.select("record_ts", "country")), raw.COUNTRY_EVENT_RATES_SQL, con)
+    assert_matches(
+        audits.daily_quality_summary(table.select("record_ts", "error_code")), raw.DAILY_QUALITY_SUMMARY_SQL, con
+    )
+    assert table.count() == table.select("src_partition", "src_offset").distinct().count()
+    assert table.where(F.col("is_valid") & F.col("value").isNotNull()).count() == 0
