@@ -129,3 +129,15 @@ def schema_version_mix(flags: DataFrame) -> DataFrame:
         _count_if(decoded & F.col("has_device_type")).alias("with_device_type"),
         _count_if(decoded & F.col("has_other_fields")).alias("with_other_fields"),
     )
+
+
+def rejected_country_values(validated: DataFrame) -> DataFrame:
+    """Per exact country text of messages rejected for their country: messages and distinct users.
+
+    Shows which spellings (lower case, spaces, ``GB``, unknown codes, missing) the allow-list turns
+    away, to decide whether it should change. ``country`` is null when the payload had none.
+    """
+    rejected = validated.where(F.col("error_code") == F.lit("invalid_country"))
+    return rejected.groupBy("country").agg(
+        F.count(_one()).alias("messages"), F.countDistinct("user_id").alias("users")
+    )

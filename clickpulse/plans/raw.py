@@ -391,3 +391,15 @@ DAU_OVERCOUNT_AUDIT_SQL = with_messages("""
 SELECT e.event_date, e.country, exact_dau, block_dau_sum, block_dau_sum - exact_dau AS overcount
 FROM e JOIN s USING (event_date, country)
 """)
+
+
+def rejected_country_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country spellings the allow-list rejects, with how many messages and users sent each."""
+    v = validated_messages(spark, data_dir)
+    return audits.rejected_country_values(distinct_messages(v, "error_code", "country", "user_id"))
+
+
+REJECTED_COUNTRY_VALUES_SQL = with_messages("""
+SELECT country, count(*) AS messages, count(DISTINCT user_id) AS users
+FROM mv WHERE error_code = 'invalid_country' GROUP BY country
+""")

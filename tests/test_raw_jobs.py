@@ -26,6 +26,7 @@ CASES = [
     (raw.broken_message_report, raw.BROKEN_MESSAGE_REPORT_SQL, ()),
     (raw.dau_per_block, raw.DAU_PER_BLOCK_SQL, ()),
     (raw.dau_overcount_audit, raw.DAU_OVERCOUNT_AUDIT_SQL, ()),
+    (raw.rejected_country_values, raw.REJECTED_COUNTRY_VALUES_SQL, ()),
 ]
 
 
