@@ -72,3 +72,27 @@ def event_type_distribution(events: DataFrame) -> DataFrame:
     counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"))
     total = counts.agg(F.sum("event_count")).scalar()
     return counts.withColumn("share", F.col("event_count") / total)
+
+
+def daily_top_pages(events: DataFrame, k: int = 5, buckets: int = 64, time_col: str = "timestamp") -> DataFrame:
+    """The ``k`` most visited pages of each UTC day, ties to the smaller page_url, ranked 1..k.
+
+    Ranking a day's pages in one window partition would put every distinct URL of the day (search
+    URLs are nearly unique) into one task. Instead pages are first ranked inside (day, hash bucket
+    of the URL), keeping ``k`` per bucket, and only those candidates are ranked per day. A page in a
+    day's top ``k`` is in its bucket's top ``k``, so the result is exact.
+    """
+    counts = events.groupBy(F.to_date(F.col(time_col)).alias("event_date"), "page_url").agg(
+        F.count(F.lit(1)).alias("visit_count")
+    )
+    order = [F.col("visit_count").desc(), F.col("page_url").asc()]
+    bucket = F.pmod(F.xxhash64("page_url"), F.lit(buckets))
+    in_bucket = Window.partitionBy("event_date", "_bucket").orderBy(*order)
+    candidates = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_rank", F.row_number().over(in_bucket))
+        .where(F.col("_rank") <= k)
+    )
+    in_day = Window.partitionBy("event_date").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(in_day).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("event_date", "rank", "page_url", "visit_count")

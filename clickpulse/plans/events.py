@@ -169,3 +169,22 @@ d AS (SELECT event_date, count(*) AS day_events FROM e GROUP BY 1)
 SELECT u.event_date, user_id, events, events / day_events AS share
 FROM u JOIN d USING (event_date) WHERE events / day_events >= 0.01
 """
+
+
+def daily_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most visited pages of each UTC day of payload time."""
+    return reports.daily_top_pages(stored_events(spark, data_dir), k=5)
+
+
+DAILY_TOP_PAGES_SQL = """
+WITH c AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, page_url, count(*) AS visit_count
+  FROM web_events GROUP BY 1, 2
+),
+r AS (
+  SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY visit_count DESC, page_url) AS INTEGER) AS rank,
+         page_url, visit_count
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 5
+"""

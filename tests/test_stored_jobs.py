@@ -11,6 +11,7 @@ CASES = [
     (events.page_visit_counts, events.PAGE_VISIT_COUNTS_SQL),
     (events.event_type_distribution, events.EVENT_TYPE_DISTRIBUTION_SQL),
     (events.top_pages, events.TOP_PAGES_SQL),
+    (events.daily_top_pages, events.DAILY_TOP_PAGES_SQL),
     (events.dau_by_country, events.DAU_BY_COUNTRY_SQL),
     (events.dau_global, events.DAU_GLOBAL_SQL),
     (events.device_type_adoption, events.DEVICE_TYPE_ADOPTION_SQL),
@@ -81,3 +82,12 @@ def test_sql_datasets_are_created_once(spark, data_root):
     assert first["country_event_averages_raw"] == len(con.sql(rates.LOAD_RATES_TABLE_SQL).fetchall())
     assert first["dlq_table"] == len(con.sql(dead_letters.LOAD_DEAD_LETTER_TABLE_SQL).fetchall())
     assert spark.sql("SELECT count(*) FROM clickstream.events WHERE country = 'US'").collect()[0][0] > 0
+
+
+def test_daily_top_pages_with_few_buckets(spark, data_root):
+    from clickpulse.operators.reports import daily_top_pages
+
+    sf_dir = f"{data_root}/sf0.01"
+    ev = events.stored_events(spark, sf_dir)
+    # Two buckets force many candidates per bucket; the per-day result must not change.
+    assert_matches(daily_top_pages(ev, k=5, buckets=2), events.DAILY_TOP_PAGES_SQL, duck(sf_dir))
