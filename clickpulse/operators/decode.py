@@ -30,7 +30,8 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ENVELOPE_COLUMNS)
     Fields of a malformed payload are all null.
 
     The parse sits in a generator so that later filters on decoded fields cannot be pushed below
-    it and copy the JSON parse into every predicate: each payload is parsed exactly once.
+    it and copy the JSON parse into every predicate: each payload is parsed exactly once. Text
+    after the object (which Spark's parser would ignore) makes the payload malformed.
     """
     parsed = strict_from_json(F.col("value"), EVENT_TEXT_SCHEMA)
     rows = messages.select(
@@ -45,7 +46,7 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ENVELOPE_COLUMNS)
     ok = F.col("decode_error").isNull()
     fields = []
     for name in EVENT_FIELDS:
-        value = parse_truncated_long(event["user_id"]) if name == "user_id" else event[name]
+        value = user_id if name == "user_id" else event[name]
         fields.append(F.when(ok, value).alias(name))
     return rows.select(*keep, "decode_error", (~ok).alias("malformed"), *fields)
 
