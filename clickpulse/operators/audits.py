@@ -19,15 +19,17 @@ def _count_if(cond):
 def window_count_reconciliation(valid: DataFrame, minutes: int = WINDOW_MINUTES, time_col: str = "record_ts") -> DataFrame:
     """Per country: valid messages, the sum of its window counts, and how many windows it has.
 
-    Input: one row per valid message with ``country`` and ``time_col``. A single rollup over
-    (country, window) yields both the per-window counts and the per-country total, so the topic is
-    read, decoded and shuffled once while the total is still counted apart from the windows.
+    Input: one row per valid message with ``country`` and ``time_col``. One aggregation over the
+    grouping sets (country, window) and (country) yields both the per-window counts and the
+    per-country total, so the topic is read, decoded and shuffled once while the total is still
+    counted apart from the windows.
     """
     window_start = F.window(F.col(time_col), f"{int(minutes)} minutes").start
-    rolled = valid.select("country", window_start.alias("window_start")).rollup("country", "window_start").agg(
+    keyed = valid.select("country", window_start.alias("window_start"))
+    rolled = keyed.groupingSets([["country", "window_start"], ["country"]], "country", "window_start").agg(
         F.count(_one()).alias("n"), F.grouping_id().alias("level")
     )
-    per_country = rolled.where(F.col("level") < 3).groupBy("country").agg(
+    per_country = rolled.groupBy("country").agg(
         F.sum(F.when(F.col("level") == 1, F.col("n"))).alias("valid_events"),
         F.sum(F.when(F.col("level") == 0, F.col("n"))).alias("window_count_sum"),
         F.count(F.when(F.col("level") == 0, _one())).alias("windows"),
