@@ -127,6 +127,7 @@ def write_message_table(spark: SparkSession, raw_path: str, out_path: str) -> No
     Each raw-topic report otherwise parses the payloads and shuffles the topic to drop copies on
     its own; reading this table instead, the reports skip both and read only the columns they use,
     pruning days they do not need. Payloads are kept only for rejects (for their dead letters).
+    ``out_path`` must not exist yet.
     """
     prepare_session(spark)
     timed = normalize_timestamps(validate_events(decode_events(read_topic_dump(spark, raw_path))))
@@ -135,7 +136,7 @@ def write_message_table(spark: SparkSession, raw_path: str, out_path: str) -> No
         F.when(~F.col("is_valid"), F.col("value")).alias("value"),
         F.to_date("record_ts").alias("record_date"),
     ).distinct()
-    rows.write.mode("overwrite").partitionBy("record_date").parquet(out_path)
+    rows.write.mode("errorifexists").partitionBy("record_date").parquet(out_path)
 
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame:

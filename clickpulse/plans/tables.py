@@ -89,7 +89,7 @@ def load_dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, messages: DataFrame, label: str) -> DataFrame:
     run = new_run_dir(spark, label)
-    messages.write.mode("overwrite").parquet(f"{run}/topic")
+    messages.write.parquet(f"{run}/topic")
     return spark.read.parquet(f"{run}/topic")
 
 
@@ -130,7 +130,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         "src_partition",
         "src_offset",
     )
-    envelope.write.mode("overwrite").parquet(f"{run}/raw_replay")
+    envelope.write.parquet(f"{run}/raw_replay")
     written = read_topic_dump(spark, f"{run}/raw_replay").select("src_partition", "src_offset", F.col("value").alias("raw_data"))
     return replayable_events(written, REPLAY_COUNTRIES)
 
@@ -334,7 +334,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = None
     for name, chart in charts.items():
         path = f"{run}/{name}"
-        chart.write.mode("overwrite").parquet(path)
+        chart.write.parquet(path)
         row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("chart"), "row_count", F.lit(path).alias("location")
         )

@@ -36,12 +36,13 @@ def write_day_sorted(
     day or a very active user is spread over several tasks, since the key is fine-grained, and the
     tie-breakers split even rows that share time, country and user), and the sort inside each task
     orders each day's file, so Parquet min/max statistics on time let a range scan skip row groups;
-    the day folders let it skip whole days.
+    the day folders let it skip whole days. ``path`` must not exist yet (compaction writes each
+    rewrite to a new version folder).
     """
     keys = (time_col, *sort_keys, *tie_breakers)
     dated = events.withColumn("event_date", F.to_date(F.col(time_col)))
     laid_out = dated.repartitionByRange(*keys).sortWithinPartitions("event_date", *keys)
-    laid_out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def write_lookup_copy(
@@ -56,10 +57,11 @@ def write_lookup_copy(
     Sorting by event_type first makes its min/max statistics selective; ``bloom_column`` gets a
     Bloom filter (its dictionary is switched off, since Parquet writes no Bloom filter for a fully
     dictionary-encoded column chunk). The tie-breakers spread a hot key over several tasks.
+    ``path`` must not exist yet.
     """
     laid_out = events.repartitionByRange(*sort_keys, *tie_breakers).sortWithinPartitions(*sort_keys, *tie_breakers)
     (
-        laid_out.write.mode("overwrite")
+        laid_out.write.mode("errorifexists")
         .option(f"parquet.bloom.filter.enabled#{bloom_column}", "true")
         .option(f"parquet.bloom.filter.expected.ndv#{bloom_column}", "100000")
         .option(f"parquet.enable.dictionary#{bloom_column}", "false")

@@ -70,7 +70,7 @@ def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def _write(df: DataFrame, path: str, batch_id: int | None) -> None:
     if batch_id is None:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     else:
         write_batch_partition(df, path, batch_id)
 
@@ -87,9 +87,10 @@ def ingest_messages(
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
 
-    Without ``batch_id`` both tables are overwritten, so a rerun on the same input gives the same
-    tables; with it, only that batch's partition is replaced (the streaming sink). The topic paths,
-    when given, also receive the valid events and the dead letters as messages.
+    Without ``batch_id`` the tables are written to new folders (an existing folder is an error,
+    never overwritten), and a rerun on the same input into fresh folders gives the same tables;
+    with it, only that batch's partition is replaced (the streaming sink). The topic paths, when
+    given, also receive the valid events and the dead letters as messages.
     """
     routed = route_messages(messages, dedupe).persist(StorageLevel.MEMORY_AND_DISK)
     try:
