@@ -5,7 +5,7 @@ from clickpulse.functions.json import (
     parse_truncated_long,
     strict_from_json,
 )
-from clickpulse.functions.text import reference_event_text
+from clickpulse.functions.text import field_listing_text
 from clickpulse.functions.timestamps import (
     epoch_start,
     parse_payload_time,
@@ -20,6 +20,6 @@ __all__ = [
     "parse_truncated_long",
     "parse_utc_text",
     "payload_time_format",
-    "reference_event_text",
+    "field_listing_text",
     "strict_from_json",
 ]

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The field listing the original processor wrote as dead-letter payload: field names and order.
+# Legacy dead-letter payload: the decoded event as a field listing; field names and order.
 _REFERENCE_EVENT_FORMAT = (
     "Event(eventType=%s, userId=%s, pageUrl=%s, buttonId=%s, deviceType=%s, country=%s, timestamp=%s)"
 )
 
 
-def reference_event_text(
+def field_listing_text(
     event_type: Column,
     user_id: Column,
     page_url: Column,

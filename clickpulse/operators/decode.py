@@ -55,7 +55,7 @@ def rekey_by_country(decoded: DataFrame) -> DataFrame:
     """Add the routing keys.
 
     ``key`` is the payload's country, or ``UNKNOWN`` when the payload did not decode or has none.
-    ``legacy_key`` is the original processor's rule: the payload's country only when the record
+    ``legacy_key`` is the legacy rule: the payload's country only when the record
     arrived without a key and decoded, else ``UNKNOWN`` (so every keyed record lands there).
     """
     key = F.when(~F.col("malformed"), F.coalesce(F.col("country"), F.lit(UNKNOWN_KEY))).otherwise(F.lit(UNKNOWN_KEY))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import REJECT_MESSAGES, SERVED_COUNTRIES, UNKNOWN_KEY
 from clickpulse.operators.decode import decode_events
-from clickpulse.functions.text import reference_event_text
+from clickpulse.functions.text import field_listing_text
 
 
 def reject_code(countries: Iterable[str] = SERVED_COUNTRIES) -> Column:
@@ -59,12 +59,12 @@ def dead_letter_records(
     """Build the dead-letter row for each rejected message.
 
     ``raw_data`` is the payload exactly as received ('' for null) so it can be replayed, or with
-    ``raw_format="fields"`` the decoded field listing the original processor wrote. ``timestamp`` is
+    ``raw_format="fields"`` the legacy field listing of the decoded event. ``timestamp`` is
     the processing time in whole seconds (``clock`` defaults to the current time).
     """
     clock = F.current_timestamp() if clock is None else clock
     if raw_format == "fields":
-        raw = reference_event_text(
+        raw = field_listing_text(
             F.col("event_type"),
             F.col("user_id"),
             F.col("page_url"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import DAU_BLOCK_OFFSETS
 from clickpulse.functions.json import STRICT_JSON_OPTIONS
-from clickpulse.functions.text import reference_event_text
+from clickpulse.functions.text import field_listing_text
 from clickpulse.functions.timestamps import payload_time_format
 from clickpulse.operators import audits, metrics
 from clickpulse.operators.decode import rekey_by_country as add_routing_keys
@@ -100,7 +100,7 @@ def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dead_letters(rejected)
 
 
-# The processing time is not fixed, so the reference leaves it out; tests compare the other columns.
+# The processing time is not fixed, so this query leaves it out; tests compare the other columns.
 DEAD_LETTER_RECORDS_SQL = with_messages("""
 SELECT src_partition, src_offset, error_code,
        CASE WHEN error_code = 'malformed_json' THEN 'Invalid event: malformed json'
@@ -112,11 +112,11 @@ FROM mv WHERE NOT is_valid
 """)
 
 
-def dead_letters_reference_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letters_field_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected, decoded messages with a user id, their payload written as the field listing."""
     v = validated_messages(spark, data_dir)
     rejected = v.where(~F.col("is_valid") & ~F.col("malformed") & F.col("user_id").isNotNull())
-    text = reference_event_text(
+    text = field_listing_text(
         F.col("event_type"),
         F.col("user_id"),
         F.col("page_url"),
@@ -128,7 +128,7 @@ def dead_letters_reference_text(spark: SparkSession, data_dir: str) -> DataFrame
     return distinct_messages(rejected.withColumn("raw_data", text), "raw_data")
 
 
-DEAD_LETTERS_REFERENCE_TEXT_SQL = with_messages("""
+DEAD_LETTERS_FIELD_LISTING_SQL = with_messages("""
 SELECT src_partition, src_offset,
        'Event(eventType=' || coalesce(event_type, 'null') || ', userId=' || CAST(user_id AS VARCHAR)
        || ', pageUrl=' || coalesce(page_url, 'null') || ', buttonId=' || coalesce(button_id, 'null')
@@ -168,7 +168,7 @@ FROM mv WHERE is_valid GROUP BY 1, 2, 3
 
 
 def legacy_key_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rates as the original processor keyed them: keyed records count under UNKNOWN."""
+    """Rates under the legacy keying rule: every record that arrived with a key counts under UNKNOWN."""
     v = add_routing_keys(validated_messages(spark, data_dir)).where(F.col("is_valid"))
     valid = distinct_messages(v, "record_ts", "legacy_key")
     return metrics.country_event_rates(valid, key_col="legacy_key")

@@ -69,6 +69,6 @@ def assert_matches(spark_df, sql: str, con, digits: int = 9, ignore: tuple[str,
     cols = [c for c in want_names if c not in ignore]
     assert [c for c in got_names if c not in ignore] == cols, (got_names, want_names)
     a, b = rows(got, got_names, cols, digits), rows(want, want_names, cols, digits)
-    assert len(a) == len(b), f"{len(a)} rows, reference has {len(b)}"
+    assert len(a) == len(b), f"{len(a)} rows, the DuckDB query has {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference:\n  got  {x}\n  want {y}"

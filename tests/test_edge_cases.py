@@ -80,7 +80,7 @@ def test_reject_messages_and_payload_kept(spark):
     assert [r.raw_data for r in rows] == [values[0], values[1], "not json", ""]
 
 
-def test_reference_field_listing(spark):
+def test_field_listing(spark):
     payload = (
         '{"event_type": "page_view", "user_id": -1, "page_url": "/test", "button_id": "btn-1", '
         '"timestamp": "2024-01-01T00:00:00", "country": "ZZ", "device_type": "mobile"}'

@@ -11,7 +11,7 @@ CASES = [
     (raw.rekey_by_country, raw.REKEY_BY_COUNTRY_SQL, ()),
     (raw.normalize_timestamps, raw.NORMALIZE_TIMESTAMPS_SQL, ()),
     (raw.dead_letter_records, raw.DEAD_LETTER_RECORDS_SQL, ("timestamp",)),
-    (raw.dead_letters_reference_text, raw.DEAD_LETTERS_REFERENCE_TEXT_SQL, ()),
+    (raw.dead_letters_field_listing, raw.DEAD_LETTERS_FIELD_LISTING_SQL, ()),
     (raw.country_window_counts, raw.COUNTRY_WINDOW_COUNTS_SQL, ()),
     (raw.country_event_rates, raw.COUNTRY_EVENT_RATES_SQL, ()),
     (raw.legacy_key_country_rates, raw.LEGACY_KEY_COUNTRY_RATES_SQL, ()),
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_root, scale, job, sql, ignore):
+def test_matches_duckdb_sql(spark, data_root, scale, job, sql, ignore):
     sf_dir = f"{data_root}/{scale}"
     assert_matches(job(spark, sf_dir), sql, duck(sf_dir), ignore=ignore)
 

@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_root, scale, job, sql):
+def test_matches_duckdb_sql(spark, data_root, scale, job, sql):
     sf_dir = f"{data_root}/{scale}"
     assert_matches(job(spark, sf_dir), sql, duck(sf_dir))
 
