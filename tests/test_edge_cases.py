@@ -215,3 +215,19 @@ def test_old_and_new_event_files_read_together(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_events_table(spark, folder).collect())
     # The older producer's file has no device_type: it reads as null; the unknown field is dropped.
     assert rows == [("page_view", 1, "/a", "b1", T0, "US", None), ("page_view", 2, "/b", "b2", T0, "DE", "mobile")]
+
+
+def test_command_line_runner(spark, data_root, tmp_path):
+    from clickpulse.__main__ import main, resolve
+    from clickpulse.plans import events
+
+    assert resolve("events.top_pages") is events.top_pages
+    with pytest.raises(SystemExit):
+        resolve("nowhere.top_pages")
+    with pytest.raises(SystemExit):
+        resolve("events.no_such_job")
+    with pytest.raises(SystemExit):
+        resolve("raw.distinct_messages")
+    out = str(tmp_path / "top")
+    assert main(["events.top_pages", f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 5
