@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse.functions.json import CORRUPT_FIELD, ends_as_object, strict_from_json
 from clickpulse.functions.timestamps import parse_payload_time
+from clickpulse.operators.decode import decode_events
 
 DEAD_LETTER_MESSAGE_SCHEMA = StructType(
     [
@@ -72,3 +73,23 @@ def dead_letter_reason_trend(dead_letters: DataFrame) -> DataFrame:
     return dead_letters.groupBy(F.to_date("timestamp").alias("event_date"), "error_message").agg(
         F.count(F.lit(1)).alias("dead_letters")
     )
+
+
+def dead_letter_recovery(dead_letters: DataFrame, countries) -> DataFrame:
+    """Per UTC day and reason: stored dead letters, and how many would pass against ``countries``.
+
+    ``dead_letters`` holds loaded dead letters with ``raw_data``; each payload is decoded in the
+    same pass and checked, so no join is needed. The older field listing never passes.
+    """
+    as_messages = dead_letters.select(
+        "src_partition",
+        "src_offset",
+        "error_message",
+        F.to_date("timestamp").alias("event_date"),
+        F.col("raw_data").alias("value"),
+    )
+    decoded = decode_events(as_messages, keep=("src_partition", "src_offset", "error_message", "event_date", "value"))
+    passes = ~F.col("malformed") & (F.col("user_id") > 0) & F.coalesce(F.col("country").isin(list(countries)), F.lit(False))
+    return decoded.groupBy("event_date", "error_message").agg(
+        F.count(F.lit(1)).alias("dead_letters"), F.count(F.when(passes, 1)).alias("recoverable")
+    )

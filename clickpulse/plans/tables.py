@@ -135,9 +135,55 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayable_events(written, REPLAY_COUNTRIES)
 
 
+def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and reason: stored dead letters, and how many would pass with GB allowed."""
+    prepare_session(spark)
+    stored = dl.decode_dead_letter_messages(read_topic_dump(spark, table_path(data_dir, DEAD_LETTER_TOPIC)))
+    loaded = distinct_messages(stored.where(F.col("loaded")), "error_message", "raw_data", "timestamp")
+    return dl.dead_letter_recovery(loaded, REPLAY_COUNTRIES)
+
+
 # The served countries plus GB, which producers send for the United Kingdom.
 REPLAY_COUNTRIES = (*SERVED_COUNTRIES, "GB")
 
+DEAD_LETTER_RECOVERY_SQL = """
+WITH msgs AS (
+  SELECT src_partition, src_offset, any_value(value) AS value FROM dead_letter_messages GROUP BY 1, 2
+),
+j AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS obj
+  FROM msgs
+),
+p AS (
+  SELECT src_partition, src_offset,
+    coalesce(json_extract_string(obj, '$.error_message'), '') AS error_message,
+    coalesce(json_extract_string(obj, '$.raw_data'), '') AS raw,
+    json_extract_string(obj, '$.timestamp') AS ts_text
+  FROM j WHERE obj IS NOT NULL
+),
+t AS (
+  SELECT *,
+    CASE WHEN ts_text IS NULL THEN TIMESTAMP '1970-01-01 00:00:00'
+         WHEN regexp_full_match(ts_text, '[0-9]{9,10}') THEN make_timestamp(CAST(ts_text AS BIGINT) * 1000000)
+         WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S')
+         WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM p
+),
+e AS (
+  SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS ev FROM t WHERE ts IS NOT NULL
+),
+d AS (
+  SELECT *, json_extract_string(ev, '$.user_id') AS uid_text,
+         TRY_CAST(trunc(TRY_CAST(json_extract_string(ev, '$.user_id') AS DECIMAL(38,18))) AS BIGINT) AS uid,
+         json_extract_string(ev, '$.country') AS country
+  FROM e
+)
+SELECT CAST(ts AS DATE) AS event_date, error_message, count(*) AS dead_letters,
+       count(*) FILTER (WHERE ev IS NOT NULL AND NOT (uid_text IS NOT NULL AND uid IS NULL) AND uid > 0
+                        AND country IN ('US', 'CA', 'UK', 'DE', 'FR', 'JP', 'GB')) AS recoverable
+FROM d GROUP BY 1, 2
+"""
+
 REPLAY_DEAD_LETTERS_SQL = """
 WITH msgs AS (
   SELECT src_partition, src_offset, any_value(value) AS value FROM dead_letter_messages GROUP BY 1, 2

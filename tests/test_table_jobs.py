@@ -123,3 +123,10 @@ def test_dashboard_counts_match_charts(spark, data_root):
     assert summary["top_pages"] == 5
     assert summary["event_types"] == events.event_type_distribution(spark, sf_dir).count()
     assert set(summary) == {"rate_line", "top_pages", "dead_letters", "dau_line", "event_types"}
+
+
+def test_dead_letter_recovery_and_replay(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        sf_dir = f"{data_root}/{scale}"
+        assert_matches(tables.dead_letter_recovery(spark, sf_dir), tables.DEAD_LETTER_RECOVERY_SQL, duck(sf_dir))
+        assert_matches(tables.replay_dead_letters(spark, sf_dir), tables.REPLAY_DEAD_LETTERS_SQL, duck(sf_dir))
