@@ -18,15 +18,9 @@ from clickpulse.operators.messages import dead_letter_messages, valid_event_mess
 from clickpulse.operators.quality import dead_letter_records, event_table_rows, validate_events
 from clickpulse.schemas import ENVELOPE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_dump, read_topic_stream
+from clickpulse.streaming.keys import record_keys, unseen_messages
 from clickpulse.streaming.sinks import run_stream, write_batch_partition
 
-# How far (in broker time) a message may trail the newest one seen and still be taken in. Its key
-# is remembered that long to drop a second delivery. A message trailing further is treated as
-# already seen and dropped (Spark reports it as dropped by the watermark), so set this above the
-# largest lag between topic partitions the consumer can build up.
-DEDUP_DELAY = "6 hours"
-
-
 @dataclass
 class IngestCounts:
     messages: int
@@ -128,39 +122,43 @@ def start_ingest_stream(
     checkpoint: str,
     counts_path: str | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
+    keys_path: str | None = None,
     valid_topic_path: str | None = None,
     dead_letter_topic_path: str | None = None,
 ):
     """The continuously running processor.
 
     ``source`` is a folder of raw dump files or a streaming DataFrame with the envelope schema
-    (e.g. ``read_kafka_topic``). A second delivery of a message is dropped by a stateful
-    de-duplication whose state is only message keys and broker times within ``dedup_delay``; each
-    micro-batch then writes its own partition of both tables, so a retried batch or a restart
-    leaves no lost or repeated rows. Per-batch counts go to ``counts_path`` when given, and the
-    valid-event and dead-letter topics (as message folders) to the topic paths.
+    (e.g. ``read_kafka_topic``). A second delivery of a message is dropped exactly, however late
+    it comes, by checking the store of seen message keys (``keys_path``, next to the checkpoint by
+    default; see ``clickpulse.streaming.keys``). Each micro-batch then writes its own partition of
+    both tables, so a retried batch or a restart leaves no lost or repeated rows. Per-batch counts
+    go to ``counts_path`` when given, and the valid-event and dead-letter topics (as message
+    folders) to the topic paths.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
-    deduped = (
-        stream.select(*ENVELOPE.fieldNames())
-        .withWatermark("record_ts", dedup_delay)
-        .dropDuplicates([*MESSAGE_KEY, "record_ts"])
-    )
+    keys_path = keys_path or f"{checkpoint.rstrip('/')}_keys"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = ingest_messages(
-            batch,
-            events_path,
-            dead_letters_path,
-            batch_id=batch_id,
-            dedupe=False,
-            valid_topic_path=valid_topic_path,
-            dead_letter_topic_path=dead_letter_topic_path,
-        )
+        session = batch.sparkSession
+        new = unseen_messages(session, batch.select(*ENVELOPE.fieldNames()), keys_path, batch_id)
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = ingest_messages(
+                new,
+                events_path,
+                dead_letters_path,
+                batch_id=batch_id,
+                dedupe=False,
+                valid_topic_path=valid_topic_path,
+                dead_letter_topic_path=dead_letter_topic_path,
+            )
+            record_keys(new, keys_path, batch_id)
+        finally:
+            new.unpersist()
         if counts_path:
             row = [(counts.messages, counts.loaded, counts.rejected, counts.set_aside)]
-            frame = batch.sparkSession.createDataFrame(row, "messages long, loaded long, rejected long, set_aside long")
+            frame = session.createDataFrame(row, "messages long, loaded long, rejected long, set_aside long")
             write_batch_partition(frame.coalesce(1), counts_path, batch_id)
 
-    return run_stream(deduped.writeStream.foreachBatch(process), checkpoint, trigger)
+    return run_stream(stream.writeStream.foreachBatch(process), checkpoint, trigger)

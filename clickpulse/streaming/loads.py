@@ -19,7 +19,7 @@ from clickpulse.operators.decode import decode_events, normalize_timestamps
 from clickpulse.operators.rates import decode_rate_messages
 from clickpulse.schemas import COUNTRY_RATE, DEAD_LETTER, ENVELOPE, EVENTS_TABLE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_stream
-from clickpulse.streaming.ingest import DEDUP_DELAY
+from clickpulse.streaming.keys import record_keys, unseen_messages
 from clickpulse.streaming.sinks import run_stream, write_batch_partition
 
 
@@ -117,23 +117,27 @@ def start_topic_load(
     checkpoint: str,
     counts_path: str | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = DEDUP_DELAY,
     max_broken: int | None = None,
+    keys_path: str | None = None,
 ):
     """Load a topic (``kind`` is events, rates or dead_letters) into its table, batch by batch.
 
-    Second deliveries of a message are dropped within ``dedup_delay`` of broker time across
-    batches, and within a batch always; each batch replaces only its own partition.
+    Second deliveries of a message are dropped exactly, however late, against the store of seen
+    message keys (``keys_path``, next to the checkpoint by default); each batch replaces only its
+    own partition.
     """
     typer = LOADERS[kind]
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
-    deduped = (
-        stream.select(*ENVELOPE.fieldNames())
-        .withWatermark("record_ts", dedup_delay)
-        .dropDuplicates([*MESSAGE_KEY, "record_ts"])
-    )
+    keys_path = keys_path or f"{checkpoint.rstrip('/')}_keys"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_batch(typer(batch), table_path, batch_id, counts_path, max_broken, dedupe=False)
-
-    return run_stream(deduped.writeStream.foreachBatch(process), checkpoint, trigger)
+        session = batch.sparkSession
+        new = unseen_messages(session, batch.select(*ENVELOPE.fieldNames()), keys_path, batch_id)
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            load_batch(typer(new), table_path, batch_id, counts_path, max_broken, dedupe=False)
+            record_keys(new, keys_path, batch_id)
+        finally:
+            new.unpersist()
+
+    return run_stream(stream.writeStream.foreachBatch(process), checkpoint, trigger)

@@ -239,3 +239,16 @@ def test_stream_publishes_topics(spark, data_root, tmp_path):
     assert set(json.loads(sample.value)) == {"event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type"}
     rates.start_rate_stream(spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{out}/log", f"{out}/ck2", topic_path=f"{out}/rate_topic")
     assert spark.read.parquet(f"{out}/rate_topic").count() == rates.read_rate_log(spark, f"{out}/log").count()
+
+
+def test_late_messages_are_kept_and_late_copies_dropped(spark, tmp_path):
+    early, later = dt.datetime(2025, 3, 3, 10), dt.datetime(2025, 3, 13, 10)
+    msg = lambda offset, when: (None, '{"user_id": 5, "country": "US", "timestamp": 1741000000}', when, 0, offset)
+    batches = [[msg(5, early)], [msg(900, later)], [msg(5, early), msg(6, early)], [msg(6, early)]]
+    src = str(tmp_path / "raw")
+    write_files(spark, src, batches, ENVELOPE)
+    out = str(tmp_path / "out")
+    start_ingest_stream(spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{out}/events", f"{out}/dlq", f"{out}/ck")
+    offsets = sorted(r.src_offset for r in read_batch_table(spark, f"{out}/events", _INGESTED).collect())
+    # Message 6 arrives ten days behind the newest broker time and is kept; the copies of 5 and 6 are not.
+    assert offsets == [5, 6, 900]
