@@ -10,6 +10,7 @@ from clickpulse.sources.topics import (
     read_kafka_topic,
     read_topic_dump,
     read_topic_stream,
+    write_kafka_messages,
     write_topic_messages,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "read_topic_dump",
     "read_topic_stream",
     "table_path",
+    "write_kafka_messages",
     "write_topic_messages",
 ]

@@ -48,9 +48,11 @@ def test_published_rates_round_trip(spark, data_root):
 def test_published_dead_letters_keep_reason_and_payload(spark, data_root):
     sf_dir = f"{data_root}/odd"
     records = {(r.src_partition, r.src_offset): r for r in raw.dead_letter_records(spark, sf_dir).collect()}
+    keys = {(r.src_partition, r.src_offset): r.key for r in raw.rekey_by_country(spark, sf_dir).collect()}
     published = tables.publish_dead_letters(spark, sf_dir).collect()
     assert len(published) == len(records)
     for r in published:
+        assert r.record_key == keys[(r.src_partition, r.src_offset)]
         body = json.loads(r.value)
         rec = records[(r.src_partition, r.src_offset)]
         assert body["error_message"] == rec.error_message and body["raw_data"] == rec.raw_data
