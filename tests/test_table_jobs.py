@@ -132,3 +132,18 @@ def test_dead_letter_recovery_and_replay(spark, data_root):
         sf_dir = f"{data_root}/{scale}"
         assert_matches(tables.dead_letter_recovery(spark, sf_dir), tables.DEAD_LETTER_RECOVERY_SQL, duck(sf_dir))
         assert_matches(tables.replay_dead_letters(spark, sf_dir), tables.REPLAY_DEAD_LETTERS_SQL, duck(sf_dir))
+
+
+def test_recompaction_switches_to_the_new_version(spark, data_root, tmp_path):
+    from clickpulse.sources.files import committed_versions
+
+    source = f"{data_root}/sf0.001/web_events.parquet"
+    root = str(tmp_path / "events")
+    first = tables.compact_table(spark, source, root)
+    second = tables.compact_table(spark, source, root)
+    assert first != second and len(committed_versions(spark, root)) == 2
+    current = tables.read_compacted(spark, root)
+    assert all(second.rsplit("/", 1)[1] in f for f in current.inputFiles())
+    assert current.count() == spark.read.parquet(source).count()
+    # The first version is left in place for readers that already hold it.
+    assert spark.read.parquet(first).count() == current.count()
