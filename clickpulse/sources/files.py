@@ -1,31 +1,53 @@
 """File-system helpers over Hadoop's FileSystem API, so the same code works on local disk, HDFS
-or object stores."""
+or object stores. Sessions without a JVM gateway (Spark Connect) fall back to the local file
+system for local paths."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return None, None
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark._jsc.hadoopConfiguration()
     return jpath.getFileSystem(conf), jpath
 
 
+def _local(path: str) -> str:
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        raise RuntimeError(f"{path}: remote paths need a session with a JVM gateway")
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
+    if fs is None:
+        return os.path.exists(_local(path))
     return bool(fs.exists(jpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
+    if fs is None:
+        return os.path.isfile(_local(path))
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
+    if fs is None:
+        local = _local(path)
+        if not os.path.isdir(local):
+            return []
+        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n)))
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())

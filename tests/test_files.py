@@ -36,3 +36,19 @@ def test_run_folders_are_fresh_and_under_the_shared_root(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_local_fallback_without_a_gateway(tmp_path):
+    from clickpulse.sources import files
+
+    class NoGateway:
+        """Stands in for a session without a JVM gateway."""
+
+    root = tmp_path / "t"
+    (root / "v=0001").mkdir(parents=True)
+    (root / "v=0001" / "_SUCCESS").write_text("")
+    (root / "v=0002").mkdir()
+    session = NoGateway()
+    assert files.path_exists(session, str(root)) and not files.is_file(session, str(root))
+    assert files.child_dirs(session, f"file://{root}") == ["v=0001", "v=0002"]
+    assert files.current_version(session, str(root)) == files.version_path(str(root), "0001")
