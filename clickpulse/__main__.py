@@ -5,7 +5,7 @@
 
 The job is ``<module>.<function>`` from ``clickpulse.plans`` (raw, events, rates, dead_letters,
 tables, streams). Its result is written as Parquet to ``--out`` (which must not exist yet), or
-its first rows are printed.
+its first rows are printed. Spark's web UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -37,9 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     job = resolve(args.job)
-    spark = SparkSession.builder.appName(f"clickpulse {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"clickpulse {args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = job(spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)
