@@ -3,7 +3,7 @@
 from clickpulse.functions.json import (
     STRICT_JSON_OPTIONS,
     parse_truncated_long,
-    strict_from_json,
+    parse_objects,
 )
 from clickpulse.functions.text import field_listing_text
 from clickpulse.functions.timestamps import (
@@ -21,5 +21,5 @@ __all__ = [
     "parse_utc_text",
     "payload_time_format",
     "field_listing_text",
-    "strict_from_json",
+    "parse_objects",
 ]

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-CORRUPT_FIELD = "_corrupt"
+_END_FIELD = "__end"
 
 # Standard JSON only: Spark's reader would otherwise accept single quotes and NaN.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -19,30 +18,33 @@ STRICT_JSON_OPTIONS = {
 }
 
 
-def strict_from_json(value: Column | str, schema: StructType) -> Column:
-    """Parse ``value`` into ``schema`` plus a corrupt-record field.
+def parse_objects(value: Column, schema: StructType) -> Column:
+    """Parse the JSON objects of ``value`` into an array that ends with a mark; see ``only_object``.
 
-    Text that is not one JSON object (truncated, an array, ``null``, ``42``) yields a struct whose
-    ``_corrupt`` field holds the input; null or blank text yields a null struct.
+    Spark's parser stops after the first JSON value and ignores what follows. Inside an array with a
+    last element of our own, anything that follows shows: as one more element, or as an error.
     """
-    full = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType())])
-    return F.from_json(value, full, STRICT_JSON_OPTIONS)
+    marked = StructType([*schema.fields, StructField(_END_FIELD, StringType())])
+    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"1"}}]'))
+    return F.from_json(text, ArrayType(marked), STRICT_JSON_OPTIONS)
 
 
-def parse_truncated_long(text: Column) -> Column:
-    """A JSON integer, number or numeric text as a 64-bit integer, the fraction dropped.
+def only_object(objects: Column) -> Column:
+    """The object of a text that is exactly one JSON object, else null.
 
-    Null when the text is not numeric or the value does not fit in 64 bits. Going through
-    ``decimal(38,18)`` keeps all 19 digits of a long exact, unlike a double.
+    Takes a column holding the result of ``parse_objects``; given the expression itself, each use here
+    would parse the text again.
     """
-    return text.try_cast("decimal(38,18)").try_cast("bigint")
+    closed = (F.size(objects) == 2) & F.get(objects, F.lit(1))[_END_FIELD].isNotNull()
+    return F.when(closed, F.get(objects, F.lit(0)))
 
 
-def ends_as_object(value: Column) -> Column:
-    """The text ends with ``}`` (trailing JSON whitespace allowed).
+def parse_truncated_long(text: Column) -> Column:
+    """A JSON integer, number or numeric text as a 64-bit integer, the fraction dropped.
 
-    Spark's parser stops after the first JSON value, so ``{"a": 1} junk`` would parse; one JSON
-    object always ends with its closing brace. Trimming and testing the last character looks at
-    the end of the text only, unlike a regular expression, which scans it all.
+    Null when the text is not numeric or the value does not fit in 64 bits. A written fraction is cut
+    from the text, so it is never rounded up; ``decimal(38,18)`` serves exponents and keeps all 19
+    digits of a long exact, unlike a double.
     """
-    return F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    whole = F.regexp_replace(text, r"^(\s*[+-]?[0-9]+)\.[0-9]*(\s*)\z", "$1$2")
+    return F.when(F.contains(text, F.lit(".")), whole).otherwise(text).try_cast("decimal(38,18)").try_cast("bigint")

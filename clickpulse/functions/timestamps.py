@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import ISO_SPACE_PATTERN, ISO_T_PATTERN
 
-_EPOCH_DIGITS = r"^[0-9]{9,10}$"
-_ISO_T_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_SPACE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EPOCH_DIGITS = r"^[0-9]{9,10}\z"
+_ISO_T_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_SPACE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def epoch_start() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clickpulse.functions.json import CORRUPT_FIELD, ends_as_object, strict_from_json
+from clickpulse.functions.json import only_object, parse_objects
 from clickpulse.functions.timestamps import parse_payload_time
 from clickpulse.operators.decode import decode_events
 
@@ -30,10 +30,9 @@ def decode_dead_letter_messages(messages: DataFrame) -> DataFrame:
         "src_partition",
         "src_offset",
         "record_ts",
-        ends_as_object(F.col("value")).alias("_closed"),
-        F.explode(F.array(strict_from_json(F.col("value"), DEAD_LETTER_MESSAGE_SCHEMA))).alias("_dl"),
-    )
-    is_object = dl.isNotNull() & dl[CORRUPT_FIELD].isNull() & F.col("_closed")
+        F.explode(F.array(parse_objects(F.col("value"), DEAD_LETTER_MESSAGE_SCHEMA))).alias("_objects"),
+    ).withColumn("_dl", only_object(F.col("_objects")))
+    is_object = dl.isNotNull()
     ts = parse_payload_time(dl["timestamp"])
     return rows.select(
         "src_partition",

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from clickpulse.config import EVENT_FIELDS, UNKNOWN_KEY
-from clickpulse.functions.json import CORRUPT_FIELD, ends_as_object, parse_truncated_long, strict_from_json
+from clickpulse.functions.json import only_object, parse_objects, parse_truncated_long
 from clickpulse.functions.timestamps import parse_payload_time
 
-# Every event field is read as text first; user_id is typed afterwards, leniently.
-EVENT_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
+# Every event field is read as text, but for user_id: read as text, a long fraction would be rounded.
+EVENT_TEXT_SCHEMA = StructType(
+    [StructField(name, VariantType() if name == "user_id" else StringType()) for name in EVENT_FIELDS]
+)
 
 ENVELOPE_COLUMNS = ("record_key", "value", "record_ts", "src_partition", "src_offset")
 
@@ -33,14 +35,14 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ENVELOPE_COLUMNS)
     it and copy the JSON parse into every predicate: each payload is parsed exactly once. Text
     after the object (which Spark's parser would ignore) makes the payload malformed.
     """
-    parsed = strict_from_json(F.col("value"), EVENT_TEXT_SCHEMA)
-    rows = messages.select(
-        *keep, ends_as_object(F.col("value")).alias("_closed"), F.explode(F.array(parsed)).alias("_event")
-    )
+    parsed = parse_objects(F.col("value"), EVENT_TEXT_SCHEMA)
+    rows = messages.select(*keep, F.explode(F.array(parsed)).alias("_objects"))
+    rows = rows.select(*keep, only_object(F.col("_objects")).alias("_event"))
     event = F.col("_event")
-    user_id = parse_truncated_long(event["user_id"])
-    not_object = event.isNull() | event[CORRUPT_FIELD].isNotNull() | ~F.coalesce(F.col("_closed"), F.lit(False))
-    bad_user_id = event["user_id"].isNotNull() & user_id.isNull()
+    user_text = event["user_id"].cast("string")
+    user_id = parse_truncated_long(user_text)
+    not_object = event.isNull()
+    bad_user_id = user_text.isNotNull() & user_id.isNull()
     decode_error = F.when(not_object, F.lit("not_object")).when(bad_user_id, F.lit("bad_user_id"))
     rows = rows.select(*keep, "_event", decode_error.alias("decode_error"))
     ok = F.col("decode_error").isNull()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from clickpulse.functions.json import CORRUPT_FIELD, ends_as_object, strict_from_json
+from clickpulse.functions.json import only_object, parse_objects
 from clickpulse.functions.timestamps import parse_utc_text
 
 RATE_MESSAGE_SCHEMA = StructType(
@@ -32,15 +32,12 @@ def decode_rate_messages(messages: DataFrame) -> DataFrame:
         "src_partition",
         "src_offset",
         "record_ts",
-        ends_as_object(F.col("value")).alias("_closed"),
-        F.explode(F.array(strict_from_json(F.col("value"), RATE_MESSAGE_SCHEMA))).alias("_rate"),
-    )
+        F.explode(F.array(parse_objects(F.col("value"), RATE_MESSAGE_SCHEMA))).alias("_objects"),
+    ).withColumn("_rate", only_object(F.col("_objects")))
     start = parse_utc_text(rate["window_start"])
     end = parse_utc_text(rate["window_end"])
     loaded = (
         rate.isNotNull()
-        & rate[CORRUPT_FIELD].isNull()
-        & F.col("_closed")
         & start.isNotNull()
         & end.isNotNull()
         & rate["average_events"].isNotNull()

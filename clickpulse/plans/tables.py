@@ -5,6 +5,7 @@ SQL datasets and the dashboard refresh. Outputs go to a fresh folder under the s
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +117,9 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only dead letters whose message is one JSON object with a ``raw_data`` that is itself one JSON
     object can be replayed; the older field listing cannot. The events that now pass are written
-    back to a raw-topic folder as envelope rows for the normal processor, and returned.
+    back to a raw-topic folder as envelope rows for the normal processor, and returned. There a
+    message of partition ``p`` gets partition ``-1 - p``: no topic partition is negative, so it is never
+    taken for a copy of a raw message, and a second replay gives it the same identity again.
     """
     prepare_session(spark)
     stored = dl.decode_dead_letter_messages(read_topic_dump(spark, table_path(data_dir, DEAD_LETTER_TOPIC)))
@@ -127,11 +130,13 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("record_key"),
         "value",
         F.current_timestamp().alias("record_ts"),
-        "src_partition",
+        (-1 - F.col("src_partition")).alias("src_partition"),
         "src_offset",
     )
     envelope.write.parquet(f"{run}/raw_replay")
-    written = read_topic_dump(spark, f"{run}/raw_replay").select("src_partition", "src_offset", F.col("value").alias("raw_data"))
+    written = read_topic_dump(spark, f"{run}/raw_replay").select(
+        (-1 - F.col("src_partition")).alias("src_partition"), "src_offset", F.col("value").alias("raw_data")
+    )
     return replayable_events(written, REPLAY_COUNTRIES)
 
 
@@ -321,9 +326,12 @@ SQL_DATABASE = "clickstream"
 _WAREHOUSE_CONF = "clickpulse.warehouse"
 
 
-def register_datasets(spark: SparkSession, data_dir: str, database: str = SQL_DATABASE) -> DataFrame:
+def register_datasets(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Create the four analytic tables if absent and expose them to SQL by name.
 
+    Each data folder has a database of its own unless ``database`` names one; it becomes the current
+    database, so the tables go by their bare names.
+
     ``events`` and ``daily_active_users_final`` are registered over the stored files as external
     tables with declared schemas, so nothing is copied; ``country_event_averages_raw`` and
     ``dlq_table`` are the rate and dead-letter topics loaded into managed tables. A table that
@@ -331,11 +339,13 @@ def register_datasets(spark: SparkSession, data_dir: str, database: str = SQL_DA
     the row count a SQL query over it gives.
     """
     prepare_session(spark)
+    database = database or f"{SQL_DATABASE}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
     warehouse = spark.conf.get(_WAREHOUSE_CONF, None)
     if not warehouse:
         warehouse = new_run_dir(spark, "warehouse")
         spark.conf.set(_WAREHOUSE_CONF, warehouse)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse}/{database}.db'")
+    spark.catalog.setCurrentDatabase(database)
     external = {
         "events": (table_path(data_dir, EVENTS_TABLE), EVENTS_SCHEMA),
         "daily_active_users_final": (table_path(data_dir, DAU_TABLE), DAU),

@@ -2,17 +2,19 @@
 
 One read feeds both tables. Each message is decoded, validated and timed once; valid messages
 with a usable time go to the events table, rejects go to the dead-letter table with their reason
-and original payload, and valid messages whose time cannot be read are set aside and counted.
+and original payload, and valid messages whose time cannot be read are set aside with their payload and counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.config import SERVED_COUNTRIES
 from clickpulse.operators.decode import decode_events, normalize_timestamps
 from clickpulse.operators.messages import dead_letter_messages, valid_event_messages
 from clickpulse.operators.quality import dead_letter_records, event_table_rows, validate_events
@@ -21,6 +23,7 @@ from clickpulse.sources.topics import MESSAGE_KEY, read_topic_dump, read_topic_s
 from clickpulse.streaming.keys import record_keys, unseen_messages
 from clickpulse.streaming.sinks import run_stream, write_batch_partition
 
+
 @dataclass
 class IngestCounts:
     messages: int
@@ -29,18 +32,20 @@ class IngestCounts:
     set_aside: int
 
 
-def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def route_messages(
+    messages: DataFrame, dedupe: bool = True, countries: Iterable[str] = SERVED_COUNTRIES
+) -> DataFrame:
     """Decode, validate and time each message; copies collapse to one row per message.
 
     ``dedupe=False`` skips the collapse for input that already holds one row per message (a
     stream de-duplicated upstream).
 
-    The payload is carried on only for rejects (it becomes their ``raw_data``), so the
-    de-duplicating shuffle does not move the payload of valid messages. Copies are identical
+    The payload is carried on only for rejects (it becomes their ``raw_data``) and for messages whose
+    time is broken, so the de-duplicating shuffle does not move the payload of the others. Copies are identical
     rows, so a plain ``distinct`` over the projection drops them with a hash aggregation.
     """
-    timed = normalize_timestamps(validate_events(decode_events(messages)))
-    keep_payload = F.when(~F.col("is_valid"), F.col("value")).alias("value")
+    timed = normalize_timestamps(validate_events(decode_events(messages), countries))
+    keep_payload = F.when(~F.col("is_valid") | F.col("ts_broken"), F.col("value")).alias("value")
     narrow = timed.select(
         *MESSAGE_KEY,
         "record_ts",
@@ -62,6 +67,11 @@ def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return narrow.distinct() if dedupe else narrow
 
 
+def set_aside_path(events_path: str) -> str:
+    """Where valid messages with a broken time are kept, beside the events table."""
+    return f"{events_path.rstrip('/')}_set_aside"
+
+
 def _write(df: DataFrame, path: str, batch_id: int | None) -> None:
     if batch_id is None:
         df.write.mode("errorifexists").parquet(path)
@@ -78,15 +88,18 @@ def ingest_messages(
     dedupe: bool = True,
     valid_topic_path: str | None = None,
     dead_letter_topic_path: str | None = None,
+    countries: Iterable[str] = SERVED_COUNTRIES,
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
 
+    Valid messages whose time cannot be read go to ``<events_path>_set_aside`` with their payload.
+
     Without ``batch_id`` the tables are written to new folders (an existing folder is an error,
     never overwritten), and a rerun on the same input into fresh folders gives the same tables;
     with it, only that batch's partition is replaced (the streaming sink). The topic paths, when
     given, also receive the valid events and the dead letters as messages.
     """
-    routed = route_messages(messages, dedupe).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_messages(messages, dedupe, countries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         obs = Observation("ingest")
         observed = routed.observe(
@@ -99,6 +112,8 @@ def ingest_messages(
         _write(event_table_rows(observed.where(F.col("is_valid"))), events_path, batch_id)
         dead = dead_letter_records(routed.where(~F.col("is_valid")), clock=clock)
         _write(dead, dead_letters_path, batch_id)
+        aside = routed.where(F.col("is_valid") & F.col("ts_broken"))
+        _write(aside.select(*MESSAGE_KEY, "record_ts", "value"), set_aside_path(events_path), batch_id)
         if valid_topic_path:
             _write(valid_event_messages(routed.where(F.col("is_valid"))), valid_topic_path, batch_id)
         if dead_letter_topic_path:
@@ -125,6 +140,7 @@ def start_ingest_stream(
     keys_path: str | None = None,
     valid_topic_path: str | None = None,
     dead_letter_topic_path: str | None = None,
+    countries: Iterable[str] = SERVED_COUNTRIES,
 ):
     """The continuously running processor.
 
@@ -152,6 +168,7 @@ def start_ingest_stream(
                 dedupe=False,
                 valid_topic_path=valid_topic_path,
                 dead_letter_topic_path=dead_letter_topic_path,
+                countries=countries,
             )
             record_keys(new, keys_path, batch_id)
         finally:

@@ -3,7 +3,7 @@
 A message is ``(src_partition, src_offset)``. The store keeps each key once, under
 ``src_partition=P/block=B/batch_id=N`` where ``B`` is the offset divided by ``block_size``. A
 micro-batch collapses its own copies, then anti-joins against the keys of only the blocks it
-touches (a semi-join on the partition columns, so the other blocks are never read), and records
+touches (a filter with their literal values, so the other blocks are never read), and records
 its new keys in its own ``batch_id`` partition. A retried batch leaves out its own earlier keys,
 so it finds the same new messages again. Unlike a watermark, this never drops a message for
 arriving late, and a block holds at most ``block_size`` keys, so each check stays bounded.
@@ -41,8 +41,11 @@ def unseen_messages(
     rows = batch.distinct().withColumn("_block", F.floor(F.col("src_offset") / F.lit(block_size)).cast("bigint"))
     if not path_exists(spark, keys_path):
         return rows.drop("_block")
-    touched = rows.select("src_partition", F.col("_block").alias("block")).distinct()
-    stored = spark.read.schema(_KEYS).parquet(keys_path).join(touched, ["src_partition", "block"], "left_semi")
+    touched = rows.groupBy("src_partition").agg(F.collect_set("_block").alias("blocks")).collect()
+    here = F.lit(False)
+    for row in touched:  # one value per million offsets
+        here = here | ((F.col("src_partition") == row["src_partition"]) & F.col("block").isin(row["blocks"]))
+    stored = spark.read.schema(_KEYS).parquet(keys_path).where(here)
     earlier = stored.where(F.col("batch_id") != F.lit(int(batch_id))).select(*MESSAGE_KEY)
     return rows.join(earlier, MESSAGE_KEY, "left_anti").drop("_block")
 
@@ -56,7 +59,8 @@ def record_keys(new_messages: DataFrame, keys_path: str, batch_id: int, block_si
         F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
     )
     (
-        keys.write.mode("overwrite")
+        keys.repartition("src_partition", "block")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("src_partition", "block", "batch_id")
         .parquet(keys_path)

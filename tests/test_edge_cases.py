@@ -42,6 +42,11 @@ PAYLOADS = [
     ('{"user_id":99999999999999999999,"country":"US"}', "malformed_json"),
     ('{"user_id":9223372036854775808,"country":"US"}', "malformed_json"),
     ('{"user_id":1,', "malformed_json"),
+    ('{"user_id":1,"country":"US"}{"user_id":2,"country":"US"}', "malformed_json"),
+    ('{"user_id":1,"country":"US"},{"user_id":2,"country":"US"}', "malformed_json"),
+    ('{"user_id":1,"country":"US"} junk }', "malformed_json"),
+    ('{"user_id":0.9999999999999999999,"country":"US"}', "zero_user_id"),
+    ('{"user_id":1.5e1,"country":"US"}', None),
     ("{'user_id':1,'country':'US'}", "malformed_json"),
     ('[{"user_id":1,"country":"US"}]', "malformed_json"),
     ("null", "malformed_json"),
@@ -127,6 +132,24 @@ def test_payload_times(spark, ts, expected):
         assert not row.ts_broken and row.event_ts == expected
 
 
+def test_time_with_line_end_is_broken(spark):
+    for text in ("1741000000\\n", "2025-03-03T10:00:00\\n", "2025-03-03 10:00:00\\n"):
+        payload = '{"user_id":1,"timestamp":"' + text + '"}'
+        assert normalize_timestamps(decode_events(envelopes(spark, [payload]))).collect()[0].ts_broken
+
+
+def test_topic_messages_must_be_one_object(spark):
+    from clickpulse.operators.dead_letters import decode_dead_letter_messages
+    from clickpulse.operators.rates import decode_rate_messages
+
+    rate = '{"country":"US","window_start":"2025-03-03T10:00:00","window_end":"2025-03-03T10:05:00","average_events":1.0}'
+    dead = '{"error_message":"x","raw_data":"{}","timestamp":"2025-03-03T10:00:00"}'
+    for decode, message in ((decode_rate_messages, rate), (decode_dead_letter_messages, dead)):
+        values = [message, message + message, f"{message},{message}", message + " junk }", None]
+        rows = decode(envelopes(spark, values)).orderBy("src_offset").collect()
+        assert [r.loaded for r in rows] == [True, False, False, False, False]
+
+
 def test_window_edges(spark):
     times = [T0, T0 + dt.timedelta(minutes=4, seconds=59, microseconds=999000), T0 + dt.timedelta(minutes=5)]
     df = spark.createDataFrame([(t, "US") for t in times], "record_ts timestamp, country string")

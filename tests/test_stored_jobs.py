@@ -81,7 +81,15 @@ def test_sql_datasets_are_created_once(spark, data_root):
     assert first["daily_active_users_final"] == con.sql("SELECT count(*) FROM dau_blocks").fetchall()[0][0]
     assert first["country_event_averages_raw"] == len(con.sql(rates.LOAD_RATES_TABLE_SQL).fetchall())
     assert first["dlq_table"] == len(con.sql(dead_letters.LOAD_DEAD_LETTER_TABLE_SQL).fetchall())
-    assert spark.sql("SELECT count(*) FROM clickstream.events WHERE country = 'US'").collect()[0][0] > 0
+    assert spark.sql("SELECT count(*) FROM events WHERE country = 'US'").collect()[0][0] > 0
+
+
+def test_each_data_folder_has_its_own_datasets(spark, data_root):
+    from clickpulse.plans.tables import register_datasets
+
+    for scale in ("sf0.001", "odd", "sf0.001"):
+        got = {r.dataset: r.row_count for r in register_datasets(spark, f"{data_root}/{scale}").collect()}
+        assert got["events"] == duck(f"{data_root}/{scale}").sql("SELECT count(*) FROM web_events").fetchall()[0][0]
 
 
 def test_daily_top_pages_with_few_buckets(spark, data_root):

@@ -12,7 +12,7 @@ from clickpulse.operators.decode import decode_events
 from clickpulse.schemas import ENVELOPE, EVENTS_TABLE
 from clickpulse.sources.topics import distinct_messages, read_topic_dump, read_topic_stream
 from clickpulse.streaming import dau, merge, rates, rollups
-from clickpulse.streaming.ingest import ingest_topic_dump, start_ingest_stream
+from clickpulse.streaming.ingest import ingest_topic_dump, set_aside_path, start_ingest_stream
 from clickpulse.streaming.sinks import read_batch_table, write_batch_partition
 from clickpulse.plans.streams import _INGESTED
 
@@ -252,3 +252,36 @@ def test_late_messages_are_kept_and_late_copies_dropped(spark, tmp_path):
     offsets = sorted(r.src_offset for r in read_batch_table(spark, f"{out}/events", _INGESTED).collect())
     # Message 6 arrives ten days behind the newest broker time and is kept; the copies of 5 and 6 are not.
     assert offsets == [5, 6, 900]
+
+
+def test_message_behind_the_watermark_counts_while_its_window_is_open(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    ahead = start + dt.timedelta(minutes=1435 + 3)  # moves the watermark to minute 3 of the first window
+    batches = [[_msg(0, start)], [_msg(1, ahead)], [_msg(2, start + dt.timedelta(minutes=1)), _msg(0, start)], [_msg(3, ahead)]]
+    src = str(tmp_path / "raw")
+    write_files(spark, src, batches, ENVELOPE)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    rates.start_rate_stream(spark, stream, str(tmp_path / "log"), str(tmp_path / "ck"))
+    final = rates.final_rates(rates.read_rate_log(spark, str(tmp_path / "log")))
+    assert [r.average_events for r in final.where(F.col("window_start") == F.lit(start)).collect()] == [0.4]
+
+
+def test_replayed_dead_letters_reach_the_events_table_once(spark, tmp_path):
+    when = dt.datetime(2025, 3, 3, 10)
+    gb = '{"user_id": 5, "country": "GB", "timestamp": 1741000000}'
+    aside = '{"user_id": 6, "country": "US", "timestamp": "soon"}'
+    good = gb.replace("GB", "US")
+    src, out = str(tmp_path / "raw"), str(tmp_path / "out")
+
+    def ingest(countries):
+        stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+        start_ingest_stream(spark, stream, f"{out}/events", f"{out}/dlq", f"{out}/ck", countries=countries)
+        return sorted((r.src_partition, r.src_offset) for r in read_batch_table(spark, f"{out}/events", _INGESTED).collect())
+
+    write_files(spark, src, [[(None, good, when, 0, 1), (None, gb, when, 0, 2), (None, aside, when, 0, 3)]], ENVELOPE)
+    assert ingest(["US"]) == [(0, 1)]
+    kept = spark.read.parquet(set_aside_path(f"{out}/events")).collect()
+    assert [(r.src_offset, r.value) for r in kept] == [(3, aside)]
+    # A dead letter of partition 0 is replayed under partition -1, here twice.
+    write_files(spark, src, [[(None, gb, when, -1, 2)], [(None, gb, when, -1, 2)]], ENVELOPE, start=1)
+    assert ingest(["US", "GB"]) == [(-1, 2), (0, 1)]
