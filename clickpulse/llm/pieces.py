@@ -38,7 +38,7 @@ class PieceModel:
         size = self.library.get_piece_size()
         self.ids = {self.library.id_to_piece(i): i for i in range(size) if not any(kind(i) for kind in special)}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.tails = {piece[k:] for piece in self.ids for k in range(len(piece))}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.surface = [self.library.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
         for i in range(size):
@@ -47,6 +47,8 @@ class PieceModel:
         for b, i in enumerate(self.bytes):
             self.surface[i] = bytes([b])
         self.grown: dict[str, tuple[list, list] | None] = {}
+        self.joins: dict[str, dict[str, bool]] = {}  # answers of ``follows``, by right and left piece
+        self.n_joins = 0
         self.known: dict[str, bytes] = {}
         self.known_words = known_words
 
@@ -103,7 +105,10 @@ class PieceModel:
 
     def learn(self, words: list[str]) -> None:
         """Encode sorted distinct marked words in one walk over their trie."""
-        ids = self.ids
+        if self.n_joins > self.known_words:
+            self.joins.clear()
+            self.n_joins = 0
+        ids, tails, joins = self.ids, self.tails, self.joins
         before, starts = "", [0]  # starts[n]: where the last piece of the first n characters begins
         for word in words:
             if word.startswith(MARK * 2):  # runs of spaces have pieces of equal score: left to the library
@@ -112,9 +117,21 @@ class PieceModel:
             shared = len(os.path.commonprefix((before, word)))
             del starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in ids or end - start == 1) and self.follows(word[starts[start] : start], piece):
+                found, start = [end - 1], end - 2
+                while start >= 0 and (piece := word[start:end]) in tails:
+                    if piece in ids:
+                        found.append(start)
+                    start -= 1
+                for start in reversed(found):
+                    left, piece = word[starts[start] : start], word[start:end]
+                    known = joins.get(piece)
+                    if known is None:
+                        known = joins[piece] = {}
+                    holds = known.get(left)
+                    if holds is None:
+                        holds = known[left] = self.follows(left, piece)
+                        self.n_joins += 1
+                    if holds:
                         starts.append(start)
                         break
             self.known[word] = self.packed(word, starts)
@@ -128,9 +145,9 @@ class PieceModel:
         self.learn(sorted(set().union(*split).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts before it."""
-        text = b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
@@ -174,7 +191,9 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "token_ids",
 
     def run(lists: pa.Array) -> pa.Array:
         model = _model(model_file)
-        return pa.array([model.decode(np.array(ids.as_py() or [], np.int64)) for ids in lists], pa.string())
+        filled = lists.fill_null([])
+        ids, bounds = filled.values.to_numpy().tolist(), filled.offsets.to_numpy().tolist()
+        return pa.array([model.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return _mapped(docs, ids_col, out, "string", run)
 
