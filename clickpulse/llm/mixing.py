@@ -72,7 +72,7 @@ def mix_sources(
     share: float = 1.5,
     most_epochs: float = 2.0,
     seed: int = 17,
-    chunk_documents: int = 50_000,
+    chunk_documents: int = 4_000,
 ) -> DataFrame:
     """Per document: id, ``source``, ``size`` in words, ``source_size``, ``target`` and ``repeats``.
 

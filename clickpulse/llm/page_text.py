@@ -37,6 +37,8 @@ _ASIDE_WORDS = set(
     " subscribe share sharing social related recommended recommendations comment comments disqus widget pagination".split()
 )
 
+_MOST_HOSTS = 100_000
+
 
 def _region(name: str, marks: dict[str, set[str]]) -> int:
     """2 for an element that marks the article, 1 for one that marks the page's main part, else 0."""
@@ -163,7 +165,7 @@ def extract_text(
     url_col: str = "url",
     html_col: str = "html",
     least_words: int = 8,
-    host_pages: int = 1000,
+    host_pages: int = 500,
 ) -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
@@ -192,8 +194,13 @@ def extract_text(
 
     host = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), "^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    sizes = own.groupBy("host").agg((F.floor(F.count("*") / host_pages) + 1).alias("parts")).withColumnRenamed("host", "of")
-    dealt = own.join(sizes, F.col("host") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("id", "url"), "parts"))
+    # Only hosts too large for one group are listed, at most _MOST_HOSTS of them, so the list can be broadcast.
+    least = max(host_pages, own.count() // _MOST_HOSTS)
+    sizes = own.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("pages")).where(F.col("pages") > least)
+    parts = F.coalesce(F.ceil(F.col("pages") / least), F.lit(1))
+    dealt = own.join(F.broadcast(sizes), F.col("host") == F.col("of"), "left").withColumn(
+        "part", F.pmod(F.xxhash64("id", "url"), parts)
+    )
     kind = own.schema["id"].dataType.simpleString()
     blocks = dealt.select("id", "url", "html", "host", "part").mapInArrow(
         parsed, f"id {kind}, url string, host string, part long, text string, other string, marked boolean"

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,7 +102,7 @@ class PieceModel:
             found = self.ids.get(piece)
             out += [found] if found is not None else [self.bytes[b] for b in reversed(piece.encode())]
             end = starts[end]
-        return np.array(out[::-1], np.int32).tobytes()
+        return array("i", reversed(out)).tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Encode sorted distinct marked words in one walk over their trie."""

@@ -105,22 +105,26 @@ def trusted_sample(labels: DataFrame, id_col: str = "doc_id", most: int = 20_000
     return good.distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most)
 
 
-def bin_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, bins: int) -> list[float]:
+def bin_weights(
+    docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, bins: int, prior: float
+) -> list[float]:
     """Per bin, the log ratio of its share in trusted documents to its share in all documents.
 
-    Every document counts towards the corpus. One is added to each bin, so no share is zero; without
-    trusted documents all weights are zero.
+    Every document counts towards the corpus. Each bin starts with ``prior`` n-grams that are spread over
+    trusted and other documents as all n-grams are, so that a word too rare to tell weighs little in a
+    corpus of any size. Without trusted documents all weights are zero.
     """
     words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("_words"))
     hashes = words.select("id", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     marked = hashes.join(F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left")
     grams = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(gram_bins(bins)).alias("bin"))
-    target, corpus = [1] * bins, [1] * bins
+    target, corpus = [0] * bins, [0] * bins
     for row in grams.groupBy("bin").agg(F.sum("good").alias("good"), F.count("*").alias("n")).collect():
-        target[row["bin"]] += row["good"]
-        corpus[row["bin"]] += row["n"]
-    shift = math.log(sum(corpus) / sum(target))
-    return [math.log(t / c) + shift for t, c in zip(target, corpus)] if sum(target) > bins else [0.0] * bins
+        target[row["bin"]], corpus[row["bin"]] = row["good"], row["n"]
+    if not sum(target):
+        return [0.0] * bins
+    share = sum(target) / sum(corpus)
+    return [math.log((t / share + prior) / (c + prior)) for t, c in zip(target, corpus)]
 
 
 def judge_quality(
@@ -129,8 +133,9 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     bins: int = 65_536,
-    threshold: float = -0.14,
+    threshold: float = -0.18,
     trusted_documents: int = 20_000,
+    prior: float = 30.0,
 ) -> DataFrame:
     """``docs`` with its text statistics, ``base_failed``, ``score`` and ``kept``.
 
@@ -140,7 +145,7 @@ def judge_quality(
     bounds how many labelled documents stand for the target. The added columns replace columns of the
     same names. Repeated rows are judged alike.
     """
-    weights = bin_weights(docs, trusted_sample(labels, id_col, trusted_documents), id_col, text_col, bins)
+    weights = bin_weights(docs, trusted_sample(labels, id_col, trusted_documents), id_col, text_col, bins, prior)
     table = F.from_json(F.lit("[" + ",".join(f"{w:.6f}" for w in weights) + "]"), "array<double>")
     counted = text_statistics(docs, text_col)
     total = F.aggregate(gram_bins(bins), F.lit(0.0), lambda sum_, b: sum_ + F.get(table, b.cast("int")))

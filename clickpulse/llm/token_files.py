@@ -43,10 +43,10 @@ def _encoder(path: str, known_words: int):
         if len(known) > known_words:
             known.clear()
         plain = [w for w in words if mark is not None and b"<|" not in w]
-        for start in range(0, len(plain), 500):
-            block = plain[start : start + 500]
-            text = _SEPARATOR.join(word.decode() for word in block)
-            ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        blocks = [plain[start : start + 100] for start in range(0, len(plain), 100)]
+        texts = [_SEPARATOR.join(word.decode() for word in block) for block in blocks]
+        for block, coded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(coded.ids, np.uint32)
             parts = np.split(ids, np.flatnonzero(ids == mark))
             known.update((w, (p[1:] if i else p).tobytes()) for i, (w, p) in enumerate(zip(block, parts, strict=True)))
         for word in set(words).difference(plain):
