@@ -124,3 +124,16 @@ def rate_update_anomalies(rate_log: DataFrame) -> DataFrame:
         F.max("average_events").alias("final_average_events"),
     )
     return out.where((F.col("repeats") > 0) | (F.col("regressions") > 0))
+
+
+def reconcile_rates(raw_rates: DataFrame, updates: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Rates counted from the raw topic beside those published, per country and window.
+
+    Each source partition of the rate topic runs its own count of a window, so the greatest update of every
+    partition is taken and these are added. Copies of a message change no maximum and need no removal.
+    """
+    parts = updates.groupBy(*RATE_KEY, "src_partition").agg(F.max("average_events").alias("rate"))
+    topic = parts.groupBy(*RATE_KEY).agg(F.sum("rate").alias("topic_rate"))
+    both = raw_rates.select(*RATE_KEY, F.col("average_events").alias("raw_rate")).join(topic, RATE_KEY, "full")
+    near = F.coalesce(F.abs(F.col("raw_rate") - F.col("topic_rate")) < tolerance, F.lit(False))
+    return both.select(*RATE_KEY, "raw_rate", "topic_rate", near.alias("matches"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import metrics, reports
+from clickpulse.operators import metrics, reports, users
 from clickpulse.session import prepare_session
 from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path
 
@@ -188,3 +188,42 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 5
 """
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits: stored events split where the user was inactive for more than 30 minutes."""
+    return users.user_sessions(stored_events(spark, data_dir))
+
+
+USER_SESSIONS_SQL = """
+WITH e AS (
+  SELECT user_id, page_url, timezone('UTC', "timestamp") AS ts FROM web_events
+  WHERE timezone('UTC', "timestamp") <> TIMESTAMP '1970-01-01 00:00:00'
+),
+g AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, true) AS starts FROM e
+),
+s AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, count(DISTINCT page_url) AS pages
+FROM s GROUP BY user_id, visit
+"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day."""
+    return users.user_retention(stored_events(spark, data_dir))
+
+
+USER_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM web_events
+  WHERE timezone('UTC', "timestamp") <> TIMESTAMP '1970-01-01 00:00:00'
+),
+c AS (SELECT user_id, min(day) AS cohort_date FROM a GROUP BY 1),
+n AS (SELECT cohort_date, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_later, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users
+FROM a JOIN c USING (user_id) JOIN n USING (cohort_date) GROUP BY 1, 2
+"""

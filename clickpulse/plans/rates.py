@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import rates, reports
+from clickpulse.plans.raw import COUNTRY_EVENT_RATES_SQL, country_event_rates
 from clickpulse.session import prepare_session
 from clickpulse.sources.tables import table_path
 from clickpulse.sources.topics import distinct_messages, read_topic_dump
 
 RATE_TOPIC = "rate_messages"
+# What the processor published while it read the raw topic.
+EMITTED_RATE_TOPIC = "emitted_rate_messages"
 
 
 def rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,13 @@ def country_rolling_mean_shared_axis(spark: SparkSession, data_dir: str) -> Data
     return reports.country_rolling_mean_shared_axis(country_rate_series(spark, data_dir))
 
 
+def rate_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and window, the final rate on the processor's rate topic beside the rate its raw topic gives."""
+    emitted = read_topic_dump(spark, table_path(data_dir, EMITTED_RATE_TOPIC))
+    updates = rates.decode_rate_messages(emitted).where(F.col("loaded"))
+    return rates.reconcile_rates(country_event_rates(spark, data_dir), updates)
+
+
 # DuckDB reference for loading the rate topic: one row per loaded message (CTE ``rl``).
 RATE_LOG_SQL = """
 WITH msgs AS (
@@ -161,3 +171,13 @@ g AS (
 )
 SELECT * FROM g WHERE repeats > 0 OR regressions > 0
 """
+
+RATE_TOPIC_RECONCILIATION_SQL = f"""
+WITH raw AS ({COUNTRY_EVENT_RATES_SQL}),
+log AS ({RATE_LOG_SQL.replace("FROM rate_messages", "FROM emitted_rate_messages")} SELECT * FROM rl),
+parts AS (SELECT country, window_start, src_partition, max(average_events) AS rate FROM log GROUP BY 1, 2, 3),
+topic AS (SELECT country, window_start, sum(rate) AS topic_rate FROM parts GROUP BY 1, 2)
+SELECT country, window_start, average_events AS raw_rate, topic_rate,
+       coalesce(abs(average_events - topic_rate) < 0.1, false) AS matches
+FROM raw FULL JOIN topic USING (country, window_start)
+"""

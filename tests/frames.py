@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_messages", "web_events", "rate_messages", "dead_letter_messages", "dau_blocks")
+TABLES = ("raw_messages", "web_events", "rate_messages", "dead_letter_messages", "dau_blocks", "emitted_rate_messages")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
