@@ -19,7 +19,6 @@ EVENT_FIELDS = ("event_type", "user_id", "page_url", "button_id", "timestamp", "
 REJECT_CODES = ("malformed_json", "missing_user_id", "negative_user_id", "zero_user_id", "invalid_country")
 
 # Dead-letter message texts. A zero user id is reported as an invalid country.
-REJECT_PREFIX = "Invalid event: "
 REJECT_MESSAGES = {
     "malformed_json": "Invalid event: malformed json",
     "missing_user_id": "Invalid event: missing user_id",

@@ -170,8 +170,12 @@ def page_variants(events: DataFrame) -> DataFrame:
     return out.where(F.col("variants") >= 2)
 
 
-def heavy_users(events: DataFrame, min_share: float = 0.01, time_col: str = "timestamp") -> DataFrame:
-    """Per UTC day, users who sent at least ``min_share`` of that day's events.
+def heavy_users(
+    events: DataFrame, min_share: float = 0.01, times_mean: float = 3.0, time_col: str = "timestamp"
+) -> DataFrame:
+    """Per UTC day, users who sent at least ``min_share`` of that day's events and ``times_mean`` its mean per user.
+
+    The second condition keeps ordinary users out on days with few events.
 
     Both sides are aggregates before they meet: user-day counts (partial counts collapse a very
     active user inside each task) and one total per day. The day totals hold one row per day of
@@ -179,7 +183,7 @@ def heavy_users(events: DataFrame, min_share: float = 0.01, time_col: str = "tim
     """
     day = utc_date(time_col).alias("event_date")
     per_user = events.groupBy(day, "user_id").agg(F.count(F.lit(1)).alias("events"))
-    per_day = events.groupBy(utc_date(time_col).alias("event_date")).agg(F.count(F.lit(1)).alias("day_events"))
+    per_day = per_user.groupBy("event_date").agg(F.sum("events").alias("day_events"), F.avg("events").alias("mean"))
     joined = per_user.join(F.broadcast(per_day), "event_date")
     share = F.col("events") / F.col("day_events")
-    return joined.where(share >= F.lit(min_share)).select("event_date", "user_id", "events", share.alias("share"))
+    return joined.where((share >= F.lit(min_share)) & (F.col("events") >= F.lit(times_mean) * F.col("mean"))).select("event_date", "user_id", "events", share.alias("share"))

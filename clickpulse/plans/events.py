@@ -158,16 +158,16 @@ HEAVY_USER_SHARE = 0.01
 
 
 def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who sent at least 1% of a day's stored events, such as automated clients."""
+    """Users who sent at least 1% of a day's stored events and three times its mean, such as automated clients."""
     return metrics.heavy_users(stored_events(spark, data_dir), HEAVY_USER_SHARE)
 
 
 HEAVY_USER_REPORT_SQL = """
 WITH e AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, user_id FROM web_events),
 u AS (SELECT event_date, user_id, count(*) AS events FROM e GROUP BY 1, 2),
-d AS (SELECT event_date, count(*) AS day_events FROM e GROUP BY 1)
+d AS (SELECT event_date, sum(events) AS day_events, avg(events) AS mean FROM u GROUP BY 1)
 SELECT u.event_date, user_id, events, events / day_events AS share
-FROM u JOIN d USING (event_date) WHERE events / day_events >= 0.01
+FROM u JOIN d USING (event_date) WHERE events / day_events >= 0.01 AND events >= 3 * mean
 """
 
 

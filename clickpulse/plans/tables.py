@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from clickpulse.plans.raw import country_event_rates
 from clickpulse.plans.rates import RATE_TOPIC, rate_log
 from clickpulse.schemas import DAU
 from clickpulse.schemas import EVENTS_TABLE as EVENTS_SCHEMA
-from clickpulse.session import new_run_dir, prepare_session
+from clickpulse.session import new_run_dir, prepare_session, scratch_root
 from clickpulse.sources.files import current_version, version_path
 from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path, write_day_sorted, write_lookup_copy
 from clickpulse.sources.topics import distinct_messages, read_topic_dump
@@ -245,6 +246,23 @@ def read_compacted(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def current_copy(spark: SparkSession, source_path: str, kind: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Path of the ``kind`` copy of a table, written by ``write`` unless one of these very files exists.
+
+    The copy's folder is named for the source's files, their sizes and their times, so a changed table
+    gets a new copy.
+    """
+    files = spark.read.parquet(source_path).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    row = files.agg(F.count("*").alias("n"), F.hex(F.bit_xor(F.xxhash64(*files.columns))).alias("digest")).first()
+    root = f"{scratch_root(spark)}/{kind}-{row['n']}-{row['digest']}"
+    if current_version(spark, root) is None:
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        write(read_events_table(spark, source_path), version_path(root, version))
+    return root
+
+
 def compact_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the events table into a day-partitioned, time-sorted copy; returns it read back."""
     prepare_session(spark)
@@ -288,8 +306,7 @@ RANGE_END = dt.datetime(2025, 3, 17)
 def time_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """German events of 10-16 March 2025 read from the compacted copy, touching only those days."""
     prepare_session(spark)
-    root = new_run_dir(spark, "events-compacted")
-    compact_table(spark, table_path(data_dir, EVENTS_TABLE), root)
+    root = current_copy(spark, table_path(data_dir, EVENTS_TABLE), "events-by-day", write_day_sorted)
     return events_in_range(read_compacted(spark, root), RANGE_COUNTRY, RANGE_START, RANGE_END)
 
 
@@ -308,9 +325,8 @@ LOOKUP_PAGE_URL = "/page/1"
 def skipping_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with one event type and page, answered from a copy laid out for such lookups."""
     prepare_session(spark)
-    run = new_run_dir(spark, "events-lookup")
-    write_lookup_copy(stored_events(spark, data_dir), f"{run}/events")
-    copy = read_events_table(spark, f"{run}/events")
+    root = current_copy(spark, table_path(data_dir, EVENTS_TABLE), "events-by-page", write_lookup_copy)
+    copy = read_events_table(spark, current_version(spark, root))
     return copy.where((F.col("event_type") == LOOKUP_EVENT_TYPE) & (F.col("page_url") == LOOKUP_PAGE_URL))
 
 

@@ -11,7 +11,6 @@ from clickpulse.sources.topics import (
     read_topic_dump,
     read_topic_stream,
     write_kafka_messages,
-    write_topic_messages,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "read_topic_stream",
     "table_path",
     "write_kafka_messages",
-    "write_topic_messages",
 ]

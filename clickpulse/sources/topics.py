@@ -71,14 +71,6 @@ def distinct_messages(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.select(*MESSAGE_KEY, *cols).distinct()
 
 
-def write_topic_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``record_key, value`` messages to a folder of JSON-lines files, one message per line.
-
-    This is the file form of a topic; ``write_kafka_messages`` sends the same rows to Kafka.
-    """
-    messages.select("record_key", "value").write.mode(mode).json(path)
-
-
 def write_kafka_messages(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send ``record_key, value`` rows to a Kafka topic (at-least-once, as Spark's Kafka sink is)."""
     (

@@ -21,7 +21,7 @@ from clickpulse.operators.quality import dead_letter_records, event_table_rows,
 from clickpulse.schemas import ENVELOPE
 from clickpulse.sources.topics import MESSAGE_KEY, read_topic_dump, read_topic_stream
 from clickpulse.streaming.keys import record_keys, unseen_messages
-from clickpulse.streaming.sinks import run_stream, write_batch_partition
+from clickpulse.streaming.sinks import TopicWriter, publish_batch, run_stream, write_batch_partition
 
 
 @dataclass
@@ -79,6 +79,13 @@ def _write(df: DataFrame, path: str, batch_id: int | None) -> None:
         write_batch_partition(df, path, batch_id)
 
 
+def _publish(messages: DataFrame, topic: str | TopicWriter, batch_id: int | None) -> None:
+    if batch_id is None and not callable(topic):
+        messages.write.mode("errorifexists").parquet(topic)
+    else:
+        publish_batch(messages, topic, batch_id or 0)
+
+
 def ingest_messages(
     messages: DataFrame,
     events_path: str,
@@ -86,8 +93,8 @@ def ingest_messages(
     batch_id: int | None = None,
     clock: Column | None = None,
     dedupe: bool = True,
-    valid_topic_path: str | None = None,
-    dead_letter_topic_path: str | None = None,
+    valid_topic: str | TopicWriter | None = None,
+    dead_letter_topic: str | TopicWriter | None = None,
     countries: Iterable[str] = SERVED_COUNTRIES,
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
@@ -96,8 +103,8 @@ def ingest_messages(
 
     Without ``batch_id`` the tables are written to new folders (an existing folder is an error,
     never overwritten), and a rerun on the same input into fresh folders gives the same tables;
-    with it, only that batch's partition is replaced (the streaming sink). The topic paths, when
-    given, also receive the valid events and the dead letters as messages.
+    with it, only that batch's partition is replaced (the streaming sink). The topics, when
+    given, also receive the valid events and the dead letters as messages (see ``publish_batch``).
     """
     routed = route_messages(messages, dedupe, countries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -114,10 +121,10 @@ def ingest_messages(
         _write(dead, dead_letters_path, batch_id)
         aside = routed.where(F.col("is_valid") & F.col("ts_broken"))
         _write(aside.select(*MESSAGE_KEY, "record_ts", "value"), set_aside_path(events_path), batch_id)
-        if valid_topic_path:
-            _write(valid_event_messages(routed.where(F.col("is_valid"))), valid_topic_path, batch_id)
-        if dead_letter_topic_path:
-            _write(dead_letter_messages(routed.where(~F.col("is_valid")), clock), dead_letter_topic_path, batch_id)
+        if valid_topic:
+            _publish(valid_event_messages(routed.where(F.col("is_valid"))), valid_topic, batch_id)
+        if dead_letter_topic:
+            _publish(dead_letter_messages(routed.where(~F.col("is_valid")), clock), dead_letter_topic, batch_id)
         m = obs.get
         return IngestCounts(int(m["messages"]), int(m["loaded"]), int(m["rejected"]), int(m["set_aside"]))
     finally:
@@ -138,8 +145,8 @@ def start_ingest_stream(
     counts_path: str | None = None,
     trigger: dict | None = None,
     keys_path: str | None = None,
-    valid_topic_path: str | None = None,
-    dead_letter_topic_path: str | None = None,
+    valid_topic: str | TopicWriter | None = None,
+    dead_letter_topic: str | TopicWriter | None = None,
     countries: Iterable[str] = SERVED_COUNTRIES,
 ):
     """The continuously running processor.
@@ -149,8 +156,8 @@ def start_ingest_stream(
     it comes, by checking the store of seen message keys (``keys_path``, next to the checkpoint by
     default; see ``clickpulse.streaming.keys``). Each micro-batch then writes its own partition of
     both tables, so a retried batch or a restart leaves no lost or repeated rows. Per-batch counts
-    go to ``counts_path`` when given, and the valid-event and dead-letter topics (as message
-    folders) to the topic paths.
+    go to ``counts_path`` when given. ``valid_topic`` and ``dead_letter_topic`` are folders of messages,
+    or functions that publish them, for instance to Kafka.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
     keys_path = keys_path or f"{checkpoint.rstrip('/')}_keys"
@@ -166,8 +173,8 @@ def start_ingest_stream(
                 dead_letters_path,
                 batch_id=batch_id,
                 dedupe=False,
-                valid_topic_path=valid_topic_path,
-                dead_letter_topic_path=dead_letter_topic_path,
+                valid_topic=valid_topic,
+                dead_letter_topic=dead_letter_topic,
                 countries=countries,
             )
             record_keys(new, keys_path, batch_id)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clickpulse.operators.rates import decode_rate_messages, latest_country_rates
 from clickpulse.schemas import COUNTRY_RATE
 from clickpulse.sources.files import current_version, version_path
-from clickpulse.sources.topics import read_topic_stream
-from clickpulse.streaming.sinks import run_stream
+from clickpulse.sources.topics import distinct_messages, read_topic_stream
+from clickpulse.streaming.sinks import run_stream, write_batch_partition
 
 
 def _version_name(batch_id: int) -> str:
@@ -45,16 +45,21 @@ def start_rate_merge(
     table_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    counts_path: str | None = None,
 ):
     """Merge the rate topic into the current-rates table, one new version per micro-batch.
 
-    Broken messages are skipped (they never reach the merge); no de-duplication state is needed
+    Broken messages are skipped, and counted per batch in ``counts_path`` when given; no de-duplication state is needed
     because a repeated message cannot change a maximum.
     """
     stream = read_topic_stream(spark, source) if isinstance(source, str) else source
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        loaded = decode_rate_messages(batch).where(F.col("loaded"))
-        merge_rates(batch.sparkSession, latest_country_rates(loaded), table_root, batch_id)
+        decoded = decode_rate_messages(batch)
+        merge_rates(batch.sparkSession, latest_country_rates(decoded.where(F.col("loaded"))), table_root, batch_id)
+        if counts_path:
+            seen = distinct_messages(decoded, "loaded")
+            counts = seen.agg(F.count_if("loaded").alias("merged"), F.count_if(~F.col("loaded")).alias("skipped"))
+            write_batch_partition(counts, counts_path, batch_id)
 
     return run_stream(stream.writeStream.foreachBatch(process), checkpoint, trigger)

@@ -9,6 +9,8 @@ each output folder belongs to one checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -17,6 +19,8 @@ from clickpulse.sources.files import path_exists
 
 BATCH_COLUMN = "batch_id"
 
+TopicWriter = Callable[[DataFrame, int], None]
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the ``batch_id`` partition of the table at ``path``, replacing any earlier attempt."""
@@ -29,6 +33,17 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, extra_partiti
     )
 
 
+def publish_batch(messages: DataFrame, topic: str | TopicWriter, batch_id: int) -> None:
+    """Publish a batch's messages: to its partition of a folder, or with a function of ``(messages, batch_id)``.
+
+    A retried batch calls the function again, so a Kafka topic may receive a message twice.
+    """
+    if callable(topic):
+        topic(messages, batch_id)
+    else:
+        write_batch_partition(messages, topic, batch_id)
+
+
 def read_batch_table(spark: SparkSession, path: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
     """Read a table written batch by batch; empty (with ``schema``) when no batch wrote rows."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])

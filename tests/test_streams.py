@@ -227,7 +227,7 @@ def test_stream_publishes_topics(spark, data_root, tmp_path):
     stream = read_topic_stream(spark, src, max_files_per_trigger=1)
     start_ingest_stream(
         spark, stream, f"{out}/events", f"{out}/dlq", f"{out}/ck",
-        valid_topic_path=f"{out}/valid_topic", dead_letter_topic_path=f"{out}/dlq_topic",
+        valid_topic=f"{out}/valid_topic", dead_letter_topic=f"{out}/dlq_topic",
     )
     events = read_batch_table(spark, f"{out}/events", _INGESTED)
     valid_msgs = spark.read.parquet(f"{out}/valid_topic")
@@ -237,7 +237,7 @@ def test_stream_publishes_topics(spark, data_root, tmp_path):
     assert valid_msgs.count() >= events.count()
     sample = valid_msgs.first()
     assert set(json.loads(sample.value)) == {"event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type"}
-    rates.start_rate_stream(spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{out}/log", f"{out}/ck2", topic_path=f"{out}/rate_topic")
+    rates.start_rate_stream(spark, read_topic_stream(spark, src, max_files_per_trigger=1), f"{out}/log", f"{out}/ck2", topic=f"{out}/rate_topic")
     assert spark.read.parquet(f"{out}/rate_topic").count() == rates.read_rate_log(spark, f"{out}/log").count()
 
 
