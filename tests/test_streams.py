@@ -285,3 +285,37 @@ def test_replayed_dead_letters_reach_the_events_table_once(spark, tmp_path):
     # A dead letter of partition 0 is replayed under partition -1, here twice.
     write_files(spark, src, [[(None, gb, when, -1, 2)], [(None, gb, when, -1, 2)]], ENVELOPE, start=1)
     assert ingest(["US", "GB"]) == [(-1, 2), (0, 1)]
+
+
+def test_batch_that_failed_between_its_writes_is_repeated_whole(spark, data_root, tmp_path):
+    import pytest
+
+    src, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    write_files(spark, src, raw_batches(spark, data_root, parts=2), ENVELOPE)
+    published, fail = [], [True]
+
+    def publish(messages, batch_id):
+        """Stands for a broker that is down when the second batch has written its tables."""
+        if batch_id == 1 and fail.pop():
+            fail.append(False)
+            raise ConnectionError("broker is down")
+        published.append(messages.count())
+
+    def run():
+        stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+        start_ingest_stream(spark, stream, f"{out}/events", f"{out}/dlq", f"{out}/ck", valid_topic=publish)
+
+    with pytest.raises(Exception, match="broker is down"):
+        run()
+    run()
+    ingest_topic_dump(spark, f"{data_root}/sf0.001/raw_messages.parquet", f"{out}/b_events", f"{out}/b_dlq")
+    assert rows_of(read_batch_table(spark, f"{out}/events", _INGESTED)) == rows_of(spark.read.parquet(f"{out}/b_events"))
+    assert spark.read.parquet(f"{out}/dlq").count() == spark.read.parquet(f"{out}/b_dlq").count()
+    assert sum(published) >= spark.read.parquet(f"{out}/b_events").count()
+
+
+def test_ten_events_in_a_window_make_a_rate_of_two(spark, tmp_path):
+    src = str(tmp_path / "raw")
+    write_files(spark, src, [[_msg(i, T0 + dt.timedelta(seconds=20 * i)) for i in range(10)]], ENVELOPE)
+    rates.start_rate_stream(spark, src, str(tmp_path / "log"), str(tmp_path / "ck"))
+    assert [r.average_events for r in rates.read_rate_log(spark, str(tmp_path / "log")).collect()] == [2.0]

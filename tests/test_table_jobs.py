@@ -147,3 +147,18 @@ def test_recompaction_switches_to_the_new_version(spark, data_root, tmp_path):
     assert current.count() == spark.read.parquet(source).count()
     # The first version is left in place for readers that already hold it.
     assert spark.read.parquet(first).count() == current.count()
+
+
+def test_laid_out_copy_is_reused_until_the_table_changes(spark, data_root, tmp_path):
+    from clickpulse.sources.files import committed_versions
+    from clickpulse.sources.tables import write_day_sorted
+
+    source = str(tmp_path / "events")
+    rows = spark.read.parquet(f"{data_root}/sf0.001/web_events.parquet").limit(50)
+    rows.write.parquet(source)
+    first = tables.current_copy(spark, source, "copy-test", write_day_sorted)
+    assert tables.current_copy(spark, source, "copy-test", write_day_sorted) == first
+    assert len(committed_versions(spark, first)) == 1
+    rows.write.mode("append").parquet(source)
+    second = tables.current_copy(spark, source, "copy-test", write_day_sorted)
+    assert second != first and tables.read_compacted(spark, second).count() == 100
