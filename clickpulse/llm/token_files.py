@@ -9,6 +9,7 @@ A second small table gives each file's first place in the stream.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from clickpulse.llm.storage import process_cache, read_table
 from clickpulse.session import new_run_dir
 
-_SEPARATOR = "<|endoftext|>"
+# Stands between words that are encoded together; every vocabulary has an id for this character.
+_SEPARATOR = "\0"
+# Words that are encoded alone: with white space beyond ASCII, the separator, or what may be a special token.
+_ODD = re.compile(r"<\||[^\S ]|\0")
 
 
 def _encoder(path: str, known_words: int):
@@ -31,34 +35,45 @@ def _encoder(path: str, known_words: int):
     cache = process_cache("token_words")
     if path not in cache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         cache.clear()
-        cache[path] = (Tokenizer.from_file(path), {})
-    tokenizer, known = cache[path]
-    mark = tokenizer.token_to_id(_SEPARATOR)
+        bare = Tokenizer.from_file(path)
+        bare.normalizer = normalizers.Sequence([])
+        cache[path] = (Tokenizer.from_file(path), bare, {})
+    tokenizer, bare, known = cache[path]
+    (mark,) = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
+    def learn_alone(word: bytes) -> None:
+        known[word] = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
 
     def learn(words: list[bytes]) -> None:
-        """Encode new words, many per call, told apart by a special token none of them holds."""
-        if len(known) > known_words:
-            known.clear()
-        plain = [w for w in words if mark is not None and b"<|" not in w]
-        blocks = [plain[start : start + 100] for start in range(0, len(plain), 100)]
-        texts = [_SEPARATOR.join(word.decode() for word in block) for block in blocks]
-        for block, coded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(coded.ids, np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == mark))
-            known.update((w, (p[1:] if i else p).tobytes()) for i, (w, p) in enumerate(zip(block, parts, strict=True)))
-        for word in set(words).difference(plain):
-            known[word] = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        """Encode new words, many per call. They are normalised first, since many then turn out to be known."""
+        text = b" ".join(words).decode()
+        if _ODD.search(text):
+            odd = {w for w in words if _ODD.search(w.decode())}
+            for word in odd:
+                learn_alone(word)
+            words = [w for w in words if w not in odd]
+            text = b" ".join(words).decode()
+        plain = (tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text).encode().split(b" ")
+        new = sorted({w for w in plain if not (w.isascii() and w in known)}) if words else []
+        blocks = [f" {_SEPARATOR} ".join(w.decode() for w in new[k : k + 100]) for k in range(0, len(new), 100)]
+        coded = bare.encode_batch_fast(blocks, add_special_tokens=False)
+        ids = np.array([i for block in coded for i in (*block.ids, mark)], np.uint32)
+        ends, packed = (4 * np.flatnonzero(ids == mark)).tolist(), ids.tobytes()
+        found = {w: packed[a:b] for w, a, b in zip(new, [0, *(end + 4 for end in ends)], ends, strict=False)}
+        known.update((w, found[n] if n in found else known[n]) for w, n in zip(words, plain))
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]  # at ASCII white space
-        new = set().union(*split).difference(known)
+        words = set().union(*split)
+        new = words.difference(known)
+        if len(known) + len(new) > known_words:
+            known.clear()
+            new = words
         if new:
             learn(sorted(new))
-            if any(w not in known for words in split for w in words):
-                learn(sorted(set().union(*split)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
