@@ -30,12 +30,23 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q ruby rt s samp small"
     " source span strike strong sub sup td th time tt u var wbr br".split()
 )
-# Words in class, id or role that mark parts which are not the article.
-_ASIDE_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion sidebar menu nav navbar navigation"
-    " breadcrumb breadcrumbs masthead footer cookie cookies consent gdpr notice notices banner popup modal newsletter"
-    " subscribe share sharing social related recommended recommendations comment comments disqus widget pagination".split()
+# Whole names in class, id or role that mark parts which are not the article. Names that merely hold such a
+# word, like has-sidebar, say nothing about the element itself.
+_ADVERT_NAMES = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion ad-slot ad-unit ad-container"
+    " ad-wrapper ad-banner banner-ad adsbygoogle google-ad share sharing share-buttons social-share sharedaddy".split()
 )
+_ASIDE_NAMES = _ADVERT_NAMES | set(
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead footer cookie cookies consent gdpr notice notices"
+    " banner popup modal newsletter subscribe social related recommended recommendations comment comments disqus widget"
+    " pagination complementary contentinfo left-sidebar right-sidebar sidebar-left sidebar-right widget-area main-menu"
+    " nav-menu nav-bar main-nav site-nav main-navigation site-navigation post-navigation site-header"
+    " site-footer page-footer cookie-banner cookie-notice cookie-consent cookie-bar consent-banner gdpr-banner"
+    " newsletter-signup newsletter-form social-links social-icons social-media related-posts related-articles"
+    " related-stories related-content comment-list comments-area comments-section comment-form disqus_thread".split()
+)
+# Parts of running text: their names often describe the words in them, as in highlighted code or anchors.
+_TEXT_PARTS = (_INLINE - {"td", "th"}) | {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _MOST_HOSTS = 100_000
 
@@ -47,10 +58,53 @@ def _region(name: str, marks: dict[str, set[str]]) -> int:
     return int(name == "main" or "main" in marks.get("role", ()))
 
 
+def _marks(attributes: str | None) -> dict[str, set[str]]:
+    """The names in an element's class, id, role and itemprop."""
+    return {k.lower(): set(v.strip("\"'").lower().split()) for k, v in _MARKS.findall(attributes)} if attributes else {}
+
+
+def _is_aside(name: str, marks: dict[str, set[str]]) -> bool:
+    """Whether an element's names say that it is not part of the article."""
+    if name in ("html", "body"):
+        return False
+    if name in _TEXT_PARTS:
+        return not _ADVERT_NAMES.isdisjoint(marks.get("class", ()))
+    return any(not _ASIDE_NAMES.isdisjoint(names) for names in marks.values())
+
+
 def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
-    """A page's text blocks, its other text, and whether its markup says where the article is."""
-    html = html or ""
-    blocks: list[tuple[int, str]] = []
+    """A page's text blocks, its other text, and whether its markup says where the article is.
+
+    An element that would be left out is kept if it holds the page's article: the only main part, or an
+    article longer than all text outside. Shorter ones are readers' comments or links to other pages.
+    """
+    html, kept = html or "", set()
+    blocks, holders = _read_blocks(html, kept)
+    while holders:
+        kept |= holders
+        inner, holders = _read_blocks(html, kept)
+        sizes: dict[int, int] = {}
+        for _, text, opened in inner:
+            sizes[opened] = sizes.get(opened, 0) + len(text)
+        top = max((r for r, _, _ in blocks), default=0)
+        outside = sum(len(t) for r, t, _ in blocks if r == top)
+        found = max((r for r, _, _ in inner), default=0)
+        longest = max((sizes[o] for r, _, o in inner if r == found), default=0)
+        if found > top and (found == 1 or longest > outside):
+            blocks = inner
+    top = max((r for r, _, _ in blocks), default=0)
+    main = [t for r, t, _ in blocks if r == top and r >= 0]
+    return main, [t for r, t, _ in blocks if r != top or r < 0], top > 0
+
+
+def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]], set[int]]:
+    """Text blocks with their region and where it opened, and left-out elements that hold a higher region.
+
+    Elements are named by the position after their start tag; those in ``kept`` are not left out.
+    """
+    blocks: list[tuple[int, str, int]] = []
+    holders: dict[int, int] = {}  # by position, the highest region inside a left-out element
+    holder = 0
     words: list[str] = []
     regions: dict[int, list] = {}  # by region, the element that opened it and how deep its name is nested
     dropped, depth, position = "", 0, 0
@@ -59,7 +113,8 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            blocks.append((-1 if dropped else max(regions, default=0), text))
+            region = max(regions, default=0)
+            blocks.append((-1, text, 0) if dropped else (region, text, regions[region][2] if region else 0))
 
     while True:
         tag = _TAG.search(html, position)
@@ -86,6 +141,9 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
             if name == dropped:
                 depth += -1 if closing else 1
             if depth > 0 and not cut:
+                inside = 0 if closing else _region(name, _marks(attributes))
+                if inside > max(regions, default=0):
+                    holders[holder] = max(inside, holders.get(holder, 0))
                 continue
             close_block()
             dropped, own = "", dropped
@@ -99,19 +157,19 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
                     del regions[region]
         if closing:
             continue
-        marks = {k.lower(): set(re.findall("[a-z0-9]+", v.lower())) for k, v in _MARKS.findall(attributes)} if attributes else {}
+        marks = _marks(attributes)
         region = _region(name, marks)
-        aside = name not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(set().union(*marks.values()))
-        if name in _DROPPED or aside or (name == "header" and not regions):
+        if position not in kept and (name in _DROPPED or _is_aside(name, marks) or (name == "header" and not regions)):
             close_block()
-            dropped, depth = name, 1
+            dropped, depth, holder = name, 1, position
+            if region > max(regions, default=0):
+                holders[holder] = region
         elif region and region not in regions:
             close_block()
-            regions[region] = [name, 1]
+            regions[region] = [name, 1, position]
     close_block()
-    top = max((r for r, _ in blocks), default=0)
-    main = [t for r, t in blocks if r == top and r >= 0]
-    return main, [t for r, t in blocks if r != top or r < 0], top > 0
+    top = max((r for r, _, _ in blocks), default=0)
+    return blocks, {at for at, region in holders.items() if region > top}
 
 
 def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int) -> np.ndarray:

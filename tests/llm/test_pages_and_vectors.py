@@ -16,6 +16,25 @@ def test_marked_article():
     assert page_text.page_blocks("1 < 2 <p>plain")[0] == ["1 < 2", "plain"]
 
 
+def test_only_whole_names_leave_an_element_out():
+    def main(html):
+        return page_text.page_blocks(html)[0]
+
+    assert main('<div class="has-sidebar no-comments"><article><p>story</article></div>') == ["story"]
+    assert main('<article><h2 id="social">Social</h2><p>a <span class="token comment"># b</span></article>') == ["Social", "a # b"]
+    assert main('<p>story<div class="left sidebar">side</div><div class="cookie-banner">ok?</div>') == ["story"]
+
+
+def test_an_element_around_the_article_stays():
+    def main(html):
+        return page_text.page_blocks(html)[0]
+
+    wrapped = '<div class="banner">top</div><form id="page"><div class="widget"><nav>menu</nav><article><p>the story</article></div></form>end'
+    assert main(wrapped) == ["the story"]
+    assert main('<form><main><p>story</main></form><p>a longer line at the end') == ["story"]
+    assert main('<p>a story without marks<div class="comments"><article>first</article><article>second</article></div>') == ["a story without marks"]
+
+
 def test_repeated_runs_match_brute_force():
     draw = np.random.default_rng(6)
     for least in (2, 3, 5):
