@@ -4,7 +4,8 @@ Markup decides first: menus, page headers, footers, sidebars, notices, adverts,
 and styles are left out, and where a page marks its article, the rest of the article is its text, however
 often other pages repeat it. Pages that mark no article are cleaned with the help of their host: the words
 of its pages that lie outside marked articles are joined to one stream, suffixes of the stream are sorted,
-and runs shared by different pages are boilerplate. What remains of a page is its text.
+and runs shared by different pages are boilerplate. Pages with the same text count as one page, so an
+article at several addresses stays whole. What remains of a page is its text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,9 +174,11 @@ def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]],
     return blocks, {at for at, region in holders.items() if region > top}
 
 
-def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int) -> np.ndarray:
+def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int, same: np.ndarray | None = None) -> np.ndarray:
     """Which tokens of a stream lie in runs of ``least`` or more tokens that different pages share.
 
+    ``same`` gives each page's number among the distinct pages; without it, every page differs from the others.
+
     Suffixes are ranked by their first 1, 2, 4, ... tokens until ``least`` are told apart. Equal ranks then
     mean equal runs, and longer runs are covered by the ones inside them.
     """
@@ -188,8 +192,9 @@ def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int) -> np.ndarr
         length += step
     whole = np.flatnonzero(pages[: n - least + 1] == pages[least - 1 :]) if n >= least else np.empty(0, np.int64)
     first, last = np.full(n, n, np.int64), np.full(n, -1, np.int64)
-    np.minimum.at(first, rank[whole], pages[whole])
-    np.maximum.at(last, rank[whole], pages[whole])
+    owners = pages[whole] if same is None else same[pages[whole]]
+    np.minimum.at(first, rank[whole], owners)
+    np.maximum.at(last, rank[whole], owners)
     shared = whole[first[rank[whole]] < last[rank[whole]]]
     edges = np.zeros(n + 1, np.int64)
     np.add.at(edges, shared, 1)
@@ -206,7 +211,9 @@ def _without_boilerplate(table: pa.Table, least: int) -> list[str]:
     pages = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
     numbers: dict[str, int] = {}
     tokens = np.array([numbers.setdefault(t, len(numbers)) for s in streams for t in s], np.int64)
-    common, end = repeated_runs(pages, tokens, least), 0
+    # Pages with equal texts are one page at several addresses, whatever surrounds the text.
+    same = np.unique(np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64), return_inverse=True)[1]
+    common, end = repeated_runs(pages, tokens, least, same), 0
     for i, stream in enumerate(streams):
         own, end = common[end : end + len(stream)].tolist(), end + len(stream)
         if not marked[i]:

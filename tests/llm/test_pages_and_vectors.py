@@ -61,6 +61,13 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert texts[10][0] == "News & more\n\none two three\n\nfour five"
 
 
+def test_repeated_pages_without_an_article_keep_their_text(spark):
+    end, story = "<p>All rights are reserved by the big host company</p>", " ".join(f"s{i}" for i in range(30))
+    rows = [(i, f"http://h/{i}", f"<nav>menu {i}</nav><p>{story}</p>{end}") for i in (1, 2, 2)] + [(3, "http://h/3", f"<p>other words</p>{end}")]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(1, story), (2, story), (2, story), (3, "other words")]
+
+
 def test_neighbours_recall_and_ties(spark):
     draw = np.random.default_rng(8)
     points = draw.normal(size=(400, 20))
