@@ -3,7 +3,9 @@
 Beside assignments, access keys and long hex strings, every long run of key characters is a candidate.
 A window of 24 characters slides over it; the counts of the characters entering and leaving the window
 update its Shannon entropy, and a candidate whose entropy reaches its character class's limit anywhere
-is reported, unless the allow list names it. Everything is built-in Spark expressions.
+is reported. Words, numbers and dates between separators, as in links, file paths and slugs, count as one
+repeated character, so only random parts reach the limit; values on the allow list do not count at all.
+Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -39,15 +41,33 @@ SHAPES = (
 WINDOW = 24
 # Entropy in bits per character that a window must reach, for hex strings and for all others.
 HEX_BITS, OTHER_BITS = 3.0, 3.9
-# Strings that look random but are no secrets: identifiers, alphabets, and values written as examples.
-ALLOWED = (
-    "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    "|^sha(256|384|512)-|(?i)abcdefghijkl|0123456789|example|sample|dummy|placeholder|changeme"
+# Values that look random but are no secrets: identifiers and checksums, then alphabets and example values.
+IDENTIFIERS = (
+    "(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|sha(?:256|384|512)-[A-Za-z0-9+/]+=*)"
+)
+ALLOWED = "(?i:abcdefghijkl|0123456789|example|sample|dummy|placeholder|changeme)"
+# A whole part between separators that is a number, a time, or a word in any usual case, perhaps numbered.
+# Letters without vowels are no word.
+_WORD = (
+    "(?=[A-Za-z0-9]{1,40}(?![A-Za-z0-9]))(?![A-Za-z0-9]*(?i:[bcdfghjklmnpqrstvwxz]{5}))"
+    "(?:[0-9]+|[0-9]{8}T[0-9]{4,6}Z?|[0-9]{0,4}(?:[A-Za-z]|[A-Z]+|[A-Z]?[a-z]+|[a-z]*(?:[A-Z][a-z]{2,})+)[0-9]*)(?![A-Za-z0-9])"
+)
+# Each character of a long word or of several words in a row. A short one among random parts may be random too.
+_WORD_CHARACTER = (
+    rf"(?<![A-Za-z0-9])(?=(?=[A-Za-z0-9]{{8}}){_WORD}|{_WORD}[+/_=-]+{_WORD})[A-Za-z0-9]"
+    rf"|(?!^)\G(?:[A-Za-z0-9]|[+/_=-](?=[+/_=-]*{_WORD}))"
 )
 # Matches whose positions are summed in one inner pass, so that long lists are not copied per match.
 _BLOCK = 1000
 
 
+def _random_parts(run: Column, is_hex: Column) -> Column:
+    """A run with dots for its words and without allowed values, filled up to a window's length."""
+    parts = F.when(is_hex, run).otherwise(F.regexp_replace(F.regexp_replace(run, IDENTIFIERS, "."), _WORD_CHARACTER, "."))
+    parts = F.regexp_replace(parts, f"[^.=]*{ALLOWED}[^.=]*", "")
+    return F.concat(parts, F.repeat(F.lit("."), F.lit(WINDOW) - F.length(parts)))
+
+
 def _high_entropy(chars: Column, is_hex: Column) -> Column:
     """Whether any window of an array of characters reaches its class's entropy."""
     # Entropy is log2(n) - sum(c * log2(c)) / n over the counts c of a window of n characters.
@@ -88,13 +108,12 @@ def _with_matches(docs: DataFrame, text: str, shape: Shape) -> DataFrame:
         }
     )
     if shape.kind == "entropy":
-        plausible = F.transform(
-            "_hits",
-            lambda s: F.struct(
-                F.when(s.rlike("[0-9]") & s.rlike("[A-Za-z]") & ~s.rlike(ALLOWED), F.split(s, "")).alias("chars"),
-                s.rlike("^[0-9a-fA-F]+$").alias("is_hex"),
-            ),
-        )
+        def candidate(run: Column) -> Column:
+            is_hex = run.rlike("^[0-9a-fA-F]+$")
+            mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+            return F.struct(F.when(mixed, F.split(_random_parts(run, is_hex), "")).alias("chars"), is_hex.alias("is_hex"))
+
+        plausible = F.transform("_hits", candidate)
         docs = docs.withColumn("_chars", plausible)
         real = F.transform("_chars", lambda s: s["chars"].isNotNull() & F.coalesce(_high_entropy(s["chars"], s["is_hex"]), F.lit(False)))
         return docs.withColumn("_real", real).drop("_any", "_chars")
