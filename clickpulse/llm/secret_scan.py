@@ -64,6 +64,8 @@ _BLOCK = 1000
 def _random_parts(run: Column, is_hex: Column) -> Column:
     """A run with dots for its words and without allowed values, filled up to a window's length."""
     parts = F.when(is_hex, run).otherwise(F.regexp_replace(F.regexp_replace(run, IDENTIFIERS, "."), _WORD_CHARACTER, "."))
+    # An allowed word in a name or path says nothing about a value that is long enough to be judged alone.
+    parts = F.regexp_replace(parts, f"[^.=]*{ALLOWED}[^.=/_-]*[/_-](?=[^.=]{{{WINDOW}}})", "")
     parts = F.regexp_replace(parts, f"[^.=]*{ALLOWED}[^.=]*", "")
     return F.concat(parts, F.repeat(F.lit("."), F.lit(WINDOW) - F.length(parts)))
 
