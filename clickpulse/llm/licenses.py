@@ -1,24 +1,25 @@
-"""Licence recognition from sentences.
+"""Licence recognition from known sentences.
 
-Texts are cut into sentences, sentences are normalised (lower case, letters and digits only), and known
-licence sentences are replaced by identifiers. A licence rule is an ordered run of identifiers; a
-document carries every licence whose run appears in its own sequence, in which other sentences do not
-count. Everything is built-in Spark expressions.
+Texts are normalised: comment marks at line starts go, and lower-case letters and digits are left. Known licence
+sentences are then found wherever they stand, however their lines are wrapped, and replaced by identifiers. A
+licence rule is an ordered run of identifiers; a document carries every licence whose run appears in its own
+sequence, in which other text does not count. A notice, such as "released under the MIT License", is an
+introduction and a licence's name. Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.storage import read_table
 
-# Identifier and wording of known licence sentences. Case, punctuation and line breaks do not count.
+# Identifier and wording of known licence sentences. Case, punctuation and line breaks do not count, and
+# <...> stands for up to twelve words.
 SENTENCES = {
-    "mit-name": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     ' and associated documentation files (the "Software"), to deal in the Software without restriction, including'
     " without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"
@@ -26,75 +27,114 @@ SENTENCES = {
     " conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or"
     " substantial portions of the Software.",
-    "apache-name": "Licensed under the Apache License, Version 2.0.",
-    "apache-licensed": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-comply": "you may not use this file except in compliance with the License.",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-    " General Public License as published by the Free Software Foundation, either version 3 of the License, or (at"
-    " your option) any later version.",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "gpl-hope": "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "bsd-permit": "Redistribution and use in source and binary forms, with or without modification, are permitted"
     " provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and"
     " the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions"
     " and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+    "bsd-endorse": "Neither the name of <...> nor the names of its contributors may be used to endorse"
     " or promote products derived from this software without specific prior written permission.",
     "isc-permit": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without"
     " fee is hereby granted, provided that the above copyright notice and this permission notice appear in all"
     " copies.",
-    "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
-    "cc-by-name": "Licensed under CC BY 4.0.",
-    "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
 }
 # Licence names and the sentences that show them, in order.
 RULES = (
-    ("MIT", ("mit-name",)),
-    ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-name",)),
-    ("Apache-2.0", ("apache-licensed", "apache-comply")),
-    ("GPL-3.0-only", ("gpl3-name",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
     ("BSD-3-Clause", ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-permit", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-permit",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
-    ("CC-BY-4.0", ("cc-by-name",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
 )
-# Every known sentence holds one of these; texts and sentences without them are passed over.
-CUES = "(?i)licen[sc]e|permission|redistribut|warranty"
-# A sentence ends at a mark before white space, or at a line end unless the next line goes on in lower case.
-_BREAK = r"(?<=[.;:!?])\s+|\n(?!\s*[a-z(])"
+_BY_FSF = "(?: as published by the free software foundation)?(?: either)?"
+_LATER = " (?:of the (?:gnu )?(?:lesser |affero )?(?:general public )?licen[sc]e )?or (?:at your option )?(?:any )?(?:later|newer)"
+
+
+def _gnu(name: str, short: str, version: str) -> str:
+    """The names of one version of a GNU licence."""
+    return f"(?:(?:gnu )?{name}general public licen[sc]e|(?:gnu )?{short}){_BY_FSF}(?: version| v)? ?v?{version}"
+
+
+# Identifier, licence and normalised names, as a regular expression, of licences that notices refer to. The
+# first that fits counts.
+NOTICES = {
+    "mit-name": ("MIT", "(?:mit|expat)(?! 0)(?: licen[sc]e)?"),
+    "apache-name": ("Apache-2.0", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?v?2(?: 0)?"),
+    "gpl3-later-name": ("GPL-3.0-or-later", _gnu("", "gpl", "3(?: 0)?") + _LATER),
+    "gpl3-name": ("GPL-3.0-only", _gnu("", "gpl", "3(?: 0)?")),
+    "cc-by-nc-name": ("CC-BY-NC-4.0", "(?:cc by nc|creative commons attribution non ?commercial)(?: 4 0| international){1,2}"),
+    "cc-by-name": ("CC-BY-4.0", "(?:cc by|creative commons attribution)(?: 4 0| international){1,2}"),
+    "cc-by-sa-name": ("CC-BY-SA-4.0", "(?:cc by sa|creative commons attribution share ?alike)(?: 4 0| international){1,2}"),
+}
+# What comes before a licence's name in a notice; further names may follow the first.
+_INTRODUCTION = (
+    r"(?:(?<!not )(?<!never )(?<!no longer )(?:(?:licen[sc]ed|released|distributed|available|published|provided|covered|shared|offered|dual licen[sc]ed)"
+    r" (?:under|by)|under the terms(?: and conditions)? of|subject to(?: the terms of)?|spdx licen[sc]e identifier)"
+    r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?|\G (?:and|or))(?: the| an?)? "
+)
+# Every known sentence and notice holds one of these; texts without them are passed over.
+CUES = (
+    "(?i)licen[sc]e|permission|redistribut|warranty|public\\s+domain|altered\\s+source|creative\\s+commons"
+    "|\\b(?:MIT|Expat|0?BSD|ISC|[AL]?GPL|MPL|EPL|BSL|Apache|zlib|CC0|CC[\\s-]+BY)"
+)
+_COMMENT_MARKS = r"(?m)^[ \t]*(?:(?://+|/?\*+/?|#+|;+|--+|%+|<!--+|>+|dnl\b|REM\b)[ \t]*)+"
 
 
 def normalised(sentence: str) -> str:
-    """Lower-case letters and digits, with one space between groups of them."""
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    """Lower-case letters and digits, with one space between groups of them; a plus means later versions too."""
+    return " ".join(re.findall("[a-z0-9]+", sentence.lower().replace("+", " or later ")))
 
 
-def _sentence_ids(text: Column) -> Column:
+def _pattern(wording: str) -> str:
+    """A wording as a regular expression for normalised text."""
+    return "(?: [a-z0-9]+){0,12} ".join(normalised(part) for part in wording.split("<...>"))
+
+
+def _sentence_ids(text: Column, patterns: Mapping[str, str]) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for name, wording in SENTENCES.items() for x in (normalised(wording), name)))
-    likely = F.filter(F.split(text, _BREAK), lambda s: s.rlike(CUES))
-    plain = F.transform(likely, lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda name: name.isNotNull())
+    plain = F.replace(F.regexp_replace(text, _COMMENT_MARKS, ""), F.lit("+"), F.lit(" or later "))
+    plain = F.btrim(F.regexp_replace(F.lower(plain), "[^a-z0-9]+", " "))
+    known = rf"(?<![a-z0-9])(?:{'|'.join(patterns.values())})(?![a-z0-9])"
+    # The leading space of a further name is part of its match.
+    known = known.replace("(?<![a-z0-9])", r"(?:(?<![a-z0-9])|\G)", 1)
+    found = F.regexp_extract_all(plain, F.lit(known), F.lit(0))
+
+    def identifier(match: Column) -> Column:
+        return F.coalesce(*(F.when(match.rlike(f"^(?:{_follow(p)})$"), F.lit(name)) for name, p in patterns.items()))
+
+    return F.transform(found, identifier)
+
+
+def _follow(pattern: str) -> str:
+    """A pattern for a match taken out of its text, where it follows nothing."""
+    return pattern.replace(r"\G ", " ")
 
 
-def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def find_licenses(
+    docs: DataFrame,
+    text_col: str = "text",
+    sentences: Mapping[str, str] = SENTENCES,
+    rules: Sequence[tuple[str, Sequence[str]]] = RULES,
+    notices: Mapping[str, tuple[str, str]] = NOTICES,
+    cues: str = CUES,
+) -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses`` (names, sorted).
 
     A run inside a longer run found in the same document does not count of its own, so a three-clause
     text is not also a two-clause one. Null and empty texts have none. Columns of these names are replaced.
+    Other tables of sentences, rules and notices have the form of this module's; texts without ``cues`` are
+    passed over.
     """
     none = F.array().cast("array<string>")
-    ids = F.when(F.col(text_col).rlike(CUES), _sentence_ids(F.col(text_col))).otherwise(none)
+    patterns = {name: _pattern(wording) for name, wording in sentences.items()}
+    patterns |= {name: f"{_INTRODUCTION}{names}" for name, (_, names) in notices.items()}
+    rules = [*rules, *((licence, (name,)) for name, (licence, _) in notices.items())]
+    ids = F.when(F.col(text_col).rlike(cues), _sentence_ids(F.col(text_col), patterns)).otherwise(none)
     rest = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
     names = []
-    for name, run in sorted(RULES, key=lambda rule: -len(rule[1])):
+    for name, run in sorted(rules, key=lambda rule: -len(rule[1])):
         run_text = "|" + "|".join(run) + "|"
         names.append(F.when(F.contains(rest, F.lit(run_text)), F.lit(name)))
         if len(run) > 1:
