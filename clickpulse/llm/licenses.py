@@ -40,6 +40,23 @@ SENTENCES = {
     "isc-permit": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without"
     " fee is hereby granted, provided that the above copyright notice and this permission notice appear in all"
     " copies.",
+    "0bsd-permit": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without"
+    " fee is hereby granted. THE SOFTWARE IS PROVIDED",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl2-title": "Mozilla Public License Version 2.0 1. Definitions",
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "cc0-title": "CC0 1.0 Universal",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the"
+    " software and accompanying documentation covered by this license",
+    "zlib-permit": "Permission is granted to anyone to use this software for any purpose, including commercial"
+    " applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "zlib-altered": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the"
+    " original software.",
 }
 # Licence names and the sentences that show them, in order.
 RULES = (
@@ -47,6 +64,18 @@ RULES = (
     ("BSD-3-Clause", ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-permit", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-permit",)),
+    ("0BSD", ("0bsd-permit",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("GPL-2.0-only", ("gpl2-title",)),
+    ("GPL-3.0-only", ("gpl3-title",)),
+    ("LGPL-2.1-only", ("lgpl21-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
+    ("MPL-2.0", ("mpl2-title",)),
+    ("Unlicense", ("unlicense-free",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-permit", "zlib-altered")),
 )
 _BY_FSF = "(?: as published by the free software foundation)?(?: either)?"
 _LATER = " (?:of the (?:gnu )?(?:lesser |affero )?(?:general public )?licen[sc]e )?or (?:at your option )?(?:any )?(?:later|newer)"
@@ -67,6 +96,27 @@ NOTICES = {
     "cc-by-nc-name": ("CC-BY-NC-4.0", "(?:cc by nc|creative commons attribution non ?commercial)(?: 4 0| international){1,2}"),
     "cc-by-name": ("CC-BY-4.0", "(?:cc by|creative commons attribution)(?: 4 0| international){1,2}"),
     "cc-by-sa-name": ("CC-BY-SA-4.0", "(?:cc by sa|creative commons attribution share ?alike)(?: 4 0| international){1,2}"),
+    "gpl2-later-name": ("GPL-2.0-or-later", _gnu("", "gpl", "2(?: 0)?") + _LATER),
+    "gpl2-name": ("GPL-2.0-only", _gnu("", "gpl", "2(?: 0)?")),
+    "lgpl21-later-name": ("LGPL-2.1-or-later", _gnu("lesser ", "lgpl", "2 1") + _LATER),
+    "lgpl21-name": ("LGPL-2.1-only", _gnu("lesser ", "lgpl", "2 1")),
+    "lgpl3-later-name": ("LGPL-3.0-or-later", _gnu("lesser ", "lgpl", "3(?: 0)?") + _LATER),
+    "lgpl3-name": ("LGPL-3.0-only", _gnu("lesser ", "lgpl", "3(?: 0)?")),
+    "agpl3-later-name": ("AGPL-3.0-or-later", _gnu("affero ", "agpl", "3(?: 0)?") + _LATER),
+    "agpl3-name": ("AGPL-3.0-only", _gnu("affero ", "agpl", "3(?: 0)?")),
+    "mpl2-name": ("MPL-2.0", "(?:mozilla public licen[sc]e|mpl)(?: version| v)? ?v?2(?: 0)?"),
+    "epl2-name": ("EPL-2.0", "(?:eclipse public licen[sc]e|epl)(?: version| v)? ?v?2(?: 0)?"),
+    "bsd3-name": ("BSD-3-Clause", "(?:(?:bsd )?(?:3|three) clause(?: bsd)?|(?:new|modified|revised) bsd|bsd 3)(?: licen[sc]e)?"),
+    "bsd2-name": ("BSD-2-Clause", "(?:(?:bsd )?(?:2|two) clause(?: bsd)?|simplified bsd|bsd 2)(?: licen[sc]e)?"),
+    "isc-name": ("ISC", "isc(?: licen[sc]e)?"),
+    "0bsd-name": ("0BSD", "0bsd"),
+    "zlib-name": ("Zlib", "zlib(?: licen[sc]e)?"),
+    "boost-name": ("BSL-1.0", "(?:boost software licen[sc]e(?: version)?|bsl) 1 0"),
+    "unlicense-name": ("Unlicense", "unlicense"),
+    "cc0-name": ("CC0-1.0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    "cc-by-nc-sa-name": ("CC-BY-NC-SA-4.0", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: 4 0| international){1,2}"),
+    "cc-by-nd-name": ("CC-BY-ND-4.0", "(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)(?: 4 0| international){1,2}"),
+    "cc-by-nc-nd-name": ("CC-BY-NC-ND-4.0", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)(?: 4 0| international){1,2}"),
 }
 # What comes before a licence's name in a notice; further names may follow the first.
 _INTRODUCTION = (
