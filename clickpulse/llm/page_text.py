@@ -202,21 +202,86 @@ def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int, same: np.nd
     return np.cumsum(edges[:-1]) > 0
 
 
-def _without_boilerplate(table: pa.Table, least: int) -> list[str]:
-    """The texts of one host's pages, those without a marked article cleaned of runs other pages share."""
-    texts, others, marked = (table[c].to_pylist() for c in ("text", "other", "marked"))
-    if all(marked):
-        return texts
-    streams = [(other if sure else f"{text}\n\n{other}").split() for text, other, sure in zip(texts, others, marked)]
-    pages = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
-    numbers: dict[str, int] = {}
-    tokens = np.array([numbers.setdefault(t, len(numbers)) for s in streams for t in s], np.int64)
-    # Pages with equal texts are one page at several addresses, whatever surrounds the text.
-    same = np.unique(np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64), return_inverse=True)[1]
-    common, end = repeated_runs(pages, tokens, least, same), 0
-    for i, stream in enumerate(streams):
+class _Streams:
+    """The words of a group's pages outside marked articles, as one stream."""
+
+    def __init__(self, table: pa.Table, least: int):
+        self.texts, others, self.marked = (table[c].to_pylist() for c in ("text", "other", "marked"))
+        pairs = zip(self.texts, others, self.marked)
+        self.words = [(other if sure else f"{text}\n\n{other}").split() for text, other, sure in pairs]
+        self.least = least
+        self.pages = np.repeat(np.arange(len(self.words)), [len(w) for w in self.words])
+        self.numbers: dict[str, int] = {}
+        self.tokens = np.array([self.numbers.setdefault(t, len(self.numbers)) for w in self.words for t in w], np.int64)
+        # Pages with equal texts are one page at several addresses, whatever surrounds the text.
+        self.same = np.array([xxhash.xxh3_64_intdigest(t) for t in self.texts], np.uint64)
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the runs of ``least`` words inside a page, their distinct hashes, and each start's place there."""
+        n = max(0, len(self.tokens) - self.least + 1)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.numbers), np.uint64, len(self.numbers))[self.tokens]
+        total = np.zeros(n, np.uint64)
+        for k in range(self.least):
+            total = (total ^ (total >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+        starts = np.flatnonzero(self.pages[:n] == self.pages[self.least - 1 :]) if n else np.empty(0, np.int64)
+        return starts, *np.unique(total[starts], return_inverse=True)
+
+
+def _sent_runs(key: tuple, table: pa.Table, least: int) -> pa.Table:
+    """One row per bucket: the distinct runs of a large host's group, and the smallest and largest page that holds each."""
+    host, part, buckets = (k.as_py() for k in key)
+    rows: dict[str, list] = {"host": [], "part": [], "bucket": [], "runs": [], "first": [], "last": []}
+    if buckets:
+        streams = _Streams(table, least)
+        starts, found, place = streams.runs()
+        owners = streams.same[streams.pages[starts]]
+        first, last = np.full(len(found), np.iinfo(np.uint64).max, np.uint64), np.zeros(len(found), np.uint64)
+        np.minimum.at(first, place, owners)
+        np.maximum.at(last, place, owners)
+        bucket = found % np.uint64(buckets)
+        for b in np.unique(bucket):
+            own = bucket == b
+            values = (host, part, int(b), found[own].tobytes(), first[own].tobytes(), last[own].tobytes())
+            for column, value in zip(rows.values(), values):
+                column.append(value)
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table({name: pa.array(v, kind) for (name, v), kind in zip(rows.items(), kinds)})
+
+
+def _shared_runs(sent: pa.Table) -> pa.Table:
+    """For each group, which of the runs it sent different pages of the host hold."""
+    runs, first, last = ([np.frombuffer(v.as_py(), np.uint64) for v in sent[c]] for c in ("runs", "first", "last"))
+    values, place = np.unique(np.concatenate(runs), return_inverse=True)
+    least, most = np.full(len(values), np.iinfo(np.uint64).max, np.uint64), np.zeros(len(values), np.uint64)
+    np.minimum.at(least, place, np.concatenate(first))
+    np.maximum.at(most, place, np.concatenate(last))
+    shared = (least < most)[place]
+    ends = np.cumsum([len(r) for r in runs])
+    found = [r[shared[end - len(r) : end]].tobytes() for r, end in zip(runs, ends)]
+    return pa.table({"host": sent["host"], "part": sent["part"], "shared": pa.array(found, pa.binary())})
+
+
+def _without_boilerplate(table: pa.Table, answers: pa.Table, least: int) -> list[str]:
+    """The texts of a group of one host's pages, those without a marked article cleaned of runs other pages share."""
+    if all(table["marked"].to_pylist()):
+        return table["text"].to_pylist()
+    streams = _Streams(table, least)
+    texts = streams.texts
+    if answers.num_rows:
+        starts, found, place = streams.runs()
+        shared = np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in answers["shared"]])
+        starts = starts[np.isin(found, shared)[place]]
+        edges = np.zeros(len(streams.tokens) + 1, np.int64)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + least, -1)
+        common = np.cumsum(edges[:-1]) > 0
+    else:
+        same = np.unique(streams.same, return_inverse=True)[1]
+        common = repeated_runs(streams.pages, streams.tokens, least, same)
+    end = 0
+    for i, stream in enumerate(streams.words):
         own, end = common[end : end + len(stream)].tolist(), end + len(stream)
-        if not marked[i]:
+        if not streams.marked[i]:
             seen, kept = iter(own), []
             for block in texts[i].split("\n\n"):
                 kept.append(" ".join(w for w in block.split() if not next(seen)))
@@ -237,8 +302,9 @@ def extract_text(
     Blocks are separated by an empty line; white space inside a block is one space. A null page, or one
     without text, has an empty text. Runs of ``least_words`` or more words shared by pages of a host are
     removed where no article is marked. Hosts are cut into groups of about ``host_pages`` pages by a hash,
-    so a large host is cleaned in parallel; pages with a null address form groups of their own. Repeated
-    pages stay, as do extra columns' names: only the three named columns are read.
+    so a large host is cleaned in parallel; its groups exchange hashes of their runs, so the result does not
+    depend on the cut. Pages with a null address count as one host. Repeated pages stay; only the three named
+    columns are read.
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,10 +315,10 @@ def extract_text(
                 "other": pa.array(["\n\n".join(other) for _, other, _ in found], pa.string()),
                 "marked": pa.array([marked for _, _, marked in found], pa.bool_()),
             }
-            yield pa.record_batch({"id": batch["id"], "url": batch["url"], "host": batch["host"], "part": batch["part"], **columns})
+            yield pa.record_batch({"id": batch["id"], "url": batch["url"], "host": batch["host"], "part": batch["part"], "buckets": batch["buckets"], **columns})
 
-    def cleaned(table):
-        texts = _without_boilerplate(table, least_words)
+    def cleaned(table, answers):
+        texts = _without_boilerplate(table, answers, least_words)
         return pa.table(
             {"id": table["id"], "url": table["url"], "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())}
         )
@@ -263,14 +329,28 @@ def extract_text(
     least = max(host_pages, own.count() // _MOST_HOSTS)
     sizes = own.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("pages")).where(F.col("pages") > least)
     parts = F.coalesce(F.ceil(F.col("pages") / least), F.lit(1))
-    dealt = own.join(F.broadcast(sizes), F.col("host") == F.col("of"), "left").withColumn(
-        "part", F.pmod(F.xxhash64("id", "url"), parts)
+    dealt = own.join(F.broadcast(sizes), F.col("host") == F.col("of"), "left").withColumns(
+        {
+            "part": F.pmod(F.xxhash64("id", "url"), parts),
+            # Runs of a large host are compared in buckets, each with the runs of about eight groups.
+            "buckets": F.when(F.col("pages").isNotNull(), F.ceil(parts / 8)).otherwise(0),
+        }
     )
     kind = own.schema["id"].dataType.simpleString()
-    blocks = dealt.select("id", "url", "html", "host", "part").mapInArrow(
-        parsed, f"id {kind}, url string, host string, part long, text string, other string, marked boolean"
+    blocks = dealt.select("id", "url", "html", "host", "part", "buckets").mapInArrow(
+        parsed, f"id {kind}, url string, host string, part long, buckets long, text string, other string, marked boolean"
+    )
+    groups = blocks.repartition("host", "part")
+    sent = groups.groupBy("host", "part", "buckets").applyInArrow(
+        lambda key, table: _sent_runs(key, table, least_words),
+        "host string, part long, bucket long, runs binary, first binary, last binary",
+    )
+    answers = sent.groupBy("host", "bucket").applyInArrow(_shared_runs, "host string, part long, shared binary")
+    texts = (
+        groups.groupBy("host", "part")
+        .cogroup(answers.groupBy("host", "part"))
+        .applyInArrow(cleaned, f"id {kind}, url string, text string, n_chars long")
     )
-    texts = blocks.groupBy("host", "part").applyInArrow(cleaned, f"id {kind}, url string, text string, n_chars long")
     return texts.withColumnsRenamed({"id": id_col, "url": url_col})
 
 

@@ -68,6 +68,16 @@ def test_repeated_pages_without_an_article_keep_their_text(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(1, story), (2, story), (2, story), (3, "other words")]
 
 
+def test_texts_do_not_depend_on_how_a_host_is_cut(spark):
+    notice = "<p>this one notice stands on just two pages here</p>"
+    rows = [(i, f"http://h/{i}", f"<p>page {i} says w{i}</p>{notice if i in (3, 58) else ''}") for i in range(60)]
+    rows += [(i, "http://small/", f"<p>s{i}</p>{notice}") for i in (70, 71)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: f"page {i} says w{i}" for i in range(60)} | {70: "s70", 71: "s71"}
+    for size in (2, 7, 500):
+        assert {r.page_id: r.text for r in page_text.extract_text(pages, host_pages=size).collect()} == want
+
+
 def test_neighbours_recall_and_ties(spark):
     draw = np.random.default_rng(8)
     points = draw.normal(size=(400, 20))
