@@ -4,7 +4,7 @@ Each table turns the unit vector by a pseudo-rotation, three rounds of random si
 Hadamard transform, and files it under its nearest signed axis. A query also probes the next nearest
 axes of every table. Within a bucket its candidates are compared by exact distance in blocks, and only
 the best few of each block go on to the final ranking, so hashing decides which vectors are looked at
-and never how they rank.
+and never how they rank. Queries that find too few neighbours this way are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.storage import read_table
+from clickpulse.llm.storage import read_table, stored
 
 _ROUNDS = 3
 
@@ -62,6 +62,8 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         ids, points, asked = rows["id"].to_numpy(), _matrix(rows["vector"]), _matrix(queries["vector"])
         order = np.argsort(ids, kind="stable")
         ids, points = ids[order], points[order]
+        fresh = np.append(True, (ids[1:] != ids[:-1]) | (points[1:] != points[:-1]).any(axis=1))  # repeated rows count once
+        ids, points = ids[fresh], points[fresh]
         for query, vector in zip(queries["id"].to_pylist(), asked):
             away = np.sqrt(np.square(points - vector).sum(axis=1))
             away[ids == query] = np.inf
@@ -90,7 +92,8 @@ def nearest_neighbours(
     Both tables have an id and a vector. Vectors that are null, empty, all zero or hold null or non-finite
     parts take no part, nor do rows with a null id; widths must agree. A query never finds its own id, and
     repeated rows count once. A bucket with more than ``block_rows`` rows, such as one of many equal
-    vectors, is cut into blocks that are searched side by side. More tables and probes raise recall and cost.
+    vectors, is cut into blocks that are searched side by side. More tables and probes raise recall and cost. A query
+    has fewer than ``k`` neighbours only if there are no more vectors.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -116,16 +119,28 @@ def nearest_neighbours(
     blocks = rows.groupBy("bucket").agg((F.floor(F.count("*") / block_rows) + 1).cast("int").alias("blocks"))
     placed = rows.join(F.broadcast(blocks), "bucket").withColumn("block", F.pmod(F.hash("id"), "blocks")).drop("blocks")
     spread = asked.join(F.broadcast(blocks), "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    found = (
-        spread.drop("blocks")
-        .groupBy("bucket", "block")
-        .cogroup(placed.groupBy("bucket", "block"))
-        .applyInArrow(lambda q, r: _best(q, r, k), "query_id long, vec_id long, score double")
-    )
-    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def ranked(queries: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+        found = (
+            queries.groupBy(*keys)
+            .cogroup(rows.groupBy(*keys))
+            .applyInArrow(lambda q, r: _best(q, r, k), "query_id long, vec_id long, score double")
+        )
+        nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    near = stored(ranked(spread.drop("blocks"), placed, "bucket", "block").select("query_id", "rank", "vec_id", "score"), "neighbours")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = usable(queries).join(full, "id", "left_anti")
+    if short.isEmpty():
+        return near
+    blocks = usable(vectors).count() // block_rows + 1
+    dealt = usable(vectors).withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)).cast("long"))
+    sent = short.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    exact = ranked(sent, dealt, "block")
+    kept = near.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
+    return kept.unionByName(exact).select("query_id", "rank", "vec_id", "score")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,13 @@ def test_neighbours_recall_and_ties(spark):
     assert hits >= 0.9 * 160
     assert [got[50][k][0] for k in range(1, 11)] == list(range(51, 61))
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(11, 64))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    for count in (5, 11):
+        own = table.where(f"vec_id < {count}")
+        got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(own, own, block_rows=4).collect()}
+        away = np.linalg.norm(points[:count, None] - points[None, :count], axis=2)
+        assert got == {(q, k): int(v) for q in range(count) for k, v in enumerate(np.argsort(away[q])) if k}
