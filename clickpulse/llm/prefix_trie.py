@@ -113,7 +113,7 @@ def prefix_trie(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    shard_convs: int = 1_000,
+    shard_convs: int = 100,
     queue_entries: int = 200_000,
 ) -> tuple[DataFrame, DataFrame]:
     """The trie's nodes, and the node at which each conversation ends.

@@ -50,7 +50,7 @@ def brute_force_trie(chats: dict[int, list[tuple[str, str]]]) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize("shard_convs, queue_entries", [(1_000, 200_000), (3, 2)])
+@pytest.mark.parametrize("shard_convs, queue_entries", [(100, 200_000), (3, 2)])
 def test_trie_matches_brute_force(spark, monkeypatch, shard_convs, queue_entries):
     rows = made_up_chats(3, 120, 9)
     turns = spark.createDataFrame(rows + [(None, 0, "user", "a", "x", "y", "z")], SCHEMA)
