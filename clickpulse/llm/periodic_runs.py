@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm.rows import text_slices
+
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
 
@@ -181,13 +183,8 @@ def with_runs(docs: DataFrame, text_col: str = "text", chunk_chars: int = 1 << 2
     added = {"n_words": "long", "runs": "array<struct<start: long, length: long, period: long>>", "collapsed": "string"}
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch[text_col].to_pylist()
-            chunk = np.cumsum([len(t or "") for t in texts]) // chunk_chars
-            cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
-            for a, b in zip(cuts, cuts[1:]):
-                found = _searched(texts[a:b])
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, *found], names)
+        for part in text_slices(batches, text_col, chunk_chars):
+            yield pa.RecordBatch.from_arrays([*part.columns, *_searched(part[text_col].to_pylist())], names)
 
     kept = docs.drop(*added)
     names = [*kept.columns, *added]

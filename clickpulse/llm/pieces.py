@@ -15,14 +15,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.rows import text_slices
 from clickpulse.llm.storage import process_cache, read_table
+from clickpulse.llm.word_ids import WordIds
 
 MARK = "▁"  # stands for a space inside pieces
 _NEVER = float("-inf")
@@ -31,7 +33,7 @@ _NEVER = float("-inf")
 class PieceModel:
     """A byte-pair SentencePiece model: ids of texts, and texts of ids."""
 
-    def __init__(self, path: str, known_words: int = 600_000):
+    def __init__(self, path: str, known_words: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -50,8 +52,8 @@ class PieceModel:
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.joins: dict[str, dict[str, bool]] = {}  # answers of ``follows``, by right and left piece
         self.n_joins = 0
-        self.known: dict[str, bytes] = {}
-        self.known_words = known_words
+        self.surfaces = pa.array(self.surface, pa.large_binary())
+        self.words = WordIds(self.learn, pa.large_string(), known_words)
 
     def edges(self, piece: str) -> tuple[list, list] | None:
         """How a piece's first and last part grow while it is merged: (part, score of the merge that takes it).
@@ -104,17 +106,20 @@ class PieceModel:
             end = starts[end]
         return array("i", reversed(out)).tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode sorted distinct marked words in one walk over their trie."""
-        if self.n_joins > self.known_words:
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Packed ids of sorted distinct words, given without the mark before them, in one walk over their trie."""
+        if self.n_joins > self.words.most_words:
             self.joins.clear()
+            self.grown.clear()
             self.n_joins = 0
+        found_ids: list[bytes] = []
         ids, tails, joins = self.ids, self.tails, self.joins
         before, starts = "", [0]  # starts[n]: where the last piece of the first n characters begins
         for word in words:
-            if word.startswith(MARK * 2):  # runs of spaces have pieces of equal score: left to the library
-                self.known[word] = np.array(self.library.encode(word[1:].replace(MARK, " ")), np.int32).tobytes()
+            if word.startswith(MARK):  # runs of spaces have pieces of equal score: left to the library
+                found_ids.append(np.array(self.library.encode(word.replace(MARK, " ")), np.int32).tobytes())
                 continue
+            word = MARK + word
             shared = len(os.path.commonprefix((before, word)))
             del starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
@@ -135,21 +140,28 @@ class PieceModel:
                     if holds:
                         starts.append(start)
                         break
-            self.known[word] = self.packed(word, starts)
+            found_ids.append(self.packed(word, starts))
             before = word
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of every text; an empty text has none."""
-        split = [re.findall(f"{MARK}+[^{MARK}]*", MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > self.known_words:
-            self.known.clear()
-        self.learn(sorted(set().union(*split).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that encoding puts before it."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+        return found_ids
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin and end; an empty text has none."""
+        split = []
+        for text in texts:
+            marked = text.replace(" ", MARK)
+            if marked.startswith(MARK) or MARK * 2 in marked:
+                split.append(re.findall(f"{MARK}({MARK}*[^{MARK}]*)", MARK + marked))
+            else:
+                split.append(marked.split(MARK) if marked else [])
+        return self.words.encode(split)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of ids laid out as ``encode`` returns them, each without the space that encoding puts before it."""
+        if not len(ids):
+            return [""] * (len(bounds) - 1)
+        _, offsets, values = self.surfaces.take(pa.array(ids)).buffers()
+        ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+        return [values[a:b].to_pybytes().decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
 
 
 def _model(path: str) -> PieceModel:
@@ -160,28 +172,37 @@ def _model(path: str) -> PieceModel:
     return cache[path]
 
 
-def _mapped(docs: DataFrame, column: str, out: str, kind: str, run) -> DataFrame:
-    """``docs`` with ``out`` computed from ``column``, 500 rows at a time."""
+def _mapped(docs: DataFrame, column: str, added: dict[str, str], run: Callable[[pa.Array], list[pa.Array]], parts: Callable) -> DataFrame:
+    """``docs`` with the columns ``added`` (names and types) computed from ``column`` of each of a task's ``parts``."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(k, 500) for k in range(0, whole.num_rows, 500)):
-                yield pa.RecordBatch.from_arrays([*batch.columns, run(batch[column])], [*batch.schema.names, out])
+        for part in parts(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns, *run(part[column])], [*part.schema.names, *added])
 
-    kept = docs.drop(out)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(mapped, f"{schema}, `{out}` {kind}")
+    kept = docs.drop(*added)
+    schema = [*((f.name, f.dataType.simpleString()) for f in kept.schema), *added.items()]
+    return kept.mapInArrow(mapped, ", ".join(f"`{name}` {kind}" for name, kind in schema))
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "token_ids") -> DataFrame:
-    """``docs`` with the model's ids of each text; null and empty texts have none. ``out`` is replaced."""
+def encode_pieces(
+    docs: DataFrame, model_file: str, text_col: str = "text", out: str = "token_ids", same: str | None = None
+) -> DataFrame:
+    """``docs`` with the model's ids of each text; null and empty texts have none. ``out`` is replaced.
+
+    With ``same`` a column of that name says whether decoding the ids gives the text back, the model's own
+    space mark read as a space.
+    """
 
-    def run(texts: pa.Array) -> pa.Array:
-        packed = _model(model_file).encode([t or "" for t in texts.to_pylist()])
-        bounds = np.cumsum([0, *(len(p) // 4 for p in packed)])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+    def run(column: pa.Array) -> list[pa.Array]:
+        model, texts = _model(model_file), [t or "" for t in column.to_pylist()]
+        ids, bounds = model.encode(texts)
+        found = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+        if same:
+            decoded = model.decode(ids, bounds)
+            found.append(pa.array([back == text.replace(MARK, " ") for back, text in zip(decoded, texts)]))
+        return found
 
-    return _mapped(docs, text_col, out, "array<int>", run)
+    return _mapped(docs, text_col, {out: "array<int>"} | ({same: "boolean"} if same else {}), run, lambda b: text_slices(b, text_col))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -190,13 +211,13 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "token_ids",
     A text comes back as it was, but for the model's own space mark, which comes back as a space.
     """
 
-    def run(lists: pa.Array) -> pa.Array:
-        model = _model(model_file)
+    def run(lists: pa.Array) -> list[pa.Array]:
         filled = lists.fill_null([])
-        ids, bounds = filled.values.to_numpy().tolist(), filled.offsets.to_numpy().tolist()
-        return pa.array([model.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string())
+        bounds = filled.offsets.to_numpy()
+        ids = filled.values.to_numpy()[bounds[0] : bounds[-1]]
+        return [pa.array(_model(model_file).decode(ids, bounds - bounds[0]), pa.string())]
 
-    return _mapped(docs, ids_col, out, "string", run)
+    return _mapped(docs, ids_col, {out: "string"}, run, iter)
 
 
 def piece_file(tokenizer_dir: str | None = None) -> str:
@@ -207,6 +228,5 @@ def piece_file(tokenizer_dir: str | None = None) -> str:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them gives the text back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode_pieces(encode_pieces(docs, piece_file()), piece_file())
-    same = F.col("decoded") == F.replace(F.coalesce("text", F.lit("")), F.lit(MARK), F.lit(" "))
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    coded = encode_pieces(docs, piece_file(), same="round_trip")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")

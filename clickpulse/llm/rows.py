@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -28,3 +30,13 @@ def row_batches(rows: Iterable[tuple], schema: pa.Schema, most_rows: int = 10_00
             held, chars = [], 0
     if held:
         yield packed()
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, chars: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``chars`` bytes of text in ``column``, or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // chars
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)

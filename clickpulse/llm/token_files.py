@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpulse.llm.rows import text_slices
 from clickpulse.llm.storage import process_cache, read_table
+from clickpulse.llm.word_ids import WordIds
 from clickpulse.session import new_run_dir
 
 # Stands between words that are encoded together; every vocabulary has an id for this character.
@@ -27,56 +29,41 @@ _SEPARATOR = "\0"
 _ODD = re.compile(r"<\||[^\S ]|\0")
 
 
-def _encoder(path: str, known_words: int):
-    """A function from a text to its ids as packed 32-bit integers, keeping the ids of words seen.
-
-    For vocabularies that drop white space, so that a text's ids are its words' ids in turn.
-    """
+def _encoder(path: str, known_words: int) -> WordIds:
+    """The encoder of this process for a vocabulary that drops white space, so that a text's ids are its words' ids in turn."""
     cache = process_cache("token_words")
-    if path not in cache:
+    if (path, known_words) not in cache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers
-
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        (mark,) = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+
+        def encoded(words: list[str]) -> dict[str, bytes]:
+            """Ids of distinct words, many per call but for odd ones."""
+            odd = [w for w in words if _ODD.search(w)] if _ODD.search(" ".join(words)) else []
+            found = {w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes() for w in odd}
+            plain = [w for w in words if w not in found]
+            blocks = [f" {_SEPARATOR} ".join((*plain[k : k + 100], "")) for k in range(0, len(plain), 100)]
+            coded = tokenizer.encode_batch_fast(blocks, add_special_tokens=False)
+            ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(block.ids, np.uint32) for block in coded)])
+            ends, packed = (4 * np.flatnonzero(ids == mark)).tolist(), ids.tobytes()
+            return found | {w: packed[a:b] for w, a, b in zip(plain, [0, *(end + 4 for end in ends)], ends)}
+
+        stops = encoded([",", "."])
+
+        def learn(words: list[bytes]) -> list[bytes]:
+            """Ids of words; a comma or full stop after a letter or digit is a word of its own."""
+            texts = [w.decode() for w in words]
+            stems = [w[:-1] if w[-1] in stops and w[-2:-1].isalnum() else w for w in texts]
+            known = {w: ids for w in set(stems) if (ids := encoder.known.get(w.encode())) is not None}
+            known |= encoded([w for w in dict.fromkeys(stems) if w not in known])
+            return [known[stem] if len(stem) == len(w) else known[stem] + stops[w[-1]] for stem, w in zip(stems, texts)]
+
+        encoder = WordIds(learn, pa.binary(), known_words)
         cache.clear()
-        bare = Tokenizer.from_file(path)
-        bare.normalizer = normalizers.Sequence([])
-        cache[path] = (Tokenizer.from_file(path), bare, {})
-    tokenizer, bare, known = cache[path]
-    (mark,) = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-
-    def learn_alone(word: bytes) -> None:
-        known[word] = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def learn(words: list[bytes]) -> None:
-        """Encode new words, many per call. They are normalised first, since many then turn out to be known."""
-        text = b" ".join(words).decode()
-        if _ODD.search(text):
-            odd = {w for w in words if _ODD.search(w.decode())}
-            for word in odd:
-                learn_alone(word)
-            words = [w for w in words if w not in odd]
-            text = b" ".join(words).decode()
-        plain = (tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text).encode().split(b" ")
-        new = sorted({w for w in plain if not (w.isascii() and w in known)}) if words else []
-        blocks = [f" {_SEPARATOR} ".join(w.decode() for w in new[k : k + 100]) for k in range(0, len(new), 100)]
-        coded = bare.encode_batch_fast(blocks, add_special_tokens=False)
-        ids = np.array([i for block in coded for i in (*block.ids, mark)], np.uint32)
-        ends, packed = (4 * np.flatnonzero(ids == mark)).tolist(), ids.tobytes()
-        found = {w: packed[a:b] for w, a, b in zip(new, [0, *(end + 4 for end in ends)], ends, strict=False)}
-        known.update((w, found[n] if n in found else known[n]) for w, n in zip(words, plain))
-
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]  # at ASCII white space
-        words = set().union(*split)
-        new = words.difference(known)
-        if len(known) + len(new) > known_words:
-            known.clear()
-            new = words
-        if new:
-            learn(sorted(new))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode
+        cache[path, known_words] = encoder
+    return cache[path, known_words]
 
 
 def write_token_files(
@@ -95,23 +82,17 @@ def write_token_files(
     order of ids, null first, and rows with equal ids stay together in no fixed order. Other columns are
     not written. The vocabulary must drop white space. ``known_words`` bounds the words a worker remembers.
     """
-    end = np.array([end_id], np.uint32).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, start = _encoder(tokenizer_file, known_words), 0
-        for whole in batches:
-            for batch in (whole.slice(k, 500) for k in range(0, whole.num_rows, 500)):
-                packed = [ids + end for ids in encode([t or "" for t in batch["text"].to_pylist()])]
-                counts = np.array([len(p) // 4 for p in packed], np.int64)
-                ends = np.cumsum(counts)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))
-                )
-                places = start + ends - counts
-                start += int(ends[-1]) if len(ends) else 0
-                yield pa.record_batch(
-                    {"id": batch["id"], "start_in_file": pa.array(places), "n_tokens": pa.array(counts), "token_ids": ids}
-                )
+        encoder, start = _encoder(tokenizer_file, known_words), 0
+        for part in text_slices(batches, "text"):
+            ids, bounds = encoder.encode([t.encode().split() for t in part["text"].to_pylist()])  # at ASCII white space
+            ids = np.insert(ids, bounds[1:], end_id)
+            bounds = bounds + np.arange(len(bounds))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            places, counts = pa.array(start + bounds[:-1]), pa.array(np.diff(bounds))
+            yield pa.record_batch({"id": part["id"], "start_in_file": places, "n_tokens": counts, "token_ids": lists})
+            start += int(bounds[-1])
 
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
