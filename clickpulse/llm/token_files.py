@@ -53,9 +53,9 @@ def _encoder(path: str, known_words: int) -> WordIds:
         stops = encoded([",", "."])
 
         def learn(words: list[bytes]) -> list[bytes]:
-            """Ids of words; a comma or full stop after a letter or digit is a word of its own."""
+            """Ids of words; a comma or full stop after an ASCII letter or digit is a word of its own."""
             texts = [w.decode() for w in words]
-            stems = [w[:-1] if w[-1] in stops and w[-2:-1].isalnum() else w for w in texts]
+            stems = [w[:-1] if w[-1] in stops and w[-2:-1].isalnum() and w[-2].isascii() else w for w in texts]
             known = {w: ids for w in set(stems) if (ids := encoder.known.get(w.encode())) is not None}
             known |= encoded([w for w in dict.fromkeys(stems) if w not in known])
             return [known[stem] if len(stem) == len(w) else known[stem] + stops[w[-1]] for stem, w in zip(stems, texts)]
