@@ -50,14 +50,19 @@ SENTENCES = {
     "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "mpl2-title": "Mozilla Public License Version 2.0 1. Definitions",
     "unlicense-free": "This is free and unencumbered software released into the public domain.",
-    "cc0-title": "CC0 1.0 Universal",
+    "cc0-title": "CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+    "cc0-deed": "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication",
     "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the"
     " software and accompanying documentation covered by this license",
     "zlib-permit": "Permission is granted to anyone to use this software for any purpose, including commercial"
     " applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "zlib-altered": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the"
     " original software.",
+    "gnu-sample": "How to Apply These Terms to Your New Programs",
+    "lgpl-sample": "How to Apply These Terms to Your New Libraries",
 }
+# Sentences after which the next notice is a sample for others to copy, not a statement about the text.
+SAMPLES = ("gnu-sample", "lgpl-sample")
 # Licence names and the sentences that show them, in order.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
@@ -74,6 +79,7 @@ RULES = (
     ("MPL-2.0", ("mpl2-title",)),
     ("Unlicense", ("unlicense-free",)),
     ("CC0-1.0", ("cc0-title",)),
+    ("CC0-1.0", ("cc0-deed",)),
     ("BSL-1.0", ("boost-grant",)),
     ("Zlib", ("zlib-permit", "zlib-altered")),
 )
@@ -126,10 +132,10 @@ _INTRODUCTION = (
 )
 # Every known sentence and notice holds one of these; texts without them are passed over.
 CUES = (
-    "(?i)licen[sc]e|permission|redistribut|warranty|public\\s+domain|altered\\s+source|creative\\s+commons"
+    "(?i)licen[sc]e|permission|redistribut|warranty|public\\s+domain|altered\\s+source|apply\\s+these\\s+terms|creative\\s+commons"
     "|\\b(?:MIT|Expat|0?BSD|ISC|[AL]?GPL|MPL|EPL|BSL|Apache|zlib|CC0|CC[\\s-]+BY)"
 )
-_COMMENT_MARKS = r"(?m)^[ \t]*(?:(?://+|/?\*+/?|#+|;+|--+|%+|<!--+|>+|dnl\b|REM\b)[ \t]*)+"
+_COMMENT_MARKS = r"(?m)^[ \t]*(?:(?://+|/?\*+/?|#+|;+|--+|%+|<!--+|>+|dnl\b|REM\b)[ \t]*)++"
 
 
 def normalised(sentence: str) -> str:
@@ -162,6 +168,40 @@ def _follow(pattern: str) -> str:
     return pattern.replace(r"\G ", " ")
 
 
+def _without_samples(ids: Column, samples: Sequence[str], notices: Sequence[str]) -> Column:
+    """Identifiers without each first notice after a sentence that announces a sample."""
+    start = F.struct(F.lit(False).alias("open"), F.array().cast("array<string>").alias("left"))
+
+    def step(state: Column, id_: Column) -> Column:
+        sample = state["open"] & id_.isin(*notices)
+        left = F.when(sample, state["left"]).otherwise(F.array_append(state["left"], id_))
+        return F.struct((id_.isin(*samples) | (state["open"] & ~sample)).alias("open"), left.alias("left"))
+
+    return F.aggregate(ids, start, step, lambda state: state["left"])
+
+
+def _take_run(licenses: Column, name: str, run: Sequence[str]) -> Column:
+    """``licenses`` (``names``, and the identifiers ``left``) after a rule has taken its run as often as it is there.
+
+    Identifiers of a run that stays incomplete are left for shorter rules.
+    """
+    none, size = F.array().cast("array<string>"), len(run)
+    start = F.struct(F.lit(False).alias("found"), none.alias("held"), none.alias("left"))
+
+    def step(state: Column, id_: Column) -> Column:
+        fits = F.get(F.array(*map(F.lit, run)), F.size(state["held"])) == id_
+        last = fits & (F.size(state["held"]) == size - 1)
+        held = F.when(last, none).when(fits, F.array_append(state["held"], id_)).otherwise(state["held"])
+        left = F.when(fits, state["left"]).otherwise(F.array_append(state["left"], id_))
+        return F.struct((state["found"] | last).alias("found"), held.alias("held"), left.alias("left"))
+
+    def end(state: Column) -> Column:
+        names = F.when(state["found"], F.array_append(licenses["names"], F.lit(name))).otherwise(licenses["names"])
+        return F.struct(names.alias("names"), F.concat(state["left"], state["held"]).alias("left"))
+
+    return F.aggregate(licenses["left"], start, step, end)
+
+
 def find_licenses(
     docs: DataFrame,
     text_col: str = "text",
@@ -169,11 +209,12 @@ def find_licenses(
     rules: Sequence[tuple[str, Sequence[str]]] = RULES,
     notices: Mapping[str, tuple[str, str]] = NOTICES,
     cues: str = CUES,
+    samples: Sequence[str] = SAMPLES,
 ) -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses`` (names, sorted).
 
-    A run inside a longer run found in the same document does not count of its own, so a three-clause
-    text is not also a two-clause one. Null and empty texts have none. Columns of these names are replaced.
+    Other licences' sentences may stand between those of a rule. Each sentence counts for the longest rule
+    that it completes, so a three-clause text is not also a two-clause one. Null and empty texts have none. Columns of these names are replaced.
     Other tables of sentences, rules and notices have the form of this module's; texts without ``cues`` are
     passed over.
     """
@@ -182,15 +223,15 @@ def find_licenses(
     patterns |= {name: f"{_INTRODUCTION}{names}" for name, (_, names) in notices.items()}
     rules = [*rules, *((licence, (name,)) for name, (licence, _) in notices.items())]
     ids = F.when(F.col(text_col).rlike(cues), _sentence_ids(F.col(text_col), patterns)).otherwise(none)
-    rest = F.concat(F.lit("|"), F.array_join("license_sentences", "|"), F.lit("|"))
-    names = []
+    stated = _without_samples(F.col("license_sentences"), samples, tuple(notices))
+    state = F.struct(F.array().cast("array<string>").alias("names"), stated.alias("left"))
+    found = docs.withColumn("license_sentences", ids).withColumn("licenses", state)
     for name, run in sorted(rules, key=lambda rule: -len(rule[1])):
-        run_text = "|" + "|".join(run) + "|"
-        names.append(F.when(F.contains(rest, F.lit(run_text)), F.lit(name)))
         if len(run) > 1:
-            rest = F.replace(rest, F.lit(run_text), F.lit("|"))
-    found = F.when(F.size("license_sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))).otherwise(none)
-    return docs.withColumn("license_sentences", ids).withColumn("licenses", found)
+            found = found.withColumn("licenses", _take_run(F.col("licenses"), name, run))
+    single = [F.when(F.array_contains("licenses.left", run[0]), F.lit(name)) for name, run in rules if len(run) == 1]
+    names = F.concat("licenses.names", F.array_compact(F.array(*single)))
+    return found.withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_sort(F.array_distinct(names))).otherwise(none))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

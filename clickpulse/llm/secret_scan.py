@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.storage import read_table
+from clickpulse.llm.storage import put_back, read_table, set_aside
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,15 @@ _WORD = (
     "(?=[A-Za-z0-9]{1,40}(?![A-Za-z0-9]))(?![A-Za-z0-9]*(?i:[bcdfghjklmnpqrstvwxz]{5}))"
     "(?:[0-9]+|[0-9]{8}T[0-9]{4,6}Z?|[0-9]{0,4}(?:[A-Za-z]|[A-Z]+|[A-Z]?[a-z]+|[a-z]*(?:[A-Z][a-z]{2,})+)[0-9]*)(?![A-Za-z0-9])"
 )
+_BETWEEN = "[+/_=-]{1,16}"
 # Each character of a long word or of several words in a row. A short one among random parts may be random too.
 _WORD_CHARACTER = (
-    rf"(?<![A-Za-z0-9])(?=(?=[A-Za-z0-9]{{8}}){_WORD}|{_WORD}[+/_=-]+{_WORD})[A-Za-z0-9]"
-    rf"|(?!^)\G(?:[A-Za-z0-9]|[+/_=-](?=[+/_=-]*{_WORD}))"
+    rf"(?<![A-Za-z0-9])(?=(?=[A-Za-z0-9]{{8}}){_WORD}|{_WORD}{_BETWEEN}{_WORD})[A-Za-z0-9]"
+    rf"|(?!^)\G(?:[A-Za-z0-9]|[+/_=-](?=[+/_=-]{{0,15}}{_WORD}))"
 )
+_MARK = "!"  # stands for an allowed word; no run holds this character
+# Characters of a run that are judged at a time.
+_STRETCH = 250
 # Matches whose positions are summed in one inner pass, so that long lists are not copied per match.
 _BLOCK = 1000
 
@@ -64,9 +68,11 @@ _BLOCK = 1000
 def _random_parts(run: Column, is_hex: Column) -> Column:
     """A run with dots for its words and without allowed values, filled up to a window's length."""
     parts = F.when(is_hex, run).otherwise(F.regexp_replace(F.regexp_replace(run, IDENTIFIERS, "."), _WORD_CHARACTER, "."))
+    # Allowed words are marked first and then widened, each from the start of its part, so that no text is read twice.
+    parts = F.regexp_replace(parts, ALLOWED, _MARK)
     # An allowed word in a name or path says nothing about a value that is long enough to be judged alone.
-    parts = F.regexp_replace(parts, f"[^.=]*{ALLOWED}[^.=/_-]*[/_-](?=[^.=]{{{WINDOW}}})", "")
-    parts = F.regexp_replace(parts, f"[^.=]*{ALLOWED}[^.=]*", "")
+    parts = F.regexp_replace(parts, f"(?<![^.=])[^.=]*{_MARK}[^.=/_{_MARK}-]*[/_-](?=[^.=]{{{WINDOW}}})", "")
+    parts = F.regexp_replace(parts, f"(?<![^.=])[^.={_MARK}]*+{_MARK}[^.=]*+", "")
     return F.concat(parts, F.repeat(F.lit("."), F.lit(WINDOW) - F.length(parts)))
 
 
@@ -96,7 +102,27 @@ def _high_entropy(chars: Column, is_hex: Column) -> Column:
 
     steps = F.slice(F.sequence(F.lit(0), F.size(chars) - WINDOW), 2, F.greatest(F.size(chars) - WINDOW, F.lit(0)))
     start = F.transform(F.array(first), lambda s: F.struct(s.alias("sum"), s.alias("least")))[0]
-    return F.aggregate(steps, start, slide, lambda s: s["least"]) <= limit
+    return (F.size(chars) >= WINDOW) & (F.aggregate(steps, start, slide, lambda s: s["least"]) <= limit)
+
+
+def _random_runs(runs: Column) -> Column:
+    """Whether each of an array of runs has a window of high entropy.
+
+    Runs are cut into short arrays of characters that overlap, so that every window lies in one of them.
+    """
+
+    def cut(run: Column) -> Column:
+        is_hex = run.rlike("^[0-9a-fA-F]+$")
+        mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+        parts = F.regexp_extract_all(_random_parts(run, is_hex), F.lit(f".{{1,{_STRETCH}}}"), F.lit(0))
+        return F.struct(F.when(mixed, parts).otherwise(F.array().cast("array<string>")).alias("parts"), is_hex.alias("is_hex"))
+
+    def judged(run: Column) -> Column:
+        after = F.transform(run["parts"], lambda part, i: F.coalesce(F.left(F.get(run["parts"], i + 1), F.lit(WINDOW - 1)), F.lit("")))
+        stretches = F.zip_with(run["parts"], after, lambda part, more: F.split(F.concat(part, more), ""))
+        return F.exists(stretches, lambda chars: _high_entropy(chars, run["is_hex"]))
+
+    return F.transform(F.transform(runs, cut), judged)
 
 
 def _with_matches(docs: DataFrame, text: str, shape: Shape) -> DataFrame:
@@ -110,15 +136,7 @@ def _with_matches(docs: DataFrame, text: str, shape: Shape) -> DataFrame:
         }
     )
     if shape.kind == "entropy":
-        def candidate(run: Column) -> Column:
-            is_hex = run.rlike("^[0-9a-fA-F]+$")
-            mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
-            return F.struct(F.when(mixed, F.split(_random_parts(run, is_hex), "")).alias("chars"), is_hex.alias("is_hex"))
-
-        plausible = F.transform("_hits", candidate)
-        docs = docs.withColumn("_chars", plausible)
-        real = F.transform("_chars", lambda s: s["chars"].isNotNull() & F.coalesce(_high_entropy(s["chars"], s["is_hex"]), F.lit(False)))
-        return docs.withColumn("_real", real).drop("_any", "_chars")
+        return docs.withColumn("_real", _random_runs(F.col("_hits"))).drop("_any")
     value = F.regexp_extract_all(text, F.lit(shape.pattern), F.lit(shape.group)) if shape.group else F.col("_hits")
     values = F.when(F.col("_any"), value).otherwise(none)
     return docs.withColumn("_real", F.transform(values, lambda v: F.length(v) >= shape.least)).drop("_any")
@@ -156,7 +174,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found in several ways is listed under each kind. Null and empty texts hold no secrets. A column named
     ``secrets`` is replaced.
     """
-    found = docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
+    found = set_aside(docs, _text=F.coalesce(F.col(text_col), F.lit("")))
     for rank, shape in enumerate(SHAPES):
         found = _with_matches(found, "_text", shape).withColumn(f"_spans{rank}", _positions(rank)).drop("_hits", "_rest", "_real")
     names = F.array(*(F.lit(shape.kind) for shape in SHAPES))
@@ -165,18 +183,19 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.sort_array(F.concat(*spans)),
         lambda s: F.struct(s["start"].alias("start"), F.get(names, s["rank"]).alias("kind"), s["stop"].alias("stop")),
     )
-    return found.withColumn("secrets", ordered).drop("_text", *spans)
+    return put_back(found, docs, secrets=ordered)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``; null texts stay null."""
+    left = set_aside(docs, _text=F.col(text_col))
     for shape in SHAPES:
         parts = F.transform(
             "_rest", lambda rest, i: F.concat(rest, F.when(F.get("_real", i), mask).otherwise(F.coalesce(F.get("_hits", i), F.lit(""))))
         )
-        joined = F.when(F.size("_hits") > 0, F.array_join(parts, "")).otherwise(F.col(text_col))
-        docs = _with_matches(docs, text_col, shape).withColumn(text_col, joined).drop("_hits", "_rest", "_real")
-    return docs
+        joined = F.when(F.size("_hits") > 0, F.array_join(parts, "")).otherwise(F.col("_text"))
+        left = _with_matches(left, "_text", shape).withColumn("_text", joined).drop("_hits", "_rest", "_real")
+    return put_back(left, docs, **{text_col: F.col("_text")}).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
