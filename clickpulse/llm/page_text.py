@@ -47,6 +47,14 @@ _ASIDE_NAMES = _ADVERT_NAMES | set(
     " newsletter-signup newsletter-form social-links social-icons social-media related-posts related-articles"
     " related-stories related-content comment-list comments-area comments-section comment-form disqus_thread".split()
 )
+# Compound names of the same parts, such as reader-comments or cookie-consent-banner.
+_ASIDE_COMPOUND = re.compile(
+    "(?:(?:reader|user|post|article|page|site|google|top|bottom)s?[-_])?(?:comments?|cookies?|consent|gdpr|advert(?:s|isements?|ising)?|newsletter)"
+    "(?:[-_]?(?:list|section|area|box|banner|wrapper|wrap|container|form|bar|block|thread|consent|notice|overlay|popup|signup))*"
+)
+# An element with one of these names alone, or a form, may also hold a whole page's content.
+_VAGUE_NAMES = {"widget", "social", "banner", "notice", "notices", "promo", "promotion", "share", "sharing", "modal"}
+_HIDDEN = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'])*?(?:\shidden(?![\w-])|\sstyle\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 # Parts of running text: their names often describe the words in them, as in highlighted code or anchors.
 _TEXT_PARTS = (_INLINE - {"td", "th"}) | {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -65,26 +73,38 @@ def _marks(attributes: str | None) -> dict[str, set[str]]:
     return {k.lower(): set(v.strip("\"'").lower().split()) for k, v in _MARKS.findall(attributes)} if attributes else {}
 
 
-def _is_aside(name: str, marks: dict[str, set[str]]) -> bool:
-    """Whether an element's names say that it is not part of the article."""
+def _is_aside(name: str, marks: dict[str, set[str]], attributes: str | None) -> bool:
+    """Whether an element is hidden, or its names say that it is not part of the article."""
     if name in ("html", "body"):
         return False
+    if attributes and ("hidden" in attributes.lower() or "none" in attributes.lower()) and _HIDDEN.match(attributes):
+        return True
     if name in _TEXT_PARTS:
         return not _ADVERT_NAMES.isdisjoint(marks.get("class", ()))
-    return any(not _ASIDE_NAMES.isdisjoint(names) for names in marks.values())
+    return any(not _ASIDE_NAMES.isdisjoint(names) or any(map(_ASIDE_COMPOUND.fullmatch, names)) for names in marks.values())
+
+
+def _doubt(name: str, marks: dict[str, set[str]]) -> int:
+    """How sure it is to leave an element out: 0 if it never holds the content, 2 if it may well do, else 1."""
+    if name in _DROPPED - {"form"} or name == "header":
+        return 0
+    telling = {n for names in marks.values() for n in names if n in _ASIDE_NAMES or _ASIDE_COMPOUND.fullmatch(n)}
+    return 2 if telling <= _VAGUE_NAMES else 1
 
 
 def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
     """A page's text blocks, its other text, and whether its markup says where the article is.
 
     An element that would be left out is kept if it holds the page's article: the only main part, or an
-    article longer than all text outside. Shorter ones are readers' comments or links to other pages.
+    article longer than all text outside. Shorter ones are readers' comments or links to other pages. On a
+    page without such marks, a form or widget with more text than is left stays too, and if no text is left,
+    the left-out element with most of it, unless it is a menu, header or footer.
     """
     html, kept = html or "", set()
-    blocks, holders = _read_blocks(html, kept)
+    blocks, holders, doubts = _read_blocks(html, kept)
     while holders:
         kept |= holders
-        inner, holders = _read_blocks(html, kept)
+        inner, holders, _ = _read_blocks(html, kept)
         sizes: dict[int, int] = {}
         for _, text, opened in inner:
             sizes[opened] = sizes.get(opened, 0) + len(text)
@@ -93,18 +113,32 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str], bool]:
         found = max((r for r, _, _ in inner), default=0)
         longest = max((sizes[o] for r, _, o in inner if r == found), default=0)
         if found > top and (found == 1 or longest > outside):
-            blocks = inner
+            blocks, doubts = inner, {}
+    while doubts and max((r for r, _, _ in blocks), default=0) <= 0:
+        left = sum(len(t) for r, t, _ in blocks if r == 0)
+        sizes = dict.fromkeys(doubts, 0)
+        for region, text, opened in blocks:
+            if region < 0:
+                sizes[opened] += len(text)
+        size, at = max(((size, at) for at, size in sizes.items() if doubts[at] > (left > 0)), default=(0, 0))
+        if size <= left:
+            break
+        kept.add(at)
+        blocks, _, doubts = _read_blocks(html, kept)
     top = max((r for r, _, _ in blocks), default=0)
     main = [t for r, t, _ in blocks if r == top and r >= 0]
     return main, [t for r, t, _ in blocks if r != top or r < 0], top > 0
 
 
-def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]], set[int]]:
-    """Text blocks with their region and where it opened, and left-out elements that hold a higher region.
+def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]], set[int], dict[int, int]]:
+    """Text blocks with their region (-1 if left out) and where it opened, and the left-out elements.
+
+    Those that hold a higher region come first, then all with the doubt about each.
 
     Elements are named by the position after their start tag; those in ``kept`` are not left out.
     """
     blocks: list[tuple[int, str, int]] = []
+    doubts: dict[int, int] = {}
     holders: dict[int, int] = {}  # by position, the highest region inside a left-out element
     holder = 0
     words: list[str] = []
@@ -116,7 +150,7 @@ def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]],
         words.clear()
         if text:
             region = max(regions, default=0)
-            blocks.append((-1, text, 0) if dropped else (region, text, regions[region][2] if region else 0))
+            blocks.append((-1, text, holder) if dropped else (region, text, regions[region][2] if region else 0))
 
     while True:
         tag = _TAG.search(html, position)
@@ -161,9 +195,10 @@ def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]],
             continue
         marks = _marks(attributes)
         region = _region(name, marks)
-        if position not in kept and (name in _DROPPED or _is_aside(name, marks) or (name == "header" and not regions)):
+        if position not in kept and (name in _DROPPED or _is_aside(name, marks, attributes) or (name == "header" and not regions)):
             close_block()
             dropped, depth, holder = name, 1, position
+            doubts[holder] = _doubt(name, marks)
             if region > max(regions, default=0):
                 holders[holder] = region
         elif region and region not in regions:
@@ -171,7 +206,7 @@ def _read_blocks(html: str, kept: set[int]) -> tuple[list[tuple[int, str, int]],
             regions[region] = [name, 1, position]
     close_block()
     top = max((r for r, _, _ in blocks), default=0)
-    return blocks, {at for at, region in holders.items() if region > top}
+    return blocks, {at for at, region in holders.items() if region > top}, doubts
 
 
 def repeated_runs(pages: np.ndarray, tokens: np.ndarray, least: int, same: np.ndarray | None = None) -> np.ndarray:

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.storage import read_table
+from clickpulse.llm.storage import put_back, read_table, set_aside
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -147,14 +147,14 @@ def judge_quality(
     """
     weights = bin_weights(docs, trusted_sample(labels, id_col, trusted_documents), id_col, text_col, bins, prior)
     table = F.from_json(F.lit("[" + ",".join(f"{w:.6f}" for w in weights) + "]"), "array<double>")
-    counted = text_statistics(docs, text_col)
+    counted = text_statistics(set_aside(docs, text=F.col(text_col)))
     total = F.aggregate(gram_bins(bins), F.lit(0.0), lambda sum_, b: sum_ + F.get(table, b.cast("int")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = counted.withColumn("_score", total / F.greatest(2 * F.size("_hashes"), F.lit(1)))
     numbers = F.struct(*STATISTICS, F.col("_score").alias("score"))
-    others = [F.col(c) for c in docs.columns if c not in (*STATISTICS, "score")]
     # A generator yields the numbers, so a filter on them is not pushed below and evaluated inside lambdas.
-    judged = scored.select(*others, F.inline(F.array(numbers)))
+    inlined = scored.select("row", F.inline(F.array(numbers)))
+    judged = put_back(inlined, docs, **{c: F.col(c) for c in (*STATISTICS, "score")})
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 

@@ -35,6 +35,29 @@ def test_an_element_around_the_article_stays():
     assert main('<p>a story without marks<div class="comments"><article>first</article><article>second</article></div>') == ["a story without marks"]
 
 
+def test_a_page_keeps_its_only_text():
+    def main(html):
+        return page_text.page_blocks(html)[0]
+
+    nav = '<nav><a>a menu that is longer than the story of this page</a></nav>'
+    for opened, closed in (('<form id="aspnetForm">', "</form>"), ('<div class="widget">', "</div>"), ('<div class="content social">', "</div>")):
+        assert main(f"<body>{nav}{opened}<h1>News</h1><p>the story{closed}<footer>end</footer>") == ["News", "the story"]
+        assert main(f"<body><h1>News</h1>{opened}<p>the whole story<form>ask</form>{closed}") == ["News", "the whole story"]
+    assert main(f"<body>{nav}<footer>end</footer>") == []
+    assert main("<p>story</p><div class='comments'>a comment longer than the story") == ["story"]
+
+
+def test_named_and_hidden_parts_go():
+    def main(html):
+        return page_text.page_blocks(html)[0]
+
+    for mark in ("class='comment-section'", "id=commentlist", "class='x reader-comments'", 'class="cookie-consent-banner"', "class=advertisement-box",
+                 "hidden", "style='color: red; display: none'", 'title="a b" hidden=""'):
+        assert main(f"<article><p>the story</p><div {mark}>other words</div></article>") == ["the story"], mark
+    for mark in ("title='a hidden gem'", "class='no-comments'", "data-hidden=1", "style='display:block'", "class='commented-code'"):
+        assert main(f"<article><p>the story</p><div {mark}>more words</div></article>") == ["the story", "more words"], mark
+
+
 def test_repeated_runs_match_brute_force():
     draw = np.random.default_rng(6)
     for least in (2, 3, 5):
