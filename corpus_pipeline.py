@@ -15,7 +15,7 @@ from clickpulse.llm.pieces import encode_pieces, piece_file
 from clickpulse.llm.quality import judge_quality
 from clickpulse.llm.secret_scan import redact_secrets
 from clickpulse.llm.simhash import near_duplicates
-from clickpulse.llm.storage import read_table, stored
+from clickpulse.llm.storage import put_back, read_table, set_aside, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,10 +36,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source has its target share of words."""
-    mixed = mix_sources(docs, cycled_weights(docs)).groupBy("doc_id").agg(F.max("repeats").alias("_repeats"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_repeats").cast("int")))
-    joined = docs.join(mixed.where("_repeats > 0"), "doc_id")
-    return joined.withColumn("_copy", copies).select(*docs.columns)
+    mixed = mix_sources(docs, cycled_weights(docs)).groupBy("doc_id").agg(F.max("repeats").cast("int").alias("repeats"))
+    taken = set_aside(docs, doc_id=F.col("doc_id")).join(mixed.where("repeats > 0"), "doc_id")
+    return put_back(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats"))), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
