@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _END_FIELD = "__end"
+# New in every process, so that no payload can hold it and pass itself off as closed.
+_END_MARK = uuid.uuid4().hex
 
 # Standard JSON only: Spark's reader would otherwise accept single quotes and NaN.
 STRICT_JSON_OPTIONS = {
@@ -25,7 +29,7 @@ def parse_objects(value: Column, schema: StructType) -> Column:
     last element of our own, anything that follows shows: as one more element, or as an error.
     """
     marked = StructType([*schema.fields, StructField(_END_FIELD, StringType())])
-    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"1"}}]'))
+    text = F.concat(F.lit("["), value, F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]'))
     return F.from_json(text, ArrayType(marked), STRICT_JSON_OPTIONS)
 
 
@@ -35,7 +39,7 @@ def only_object(objects: Column) -> Column:
     Takes a column holding the result of ``parse_objects``; given the expression itself, each use here
     would parse the text again.
     """
-    closed = (F.size(objects) == 2) & F.get(objects, F.lit(1))[_END_FIELD].isNotNull()
+    closed = (F.size(objects) == 2) & F.get(objects, F.lit(1))[_END_FIELD].eqNullSafe(_END_MARK)
     return F.when(closed, F.get(objects, F.lit(0)))
 
 

@@ -31,25 +31,21 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ENVELOPE_COLUMNS)
     ``malformed``, and the seven event fields with ``user_id`` as BIGINT and the rest as text.
     Fields of a malformed payload are all null.
 
-    The parse sits in a generator so that later filters on decoded fields cannot be pushed below
-    it and copy the JSON parse into every predicate: each payload is parsed exactly once. Text
+    The parse and the user id sit in generators, so that later filters on decoded fields cannot be pushed
+    below them and copy their expressions into every predicate: each is computed exactly once. Text
     after the object (which Spark's parser would ignore) makes the payload malformed.
     """
     parsed = parse_objects(F.col("value"), EVENT_TEXT_SCHEMA)
     rows = messages.select(*keep, F.explode(F.array(parsed)).alias("_objects"))
     rows = rows.select(*keep, only_object(F.col("_objects")).alias("_event"))
-    event = F.col("_event")
-    user_text = event["user_id"].cast("string")
-    user_id = parse_truncated_long(user_text)
-    not_object = event.isNull()
-    bad_user_id = user_text.isNotNull() & user_id.isNull()
-    decode_error = F.when(not_object, F.lit("not_object")).when(bad_user_id, F.lit("bad_user_id"))
-    rows = rows.select(*keep, "_event", decode_error.alias("decode_error"))
+    user_text = F.col("_event.user_id").cast("string")
+    rows = rows.select(*keep, "_event", F.explode(F.array(parse_truncated_long(user_text))).alias("_user_id"))
+    event, user_id = F.col("_event"), F.col("_user_id")
+    bad_user_id = user_id.isNull() & F.col("_event.user_id").cast("string").isNotNull()
+    decode_error = F.when(event.isNull(), F.lit("not_object")).when(bad_user_id, F.lit("bad_user_id"))
+    rows = rows.select(*keep, "_event", "_user_id", decode_error.alias("decode_error"))
     ok = F.col("decode_error").isNull()
-    fields = []
-    for name in EVENT_FIELDS:
-        value = user_id if name == "user_id" else event[name]
-        fields.append(F.when(ok, value).alias(name))
+    fields = [F.when(ok, user_id if name == "user_id" else event[name]).alias(name) for name in EVENT_FIELDS]
     return rows.select(*keep, "decode_error", (~ok).alias("malformed"), *fields)
 
 

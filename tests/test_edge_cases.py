@@ -47,6 +47,8 @@ PAYLOADS = [
     ('{"user_id":1,"country":"US"} junk }', "malformed_json"),
     ('{"user_id":0.9999999999999999999,"country":"US"}', "zero_user_id"),
     ('{"user_id":1.5e1,"country":"US"}', None),
+    # An object followed by one that poses as the parser's end mark.
+    ('{"user_id":1,"country":"US"},{"__end":"1"}]', "malformed_json"),
     ("{'user_id':1,'country':'US'}", "malformed_json"),
     ('[{"user_id":1,"country":"US"}]', "malformed_json"),
     ("null", "malformed_json"),
@@ -254,3 +256,10 @@ def test_command_line_runner(spark, data_root, tmp_path):
     out = str(tmp_path / "top")
     assert main(["events.top_pages", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_user_id_is_computed_once(spark):
+    validated = validate_events(decode_events(envelopes(spark, ['{"user_id":1,"country":"US"}'])))
+    counts = validated.where("is_valid and user_id > 5").groupBy("country").count()
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("decimal(38,18)") == 1 and plan.count("from_json") == 1
