@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import metrics, reports, users
-from clickpulse.session import prepare_session
+from clickpulse.operators import flows, metrics, reports, users
+from clickpulse.session import new_run_dir, prepare_session
 from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path
 
 EVENTS_TABLE = "web_events"
@@ -227,3 +229,42 @@ SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_later, any_value(
        count(*) AS active_users
 FROM a JOIN c USING (user_id) JOIN n USING (cohort_date) GROUP BY 1, 2
 """
+
+
+def page_click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewers of each page click on it and then go on to another page within a day."""
+    return flows.page_click_funnel(stored_events(spark, data_dir))
+
+
+PAGE_CLICK_FUNNEL_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, page_url, event_type, timezone('UTC', "timestamp") AS ts FROM web_events
+  WHERE timezone('UTC', "timestamp") <> TIMESTAMP '1970-01-01 00:00:00'
+),
+v AS (SELECT * FROM e WHERE event_type = 'page_view'),
+c AS (
+  SELECT DISTINCT v.user_id, v.page_url, v.ts AS seen, e.ts AS clicked FROM v JOIN e USING (user_id, page_url)
+  WHERE e.event_type = 'button_click' AND e.ts > v.ts AND e.ts <= v.ts + INTERVAL 24 HOUR
+),
+w AS (
+  SELECT DISTINCT c.user_id, c.page_url FROM c JOIN v ON v.user_id = c.user_id AND v.page_url <> c.page_url
+  WHERE v.ts > clicked AND v.ts <= seen + INTERVAL 24 HOUR
+)
+SELECT page_url, viewers, coalesce(clickers, 0) AS clickers, coalesce(continued, 0) AS continued
+FROM (SELECT page_url, count(DISTINCT user_id) AS viewers FROM v GROUP BY 1)
+LEFT JOIN (SELECT page_url, count(DISTINCT user_id) AS clickers FROM c GROUP BY 1) USING (page_url)
+LEFT JOIN (SELECT page_url, count(*) AS continued FROM w GROUP BY 1) USING (page_url)
+"""
+
+
+def page_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages ranked by where visitors end up when they move from page to page."""
+    events, root = users.with_known_time(stored_events(spark, data_dir)), new_run_dir(spark, "page-flow")
+    tables = itertools.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{root}/{next(tables)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return flows.flow_rank(events.select("page_url").distinct(), flows.page_moves(events), store)

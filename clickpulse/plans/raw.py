@@ -14,7 +14,7 @@ from clickpulse.config import DAU_BLOCK_OFFSETS
 from clickpulse.functions.json import STRICT_JSON_OPTIONS
 from clickpulse.functions.text import field_listing_text
 from clickpulse.functions.timestamps import payload_time_format
-from clickpulse.operators import audits, metrics
+from clickpulse.operators import audits, metrics, shifts
 from clickpulse.operators.decode import rekey_by_country as add_routing_keys
 from clickpulse.operators.quality import dead_letter_records as build_dead_letters
 from clickpulse.plans.messages import (
@@ -24,6 +24,7 @@ from clickpulse.plans.messages import (
     validated_messages,
     with_messages,
 )
+from clickpulse.session import new_run_dir
 from clickpulse.sources.topics import distinct_messages
 
 _FIELDS = ("event_type", "user_id", "page_url", "button_id", "timestamp", "country", "device_type")
@@ -403,3 +404,43 @@ REJECTED_COUNTRY_VALUES_SQL = with_messages("""
 SELECT country, count(*) AS messages, count(DISTINCT user_id) AS users
 FROM mv WHERE error_code = 'invalid_country' GROUP BY country
 """)
+
+
+def unusual_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute windows of each country, and whether they hold far more or fewer valid events than usual for their hour of the week."""
+    counts = metrics.country_window_counts(_valid_messages(spark, data_dir, "record_ts", "country"))
+    path = f"{new_run_dir(spark, 'window-counts')}/counts"
+    counts.select("country", "window_start", F.col("event_count").alias("events")).write.parquet(path)
+    return shifts.unusual_rates(spark.read.parquet(path))
+
+
+UNUSUAL_COUNTRY_RATES_SQL = with_messages("""
+, counted AS (SELECT country, time_bucket(INTERVAL 5 MINUTE, record_ts) AS window_start, count(*) AS n FROM mv WHERE is_valid GROUP BY 1, 2),
+  grid AS (SELECT country, unnest(generate_series((SELECT min(window_start) FROM counted), (SELECT max(window_start) FROM counted), INTERVAL 5 MINUTE))
+               AS window_start FROM (SELECT DISTINCT country FROM counted)),
+  filled AS (SELECT country, window_start, coalesce(n, 0) AS events, isodow(window_start) AS d, hour(window_start) AS h
+        FROM grid LEFT JOIN counted USING (country, window_start)),
+  usual AS (SELECT *, median(events) OVER (PARTITION BY country, d, h) AS expected FROM filled),
+  ranged AS (SELECT *, median(abs(events - expected)) OVER (PARTITION BY country, d, h) AS spread FROM usual)
+SELECT country, window_start, events, expected, spread, abs(events - expected) > 5 * greatest(spread, 1) AS unusual FROM ranged
+""")
+
+
+def reject_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source partition, the day on which its share of rejected messages shifted most, and whether chance explains it."""
+    messages = distinct_messages(validated_messages(spark, data_dir), "is_valid", F.to_date("record_ts").alias("day"))
+    days = messages.groupBy("src_partition", "day").agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("is_valid")).alias("rejects"))
+    return shifts.share_shifts(days)
+
+
+REJECT_SHARE_SHIFTS_SQL = with_messages("""
+, days AS (SELECT src_partition, CAST(record_ts AS DATE) AS day, count(*) AS n, count(*) FILTER (NOT is_valid) AS k FROM mv GROUP BY 1, 2),
+  sums AS (SELECT *, sum(n) OVER p AS m, sum(k) OVER p AS r, sum(n) OVER a AS all_m, sum(k) OVER a AS all_r FROM days
+        WINDOW a AS (PARTITION BY src_partition), p AS (PARTITION BY src_partition ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+  furthest AS (SELECT *, abs(all_m * r - all_r * m) AS distance FROM sums WHERE m IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY src_partition ORDER BY abs(all_m * r - all_r * m) DESC, day) = 1)
+SELECT src_partition, day AS change_date, r / m AS share_before, (all_r - r) / (all_m - m) AS share_after,
+       CASE WHEN all_r IN (0, all_m) THEN 0 ELSE distance / sqrt(all_m::DOUBLE * all_r * (all_m - all_r)) END AS strength,
+       CASE WHEN all_r IN (0, all_m) THEN false ELSE distance / sqrt(all_m::DOUBLE * all_r * (all_m - all_r)) > 1.63 END AS shifted
+FROM furthest
+""")
