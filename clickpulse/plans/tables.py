@@ -5,6 +5,7 @@ SQL datasets and the dashboard refresh. Outputs go to a fresh folder under the s
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 from collections.abc import Callable
 
@@ -26,7 +27,7 @@ from clickpulse.schemas import DAU
 from clickpulse.schemas import EVENTS_TABLE as EVENTS_SCHEMA
 from clickpulse.session import new_run_dir, prepare_session, scratch_root
 from clickpulse.sources.files import current_version, version_path
-from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path, write_day_sorted, write_lookup_copy
+from clickpulse.sources.tables import read_dau_blocks, read_events_table, table_path, write_day_sorted, write_lookup_copy, write_search_copy
 from clickpulse.sources.topics import distinct_messages, read_topic_dump
 from clickpulse.streaming.ingest import ingest_topic_dump
 from clickpulse.streaming.loads import LOADED_SCHEMAS, start_topic_load
@@ -336,6 +337,34 @@ FROM web_events WHERE event_type = 'button_click' AND page_url = '/page/1'
 """
 
 
+# Searches answered from the one copy that serves pages, users and times alike.
+SEARCHES = {
+    "page": "page_url = '/page/2'",
+    "user": "user_id = 100000000",
+    "time": "timestamp >= TIMESTAMP '2025-03-12 14:00:00' AND timestamp < TIMESTAMP '2025-03-12 18:00:00'",
+}
+
+
+def lookup_by_page_user_or_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of a page, of a user and of a span of hours, each found in the same copy, most of which it skips."""
+    prepare_session(spark)
+    root = current_copy(spark, table_path(data_dir, EVENTS_TABLE), "events-for-search", write_search_copy)
+    copy = read_events_table(spark, current_version(spark, root))
+    found = [copy.where(condition).select(F.lit(name).alias("search"), "*") for name, condition in SEARCHES.items()]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+LOOKUP_BY_PAGE_USER_OR_TIME_SQL = """
+WITH e AS (
+  SELECT event_type, user_id, page_url, button_id, timezone('UTC', "timestamp") AS "timestamp", country, device_type FROM web_events
+)
+SELECT 'page' AS search, * FROM e WHERE page_url = '/page/2'
+UNION ALL SELECT 'user', * FROM e WHERE user_id = 100000000
+UNION ALL SELECT 'time', * FROM e
+WHERE "timestamp" >= TIMESTAMP '2025-03-12 14:00:00' AND "timestamp" < TIMESTAMP '2025-03-12 18:00:00'
+"""
+
+
 # ---------------------------------------------------------------- SQL datasets and the dashboard
 
 SQL_DATABASE = "clickstream"

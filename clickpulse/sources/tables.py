@@ -67,3 +67,40 @@ def write_lookup_copy(
         .option(f"parquet.enable.dictionary#{bloom_column}", "false")
         .parquet(path)
     )
+
+
+def _bucket_bounds(events: DataFrame, columns: tuple[str, ...], buckets: int, sample: int) -> dict[str, list]:
+    """For each column the values that cut it into ``buckets`` of about as many rows, read from at most ``sample`` rows."""
+    rows = events.select(*columns).orderBy(F.xxhash64(*events.columns)).limit(sample).collect()
+    bounds = {}
+    for column in columns:
+        values = sorted(row[column] for row in rows if row[column] is not None)
+        bounds[column] = sorted({values[k * len(values) // buckets] for k in range(1, buckets)}) if values else []
+    return bounds
+
+
+def write_search_copy(
+    events: DataFrame,
+    path: str,
+    columns: tuple[str, ...] = ("page_url", "user_id", "timestamp"),
+    bits: int = 4,
+    sample: int = 10_000,
+    row_group_bytes: int = 16 << 20,
+) -> None:
+    """Write one copy of events in which a filter on any one of ``columns`` skips most of the data.
+
+    Every column is cut into ``2 ** bits`` ranges, and rows follow a Z-order curve over them: the ranges' numbers with
+    their bits interleaved. Rows close on the curve are close in every column, so Parquet's min/max
+    statistics are narrow for each. The ranges come from a bounded sample, which affects only how well data is
+    skipped. Rows of a popular page or user are spread by the other columns. ``path`` must not exist yet.
+    """
+    bounds = _bucket_bounds(events, columns, 2**bits, sample)
+    place = F.lit(0)
+    for k, column in enumerate(columns):
+        number = sum((F.coalesce(F.col(column) >= F.lit(b), F.lit(False)).cast("int") for b in bounds[column]), F.lit(0))
+        for bit in range(bits):
+            one = F.shiftright(number, bit).bitwiseAND(F.lit(1))
+            place = place.bitwiseOR(F.shiftleft(one, bit * len(columns) + len(columns) - 1 - k))
+    order = ["_place", *columns]
+    laid_out = events.withColumn("_place", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+    laid_out.write.mode("errorifexists").option("parquet.block.size", row_group_bytes).parquet(path)
