@@ -107,19 +107,19 @@ class PieceModel:
         return array("i", reversed(out)).tobytes()
 
     def learn(self, words: list[str]) -> list[bytes]:
-        """Packed ids of sorted distinct words, given without the mark before them, in one walk over their trie."""
+        """Packed ids of distinct words, given without the mark before them, in one walk over their trie."""
         if self.n_joins > self.words.most_words:
             self.joins.clear()
             self.grown.clear()
             self.n_joins = 0
-        found_ids: list[bytes] = []
+        found_ids: dict[str, bytes] = {}
         ids, tails, joins = self.ids, self.tails, self.joins
         before, starts = "", [0]  # starts[n]: where the last piece of the first n characters begins
-        for word in words:
-            if word.startswith(MARK):  # runs of spaces have pieces of equal score: left to the library
-                found_ids.append(np.array(self.library.encode(word.replace(MARK, " ")), np.int32).tobytes())
+        for own in sorted(words):
+            if own.startswith(MARK):  # runs of spaces have pieces of equal score: left to the library
+                found_ids[own] = np.array(self.library.encode(own.replace(MARK, " ")), np.int32).tobytes()
                 continue
-            word = MARK + word
+            word = MARK + own
             shared = len(os.path.commonprefix((before, word)))
             del starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
@@ -140,9 +140,9 @@ class PieceModel:
                     if holds:
                         starts.append(start)
                         break
-            found_ids.append(self.packed(word, starts))
+            found_ids[own] = self.packed(word, starts)
             before = word
-        return found_ids
+        return [found_ids[word] for word in words]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin and end; an empty text has none."""

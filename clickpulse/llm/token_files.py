@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +30,11 @@ _SEPARATOR = "\0"
 _ODD = re.compile(r"<\||[^\S ]|\0")
 
 
-def _encoder(path: str, known_words: int) -> WordIds:
-    """The encoder of this process for a vocabulary that drops white space, so that a text's ids are its words' ids in turn."""
+def _encoder(path: str, known_words: int) -> tuple[WordIds, bool]:
+    """The encoder of this process, and whether its vocabulary reads upper case as lower.
+
+    The vocabulary drops white space, so that a text's ids are its words' ids in turn.
+    """
     cache = process_cache("token_words")
     if (path, known_words) not in cache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,21 +52,23 @@ def _encoder(path: str, known_words: int) -> WordIds:
             coded = tokenizer.encode_batch_fast(blocks, add_special_tokens=False)
             ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(block.ids, np.uint32) for block in coded)])
             ends, packed = (4 * np.flatnonzero(ids == mark)).tolist(), ids.tobytes()
-            return found | {w: packed[a:b] for w, a, b in zip(plain, [0, *(end + 4 for end in ends)], ends)}
+            found |= {w: packed[a:b] for w, a, b in zip(plain, [0, *(end + 4 for end in ends)], ends)}
+            return {w: found[w] for w in words} if odd else found
 
-        stops = encoded([",", "."])
+        stops = {w.encode(): ids for w, ids in encoded([",", "."]).items()}
 
         def learn(words: list[bytes]) -> list[bytes]:
             """Ids of words; a comma or full stop after an ASCII letter or digit is a word of its own."""
-            texts = [w.decode() for w in words]
-            stems = [w[:-1] if w[-1] in stops and w[-2:-1].isalnum() and w[-2].isascii() else w for w in texts]
-            known = {w: ids for w in set(stems) if (ids := encoder.known.get(w.encode())) is not None}
-            known |= encoded([w for w in dict.fromkeys(stems) if w not in known])
-            return [known[stem] if len(stem) == len(w) else known[stem] + stops[w[-1]] for stem, w in zip(stems, texts)]
+            stems = [w[:-1] if w[-1:] in stops and w[-2:-1].isalnum() else w for w in words]
+            known = {w: encoder.known.get(w) for w in stems}
+            new = [w for w, ids in known.items() if ids is None]
+            known.update(zip(new, encoded([w.decode() for w in new]).values()))
+            return [known[stem] if len(stem) == len(w) else known[stem] + stops[w[-1:]] for stem, w in zip(stems, words)]
 
         encoder = WordIds(learn, pa.binary(), known_words)
         cache.clear()
-        cache[path, known_words] = encoder
+        read = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        cache[path, known_words] = encoder, all(read(c) == c.lower() for c in string.ascii_uppercase)
     return cache[path, known_words]
 
 
@@ -84,9 +90,10 @@ def write_token_files(
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = _encoder(tokenizer_file, known_words), 0
+        (encoder, any_case), start = _encoder(tokenizer_file, known_words), 0
         for part in text_slices(batches, "text"):
-            ids, bounds = encoder.encode([t.encode().split() for t in part["text"].to_pylist()])  # at ASCII white space
+            texts = [t.encode() for t in part["text"].to_pylist()]
+            ids, bounds = encoder.encode([(t.lower() if any_case else t).split() for t in texts])  # at ASCII white space
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))

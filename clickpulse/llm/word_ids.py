@@ -13,7 +13,7 @@ class WordIds:
     """Remembers the ids of words, up to ``most_words`` of them or those of one call."""
 
     def __init__(self, learn: Callable[[list], list[bytes]], kind: pa.DataType, most_words: int):
-        self.learn = learn  # packed 32-bit ids of sorted distinct words
+        self.learn = learn  # packed 32-bit ids of distinct words
         self.kind = kind
         self.most_words = most_words
         self.known: dict = {}
@@ -25,10 +25,10 @@ class WordIds:
             return np.zeros(0, np.int32), ends
         numbered = pa.array(list(chain.from_iterable(split)), self.kind).dictionary_encode()
         distinct, known = numbered.dictionary.to_pylist(), self.known
-        new = sorted(w for w in distinct if w not in known)
+        new = [w for w in distinct if w not in known]
         if len(known) + len(new) > self.most_words:
             known.clear()
-            new = sorted(distinct)
+            new = distinct
         known.update(zip(new, self.learn(new), strict=True))
         packed = pa.array([known[w] for w in distinct], pa.large_binary()).take(numbered.indices)
         _, offsets, values = packed.buffers()
