@@ -265,11 +265,17 @@ def current_copy(spark: SparkSession, source_path: str, kind: str, write: Callab
 
 
 def compact_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the events table into a day-partitioned, time-sorted copy; returns it read back."""
+    """Compact the events table into a day-partitioned, time-sorted copy; returns it read back.
+
+    A table that has not changed since keeps its copy, from which ``time_range_scan`` reads too.
+    """
+    return read_compacted(spark, compacted_events(spark, data_dir))
+
+
+def compacted_events(spark: SparkSession, data_dir: str) -> str:
+    """Where the compacted copy of the events table is, written if the table has changed."""
     prepare_session(spark)
-    root = new_run_dir(spark, "events-compacted")
-    compact_table(spark, table_path(data_dir, EVENTS_TABLE), root)
-    return read_compacted(spark, root)
+    return current_copy(spark, table_path(data_dir, EVENTS_TABLE), "events-by-day", write_day_sorted)
 
 
 COMPACT_EVENTS_TABLE_SQL = """
@@ -306,9 +312,7 @@ RANGE_END = dt.datetime(2025, 3, 17)
 
 def time_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """German events of 10-16 March 2025 read from the compacted copy, touching only those days."""
-    prepare_session(spark)
-    root = current_copy(spark, table_path(data_dir, EVENTS_TABLE), "events-by-day", write_day_sorted)
-    return events_in_range(read_compacted(spark, root), RANGE_COUNTRY, RANGE_START, RANGE_END)
+    return events_in_range(read_compacted(spark, compacted_events(spark, data_dir)), RANGE_COUNTRY, RANGE_START, RANGE_END)
 
 
 TIME_RANGE_SCAN_SQL = """
