@@ -90,7 +90,11 @@ def anchors(bits: np.ndarray, near: bool) -> tuple[np.ndarray, np.ndarray]:
 
 
 def near_links(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes (columns ``node`` and distinct ``bits``) at most two bits apart."""
+    """Pairs ``a``, ``b`` of nodes (columns ``node`` and distinct ``bits``) at most two bits apart.
+
+    The join is a merge join by hint: Spark takes the many anchor rows to be as few as the nodes, and would
+    gather them in the driver to broadcast them.
+    """
 
     def placed(near: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +110,7 @@ def near_links(nodes: DataFrame) -> DataFrame:
     copies = nodes.mapInArrow(placed(True), "key long, node long, bits long")
     x, y = homes.alias("x"), copies.alias("y")
     close = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= MAX_BITS
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.bits") < F.col("y.bits")) & close)
+    pairs = x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.bits") < F.col("y.bits")) & close)
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
