@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -88,22 +89,38 @@ def flow_rank(
     From a page no move leaves, and with a chance of one less ``damping`` from any page, the way goes on at any page. Both
     give every page the same, so ranks are in proportion to weights of one plus ``damping`` times the weight that
     moves bring. Every few ``steps`` the weights are written with ``store`` (which reads them back), until none has changed by
-    more than the share ``close`` since the last time.
+    more than the share ``close`` since the last time. They are then scaled to the sum that the solution would have if its
+    weights were in the same proportions; their sum alone would take most of the steps to settle.
+
+    Pages are numbered, since their names can be long. Moves are dealt to tasks by source once and kept there on disk,
+    so that a step shuffles only numbers and weights.
     """
-    out = Window.partitionBy("source")
-    edges = store(moves.select("source", "target", (F.col("moves") / F.sum("moves").over(out)).alias("share")))
-    pages = store(pages.select("page_url"))
-    weights, total, change = pages.withColumn("weight", F.lit(1.0)), 1.0, 1.0
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = store(pages.where("page_url is not null").select("page_url", F.monotonically_increasing_id().alias("page")))
+    sources, targets = (named.select(F.col("page_url").alias(c), F.col("page").alias(f"{c}_page")) for c in ("source", "target"))
+    numbered = moves.join(sources, "source").join(targets, "target").select("source_page", "target_page", "moves")
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("source_page"))
+    edges = store(numbered.select(F.col("source_page").alias("source"), F.col("target_page").alias("target"), share.alias("share")))
+    left = edges.select(F.col("source").alias("page")).distinct().withColumn("left", F.lit(True))
+    nodes = store(named.select("page").join(left, "page", "left").select("page", F.coalesce("left", F.lit(False)).alias("left")))
+    n_pages = nodes.count()
+    edges = edges.repartition(parts, "source").sortWithinPartitions("source").persist(StorageLevel.DISK_ONLY)
+    weights, scale, total, change = nodes.withColumn("weight", F.lit(1.0)), 1 / (1 - damping), 1.0, 1.0
     while change > close:
-        new = weights
+        before = weights.select("page", (F.col("weight") * F.lit(scale)).alias("weight"))
+        new = before
         for _ in range(steps):
-            brought = edges.join(new, F.col("source") == F.col("page_url")).groupBy("target").agg(
+            brought = edges.join(new.hint("merge"), F.col("source") == F.col("page")).groupBy("target").agg(
                 F.sum(F.col("weight") * F.col("share")).alias("brought")
             )
             weight = 1.0 + damping * F.coalesce("brought", F.lit(0.0))
-            new = pages.join(brought, F.col("page_url") == F.col("target"), "left").select("page_url", weight.alias("weight"))
+            new = nodes.join(brought, F.col("page") == F.col("target"), "left").select("page", "left", weight.alias("weight"))
         changed = F.max(F.abs(F.col("weight") - F.col("before")) / F.col("weight"))
-        compared, seen = new.join(weights.withColumnRenamed("weight", "before"), "page_url"), Observation()
-        weights = store(compared.observe(seen, F.sum("weight").alias("total"), changed.alias("change"))).drop("before")
+        compared, seen = new.join(before.withColumnRenamed("weight", "before"), "page"), Observation()
+        passed_on = F.sum(F.when(F.col("left"), F.col("weight")).otherwise(0.0))
+        sums = F.sum("weight").alias("total"), passed_on.alias("passed_on"), changed.alias("change")
+        weights = store(compared.observe(seen, *sums)).drop("before")
         total, change = seen.get["total"], seen.get["change"] or 0.0
-    return weights.select("page_url", (F.col("weight") / F.lit(total)).alias("page_rank"))
+        scale = n_pages / (total - damping * seen.get["passed_on"]) if total else 1.0
+    edges.unpersist()
+    return weights.join(named, "page").select("page_url", (F.col("weight") / F.lit(total)).alias("page_rank"))

@@ -66,3 +66,21 @@ def test_flow_rank_solves_its_equations(spark, data_root, scale):
     got = {r.page_url: r.page_rank for r in events.page_flow_rank(spark, sf_dir).collect()}
     assert got.keys() == number.keys() and abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[page] / exact[i] - 1) for page, i in number.items()) < 1e-3
+
+
+def test_flow_rank_settles_in_few_rounds_and_shuffles_no_names(spark):
+    prepare_session(spark)
+    names = [f"/{i}/" + "long" * 50 for i in range(40)]
+    draw = random.Random(7)
+    moves = [(a, b, draw.randint(1, 9)) for a in names[:-2] for b in draw.sample(names, 12) if a != b]  # two pages are never left
+    tables = []
+
+    def store(df):
+        tables.append(df.columns)
+        return df.localCheckpoint()
+
+    pages = spark.createDataFrame([(name,) for name in names], "page_url string")
+    got = flows.flow_rank(pages, spark.createDataFrame(moves, "source string, target string, moves long"), store).collect()
+    assert len(got) == 40 and abs(sum(row.page_rank for row in got) - 1) < 1e-9
+    assert sum("page_url" in columns for columns in tables) == 1
+    assert sum("weight" in columns for columns in tables) <= 4
