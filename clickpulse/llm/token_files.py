@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,15 @@ def _encoder(path: str, known_words: int) -> tuple[WordIds, bool]:
     return cache[path, known_words]
 
 
+def _text_ids(encoder: WordIds, any_case: bool, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and where each text's begin and end.
+
+    White space at a text's start or end gives an empty word, which has no ids.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts) if any_case else texts)
+    return encoder.encode_words(words.values.cast(pa.binary()), words.offsets.to_numpy())
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -92,8 +102,7 @@ def write_token_files(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (encoder, any_case), start = _encoder(tokenizer_file, known_words), 0
         for part in text_slices(batches, "text"):
-            texts = [t.encode() for t in part["text"].to_pylist()]
-            ids, bounds = encoder.encode([(t.lower() if any_case else t).split() for t in texts])  # at ASCII white space
+            ids, bounds = _text_ids(encoder, any_case, part["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))

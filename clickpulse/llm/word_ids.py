@@ -20,11 +20,14 @@ class WordIds:
 
     def encode(self, split: Sequence[Sequence]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as their words, in one array, and where each text's begin and end."""
-        ends = np.cumsum([0, *map(len, split)])
+        return self.encode_words(pa.array(list(chain.from_iterable(split)), self.kind), np.cumsum([0, *map(len, split)]))
+
+    def encode_words(self, words: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts given as all their words in one array, and where each text's begin and end."""
         if not ends[-1]:
             return np.zeros(0, np.int32), ends
-        numbered = pa.array(list(chain.from_iterable(split)), self.kind).dictionary_encode()
-        distinct, known = numbered.dictionary.to_pylist(), self.known
+        numbered = words.dictionary_encode()
+        distinct, known = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known  # faster than to_pylist
         new = [w for w in distinct if w not in known]
         if len(known) + len(new) > self.most_words:
             known.clear()
