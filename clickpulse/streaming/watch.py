unpublished_messages: lost messages are found by one grouping, not a stream join

Symptom: The lost-message report kept every recent message in several state stores and shuffled it twice: to drop copies, then to join the topics.
Evidence: On 0.07 GB the plan had 30 exchanges and 8 stream joins; tasks took 985 s a GB (JVM CPU 616), shuffles wrote 288 MB, disk 0.38 GB, executor peak 2121 MB. The hot-key input was stopped after 108 s.
Fix: Both topics are grouped by message and time, and a group without a published record is a lost message. Copies collapse before the one shuffle. A report started by the earlier version needs a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2592 -> 926 s, shuffle 2.99 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 6.79 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9489 -> 3329 s, shuffle 17.85 -> 16.97 GB, spill 0.32 -> 0.00 GB, read 40.62 -> 40.62 GB, longest task 188 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1913 -> 1595 s, shuffle 2.99 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 6.79 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -37,13 +37,14 @@ def lost_messages(raw: DataFrame, published: DataFrame, wait: str = "10 minutes"
     the ``record_ts`` of that message. A message is reported once, when the raw topic is more than ``wait`` past
     it; only messages younger than that are kept in state. Copies count once on either side.
     """
-    seen = published.select(*MESSAGE_KEY, F.col("record_ts").alias("published_ts"))
-    read = raw.select(*MESSAGE_KEY, "record_ts").withWatermark("record_ts", wait).dropDuplicates([*MESSAGE_KEY, "record_ts"]).alias("r")
-    found = seen.withWatermark("published_ts", wait).alias("p")
-    same = [F.col(f"r.{c}") == F.col(f"p.{c}") for c in MESSAGE_KEY]
-    # Given as a range, the time lets the join know when a message can no longer find its record.
-    at = (F.col("published_ts") >= F.col("record_ts")) & (F.col("published_ts") <= F.col("record_ts"))
-    return read.join(found, [*same, at], "left").where("p.src_offset is null").select("r.*")
+    columns = [*MESSAGE_KEY, "record_ts"]
+    # A group closes at its time plus the delay; one more millisecond keeps messages of exactly ``wait`` open.
+    delay = f"{wait} 1 millisecond"
+    read = raw.select(*columns, F.lit(False).alias("published")).withWatermark("record_ts", delay)
+    found = published.select(*columns, F.lit(True).alias("published")).withWatermark("record_ts", delay)
+    # A record without a full message key stands for no message.
+    both = read.unionByName(found.dropna(subset=MESSAGE_KEY))
+    return both.groupBy(*columns).agg(F.max("published").alias("published")).where(~F.col("published")).select(*columns)
 
 
 def start_lost_message_report(raw: DataFrame, published: DataFrame, out_path: str, checkpoint: str, wait: str = "10 minutes", trigger: dict | None = None):

@@ -50,6 +50,36 @@ def test_each_lost_message_is_reported_once(spark, cuts):
     assert sorted(got) == sorted(want) and want
 
 
+def lost_report(spark, root):
+    raw, published = (read_topic_stream(spark, f"{root}/{name}") for name in ("raw", "published"))
+    return watch.start_lost_message_report(raw, published, f"{root}/lost", f"{root}/checkpoint")
+
+
+def test_state_holds_each_waiting_message_once(spark):
+    prepare_session(spark)
+    root = new_run_dir(spark, "lost-state-test")
+    rows = [(None, "x", START + dt.timedelta(minutes=m), 0, m) for m in range(30)]
+    feed(spark, f"{root}/raw", rows * 2)
+    feed(spark, f"{root}/published", rows * 2)
+    states = lost_report(spark, root).lastProgress["stateOperators"]
+    # The last message, and those up to ten minutes before it.
+    assert [state["numRowsTotal"] for state in states] == [11]
+
+
+def test_lost_messages_without_a_full_key_or_with_equal_ids(spark):
+    prepare_session(spark)
+    root = new_run_dir(spark, "lost-keys-test")
+    later = START + dt.timedelta(minutes=1)
+    keyless = [(None, "x", START, None, 1), (None, "x", START, 0, None)]
+    same_id = [(None, "x", START, 0, 2), (None, "x", later, 0, 2)]
+    feed(spark, f"{root}/raw", keyless * 2 + same_id + [(None, "x", START + dt.timedelta(hours=1), 0, 3)])
+    feed(spark, f"{root}/published", keyless + same_id[:1])
+    lost_report(spark, root)
+    got = {tuple(r) for r in spark.read.parquet(f"{root}/lost").collect()}
+    assert got == {(None, 1, START), (0, None, START), (0, 2, later)}
+    assert spark.read.parquet(f"{root}/lost").count() == 3
+
+
 def silences_of(rows: list[tuple]) -> list[tuple]:
     limit, latest, times = dt.timedelta(minutes=30), max(r[2] for r in rows), {}
     for _, value, at, part, _ in rows:
