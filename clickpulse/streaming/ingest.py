@@ -96,6 +96,7 @@ def ingest_messages(
     valid_topic: str | TopicWriter | None = None,
     dead_letter_topic: str | TopicWriter | None = None,
     countries: Iterable[str] = SERVED_COUNTRIES,
+    keys_path: str | None = None,
 ) -> IngestCounts:
     """Route ``messages`` (a batch) into the two tables and return the counts.
 
@@ -105,6 +106,7 @@ def ingest_messages(
     never overwritten), and a rerun on the same input into fresh folders gives the same tables;
     with it, only that batch's partition is replaced (the streaming sink). The topics, when
     given, also receive the valid events and the dead letters as messages (see ``publish_batch``).
+    With ``keys_path``, which needs a ``batch_id``, the messages' keys are recorded there once all else is written.
     """
     routed = route_messages(messages, dedupe, countries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -125,6 +127,8 @@ def ingest_messages(
             _publish(valid_event_messages(routed.where(F.col("is_valid"))), valid_topic, batch_id)
         if dead_letter_topic:
             _publish(dead_letter_messages(routed.where(~F.col("is_valid")), clock), dead_letter_topic, batch_id)
+        if keys_path:
+            record_keys(routed, keys_path, batch_id)
         m = obs.get
         return IngestCounts(int(m["messages"]), int(m["loaded"]), int(m["rejected"]), int(m["set_aside"]))
     finally:
@@ -164,22 +168,17 @@ def start_ingest_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new = unseen_messages(session, batch.select(*ENVELOPE.fieldNames()), keys_path, batch_id)
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = ingest_messages(
-                new,
-                events_path,
-                dead_letters_path,
-                batch_id=batch_id,
-                dedupe=False,
-                valid_topic=valid_topic,
-                dead_letter_topic=dead_letter_topic,
-                countries=countries,
-            )
-            record_keys(new, keys_path, batch_id)
-        finally:
-            new.unpersist()
+        counts = ingest_messages(
+            unseen_messages(session, batch.select(*ENVELOPE.fieldNames()), keys_path, batch_id),
+            events_path,
+            dead_letters_path,
+            batch_id=batch_id,
+            dedupe=False,
+            valid_topic=valid_topic,
+            dead_letter_topic=dead_letter_topic,
+            countries=countries,
+            keys_path=keys_path,
+        )
         if counts_path:
             row = [(counts.messages, counts.loaded, counts.rejected, counts.set_aside)]
             frame = session.createDataFrame(row, "messages long, loaded long, rejected long, set_aside long")

@@ -319,3 +319,31 @@ def test_ten_events_in_a_window_make_a_rate_of_two(spark, tmp_path):
     write_files(spark, src, [[_msg(i, T0 + dt.timedelta(seconds=20 * i)) for i in range(10)]], ENVELOPE)
     rates.start_rate_stream(spark, src, str(tmp_path / "log"), str(tmp_path / "ck"))
     assert [r.average_events for r in rates.read_rate_log(spark, str(tmp_path / "log")).collect()] == [2.0]
+
+
+def test_a_batch_is_held_once_while_it_is_published(spark, tmp_path):
+    src, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    before, held = set(spark.sparkContext._jsc.getPersistentRDDs()), []
+
+    def publish(messages, batch_id):
+        held.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+
+    for k in range(2):
+        write_files(spark, src, [[(None, '{"user_id":1,"country":"US"}', T0, 0, k)]], ENVELOPE, start=k)
+        start_ingest_stream(spark, src, f"{out}/events", f"{out}/dlq", f"{out}/ck", valid_topic=publish)
+    assert [len(rdds) for rdds in held] == [1, 1]
+
+
+def test_messages_without_a_full_key_are_never_taken_for_copies(spark, tmp_path):
+    src, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    value = '{"user_id":1,"country":"US"}'
+    keyless = [(None, value, T0, None, 1), (None, value, T0, 0, None)]
+    # Two rows of one message that differ are both kept when they come together; later ones count as copies.
+    first = keyless * 2 + [(None, value, T0, 0, 2), ("k", value, T0, 0, 2)]
+    for k, rows in enumerate([first, [*keyless, (None, None, T0, 0, 2), (None, None, T0, 0, 3)]]):
+        write_files(spark, src, [rows], ENVELOPE, start=k)
+        start_ingest_stream(spark, src, f"{out}/events", f"{out}/dlq", f"{out}/ck")
+    events, dead = (spark.read.parquet(f"{out}/{name}") for name in ("events", "dlq"))
+    got = sorted((r.batch_id, str(r.src_partition), str(r.src_offset)) for r in events.collect())
+    assert got == [(0, "0", "2"), (0, "0", "2"), (0, "0", "None"), (0, "None", "1"), (1, "0", "None"), (1, "None", "1")]
+    assert [(r.batch_id, r.src_offset) for r in dead.collect()] == [(1, 3)]
