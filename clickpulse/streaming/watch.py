silence_alerts: silences are the ends of session windows, found without Python

Symptom: Every valid message was shuffled to the one task of its partition and country, sorted there and handed to Python.
Evidence: On the small input (quick runs) about 20,000 rows a batch reached the stateful stage; tasks took 2220 s a GB (JVM CPU 645, Python CPU 369), disk 0.22 GB, executor peak 1253 MB.
Fix: A session window ends 30 minutes after its last message, which is when the alert is due. Sessions are merged before the shuffle, so a busy country sends a few rows. Protobuf and the RocksDB state store are no longer needed. Alerts started by the earlier version need a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 704 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 36 -> 185 MB; at 6 GB of input CPU 2454 -> 1666 s, shuffle 0.65 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.88 -> 23.88 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 38 -> 336 MB; with hot keys, at 1 GB of input CPU 1160 -> 666 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 36 -> 185 MB.

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from clickpulse.config import SERVED_COUNTRIES
 from clickpulse.operators.decode import decode_events
@@ -16,8 +14,6 @@ from clickpulse.operators.quality import validate_events
 from clickpulse.sources.topics import MESSAGE_KEY
 from clickpulse.streaming.sinks import run_stream
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -57,67 +53,27 @@ def start_lost_message_report(raw: DataFrame, published: DataFrame, out_path: st
         return run_stream(writer, checkpoint, trigger)
 
 
-class _Silence(StatefulProcessor):
-    """Per key, the time of the last message, and a timer that goes off when the next one is overdue."""
-
-    def __init__(self, limit_ms: int):
-        self.limit_ms = limit_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "last_ms long, alerted boolean")
-
-    def _alerts(self, key: tuple, times: list[int]) -> pd.DataFrame:
-        last = pd.to_datetime(pd.Series(times, dtype="int64"), unit="ms")
-        return pd.DataFrame({
-            "src_partition": pd.Series([key[0]] * len(times), dtype="int32"),
-            "country": pd.Series([key[1]] * len(times), dtype=object),
-            "last_seen": last,
-            "alert_at": last + pd.Timedelta(milliseconds=self.limit_ms),
-        })
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        times = sorted({int(t) for chunk in rows for t in chunk["at_ms"]})
-        before, alerted = self.last.get() if self.last.exists() else (None, False)
-        if before is not None:
-            self.handle.deleteTimer(before + self.limit_ms)
-            times = [before, *(t for t in times if t > before)]
-        # Silences that began and ended within this batch; the one before it may have been reported by the timer.
-        over = [a for a, b in zip(times, times[1:]) if b - a > self.limit_ms and not (alerted and a == before)]
-        alerted = alerted and times[-1] == before
-        self.last.update((times[-1], alerted))
-        if not alerted:
-            self.handle.registerTimer(times[-1] + self.limit_ms)
-        yield self._alerts(key, over)
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        last, _ = self.last.get()
-        self.last.update((last, True))
-        yield self._alerts(key, [last])
-
-
 def silences(raw: DataFrame, minutes: int = 30, countries: Iterable[str] = SERVED_COUNTRIES) -> DataFrame:
     """Times of more than ``minutes`` in which a source partition had no valid message of a country.
 
     Any message of the stream ``raw`` moves the clock, so the alert comes during the silence. Each silence gives one row:
-    ``src_partition``, ``country``, ``last_seen`` and ``alert_at``. State is one time per partition and country.
+    ``src_partition``, ``country``, ``last_seen`` and ``alert_at``. State is one open session per partition and country. A message that comes late, but
+    less than ``minutes`` behind the clock, still counts.
     """
-    # One millisecond lets messages with the latest time seen still arrive in the next batch.
-    timed = raw.withWatermark("record_ts", "1 millisecond")
+    # Times count in whole milliseconds, as the clock does. One of them lets messages with the latest time seen still
+    # arrive in the next batch.
+    timed = raw.withColumn("record_ts", F.date_trunc("millisecond", "record_ts")).withWatermark("record_ts", "1 millisecond")
     valid = validate_events(decode_events(timed), countries).where("is_valid")
-    rows = valid.select("src_partition", "country", "record_ts", F.unix_millis("record_ts").alias("at_ms"))
-    return rows.groupBy("src_partition", "country").transformWithStateInPandas(
-        _Silence(minutes * 60_000),
-        "src_partition int, country string, last_seen timestamp, alert_at timestamp",
-        outputMode="append",
-        timeMode="EventTime",
-    )
+    # A session ends ``minutes`` after its last message, and is given out once the clock is past its end.
+    session = F.session_window("record_ts", f"{minutes} minutes")
+    sessions = valid.groupBy("src_partition", "country", session).agg(F.max("record_ts").alias("last_seen"))
+    return sessions.select("src_partition", "country", "last_seen", F.col("session_window.end").alias("alert_at"))
 
 
 def start_silence_alerts(
     raw: DataFrame, out_path: str, checkpoint: str, minutes: int = 30, countries: Iterable[str] = SERVED_COUNTRIES, trigger: dict | None = None
 ):
-    """Append each alert to ``out_path`` once, also over restarts. Timers need the RocksDB state store, set for this stream."""
+    """Append each alert to ``out_path`` once, also over restarts. Sessions are merged before they are shuffled, set for this stream."""
     writer = silences(raw, minutes, countries).writeStream.outputMode("append").format("parquet").option("path", out_path)
-    with _setting(raw.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+    with _setting(raw.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
         return run_stream(writer, checkpoint, trigger)

@@ -108,3 +108,41 @@ def test_one_alert_per_silence(spark, cuts):
         watch.start_silence_alerts(read_topic_stream(spark, f"{root}/raw"), f"{root}/alerts", f"{root}/checkpoint")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/alerts").collect())
     assert got == silences_of(rows) and len(got) > 5
+
+
+def silence_report(spark, root, *batches):
+    for rows in batches:
+        feed(spark, f"{root}/raw", rows)
+        stream = watch.start_silence_alerts(read_topic_stream(spark, f"{root}/raw"), f"{root}/alerts", f"{root}/checkpoint")
+    return stream, sorted(tuple(r) for r in spark.read.parquet(f"{root}/alerts").collect())
+
+
+def valid_at(minute: int, part: int | None, offset: int | None) -> tuple:
+    return (None, json.dumps({"user_id": 1, "country": "DE"}), START + dt.timedelta(minutes=minute), part, offset)
+
+
+def test_a_late_message_fills_a_gap_and_late_copies_repeat_no_alert(spark):
+    prepare_session(spark)
+    root = new_run_dir(spark, "silence-late-test")
+    first = [valid_at(0, 0, 0), valid_at(25, 1, 0)]
+    late = [valid_at(20, 0, 1)]
+    _, got = silence_report(spark, root, first, late, [valid_at(45, 0, 2), valid_at(80, 1, 1)], first + late)
+    at = START + dt.timedelta(minutes=45)
+    assert got == [(0, "DE", at, at + dt.timedelta(minutes=30)), (1, "DE", first[1][2], first[1][2] + dt.timedelta(minutes=30))]
+
+
+def test_messages_without_a_partition_or_payload(spark):
+    prepare_session(spark)
+    root = new_run_dir(spark, "silence-keys-test")
+    _, got = silence_report(spark, root, [valid_at(0, 0, None), valid_at(5, 0, None), (None, None, START + dt.timedelta(hours=1), None, 1)])
+    last = START + dt.timedelta(minutes=5)
+    assert got == [(0, "DE", last, last + dt.timedelta(minutes=30))]
+
+
+def test_sessions_are_merged_before_the_shuffle(spark):
+    prepare_session(spark)
+    root = new_run_dir(spark, "silence-plan-test")
+    stream, _ = silence_report(spark, root, [valid_at(m, 0, m) for m in range(60)])
+    plan = stream._jsq.explainInternal(False)
+    assert "Python" not in plan and "InPandas" not in plan
+    assert "MergingSessions" in plan[plan.index("Exchange") :]
